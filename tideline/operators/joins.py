@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for a broadcast join only when its row count is within
+    ``max_rows``; larger tables are left to a shuffle join.
+
+    The count runs on the dimension table only (a small, separate job).
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
