@@ -174,3 +174,23 @@ def posts_quarantine(posts: DataFrame) -> DataFrame:
               .when(F.col("text_type") != F.lit("STRING"), F.lit("text_not_string")))
     return (df.select("message_id", "publish_time", reason.alias("reason"), "payload")
             .filter(F.col("reason").isNotNull()).dropDuplicates(["message_id"]))
+
+
+# Reference statements (DuckDB SQL over the input tables, registered as
+# views under their names) that state what some jobs above return.
+AUTHOR_POST_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS window_start, author_id,
+       count(DISTINCT message_id) AS messages
+FROM posts WHERE author_id IS NOT NULL GROUP BY ALL
+"""
+
+AUTHOR_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT author_id, message_id, publish_time FROM posts WHERE author_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(publish_time) OVER w IS NULL
+                       OR publish_time - lag(publish_time) OVER w > INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS s
+      FROM m WINDOW w AS (PARTITION BY author_id ORDER BY publish_time, message_id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY author_id ORDER BY publish_time, message_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT author_id, min(publish_time) AS session_start, max(publish_time) AS session_end, count(*) AS messages
+FROM n GROUP BY author_id, sid
+"""

@@ -29,3 +29,20 @@ def label_consensus(labels: DataFrame) -> DataFrame:
     return agg.select("message_id", "votes",
                       F.when(~tied, top["polarity"]).alias("label"),
                       (top["n"] / F.col("votes")).alias("agreement"))
+
+
+# Reference statement (DuckDB SQL over the input tables, registered as views
+# under their names) that states what ``label_consensus`` returns.
+LABEL_CONSENSUS_SQL = """
+WITH d AS (SELECT DISTINCT message_id, rater, polarity, rated_at FROM sentiment_labels),
+latest AS (SELECT *, row_number() OVER (PARTITION BY message_id, rater
+                                        ORDER BY rated_at DESC, polarity DESC NULLS LAST) AS rn FROM d),
+votes AS (SELECT message_id, polarity, count(*) AS n FROM latest
+          WHERE rn = 1 AND polarity IS NOT NULL GROUP BY ALL),
+stats AS (SELECT *, sum(n) OVER (PARTITION BY message_id) AS votes,
+                 max(n) OVER (PARTITION BY message_id) AS top FROM votes)
+SELECT message_id, CAST(max(votes) AS BIGINT) AS votes,
+       CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN max(polarity) FILTER (WHERE n = top) END AS label,
+       max(top) / max(votes) AS agreement
+FROM stats GROUP BY message_id
+"""

@@ -112,3 +112,74 @@ class LatestValueTable:
         self.table.write_next(merged)
         self.ledger.write_next(seen.unionByName(fresh.select("line_no", "key")))
         return self.table.read()
+
+
+# Reference statements (DuckDB SQL over the input tables, registered as
+# views under their names) that state what the jobs above return.
+PAIR_PIECES_SQL = """
+    SELECT line_no, event_time, line, list_filter(string_split(line, ','), lambda x: x <> '') AS f
+    FROM pair_lines
+"""
+
+PARSE_PAIRS_SQL = f"""
+WITH p AS ({PAIR_PIECES_SQL})
+SELECT line_no, event_time,
+       CASE WHEN len(f) >= 2 THEN f[1] END AS key,
+       CASE WHEN len(f) >= 2 THEN f[2] END AS value,
+       CASE WHEN coalesce(len(f), 0) < 2 THEN 'too_few_fields' END AS reason
+FROM p
+"""
+
+PARSED_PAIRS_SQL = f"""
+    SELECT line_no, event_time, f[1] AS key, f[2] AS value,
+           to_timestamp(floor(epoch_us(event_time) / 5000000) * 5) AS window_start
+    FROM ({PAIR_PIECES_SQL}) p
+    WHERE len(f) >= 2 AND event_time IS NOT NULL
+"""
+
+LATEST_VALUE_PER_KEY_WINDOW_SQL = f"""
+WITH r AS ({PARSED_PAIRS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start, key ORDER BY event_time DESC, line_no DESC) AS rn
+    FROM r)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, key, value
+FROM ranked WHERE rn = 1
+"""
+
+GROUP_VALUES_PER_KEY_WINDOW_SQL = f"""
+WITH r AS ({PARSED_PAIRS_SQL})
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, key,
+       list(value ORDER BY event_time, line_no) AS "values", count(*) AS n
+FROM r GROUP BY window_start, key
+"""
+
+LATEST_VALUE_PER_KEY_SQL = f"""
+WITH r AS ({PARSED_PAIRS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY event_time DESC, line_no DESC) AS rn,
+           count(DISTINCT line_no) OVER (PARTITION BY key) AS updates
+    FROM r)
+SELECT key, value, event_time, line_no, updates FROM ranked WHERE rn = 1
+"""
+
+PAIR_VALUE_INTERVALS_SQL = f"""
+WITH r AS ({PARSED_PAIRS_SQL}),
+flagged AS (
+    SELECT *, CASE WHEN lag(value) OVER (PARTITION BY key ORDER BY event_time, line_no) IS DISTINCT FROM value
+                   THEN 1 ELSE 0 END AS starts
+    FROM r),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY key ORDER BY event_time, line_no
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM flagged)
+SELECT key, CAST(run AS INTEGER) AS run, value, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY key ORDER BY event_time, line_no) AS valid_to
+FROM numbered WHERE starts = 1
+"""
+
+ASSIGN_WINDOWS_SQL = """
+SELECT line_no, event_time, line,
+       to_timestamp(floor(epoch_us(event_time) / 5000000) * 5) AS window_start,
+       to_timestamp(floor(epoch_us(event_time) / 5000000) * 5 + 5) AS window_end
+FROM reading_lines WHERE event_time IS NOT NULL
+"""

@@ -90,3 +90,63 @@ def approx_point_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
     return (pts.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("category", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# Reference statements (DuckDB SQL over the input tables, registered as
+# views under their names) that state what the jobs above return.
+MEASUREMENT_PIECES_SQL = r"""
+    SELECT line_no, event_time, f, f[1] AS c, f[2] AS x, f[3] AS text,
+           CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS category,
+           CASE WHEN f[2] = 'NaN' THEN CAST('NaN' AS DOUBLE)
+                WHEN f[2] = 'Infinity' OR f[2] = '+Infinity' THEN CAST('Infinity' AS DOUBLE)
+                WHEN f[2] = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+                WHEN regexp_full_match(f[2], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\s*')
+                THEN TRY_CAST(regexp_replace(trim(f[2], E' \t\n\r\f'), '[fFdD]$', '') AS DOUBLE) END AS point
+    FROM (SELECT line_no, event_time, list_filter(string_split(line, ','), lambda x: x <> '') AS f
+          FROM reading_lines) s
+"""
+
+PARSE_MEASUREMENTS_SQL = f"""
+WITH m AS ({MEASUREMENT_PIECES_SQL}),
+r AS (SELECT *, CASE WHEN coalesce(len(f), 0) < 3 THEN 'too_few_fields'
+                     WHEN category IS NULL THEN 'bad_category'
+                     WHEN point IS NULL THEN 'bad_point' END AS reason FROM m)
+SELECT line_no, event_time,
+       CASE WHEN reason IS NULL THEN category END AS category,
+       CASE WHEN reason IS NULL THEN point END AS point,
+       CASE WHEN reason IS NULL THEN text END AS text, reason
+FROM r
+"""
+
+MEASUREMENTS_SQL = f"""
+    SELECT * FROM ({MEASUREMENT_PIECES_SQL}) m
+    WHERE len(f) >= 3 AND category IS NOT NULL AND point IS NOT NULL
+"""
+
+WINDOW_CATEGORY_STATS_SQL = f"""
+WITH m AS ({MEASUREMENTS_SQL})
+SELECT to_timestamp(floor(epoch_us(event_time) / 5000000) * 5) AS window_start,
+       to_timestamp(floor(epoch_us(event_time) / 5000000) * 5 + 5) AS window_end,
+       category, count(*) AS count, sum(point) AS sum, sum(point) / count(*) AS avg
+FROM m WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_STATS_HOURLY_SQL = f"""
+WITH m AS ({MEASUREMENTS_SQL})
+SELECT to_timestamp(floor(epoch_us(event_time) / 3600000000) * 3600) AS window_start,
+       category, count(*) AS count, sum(point) AS sum, sum(point) / count(*) AS avg,
+       min(point) AS min, max(point) AS max
+FROM m WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_STATS_TOTAL_SQL = f"""
+WITH m AS ({MEASUREMENTS_SQL})
+SELECT category, count(*) AS count, sum(point) AS sum, sum(point) / count(*) AS avg,
+       count(DISTINCT text) AS texts
+FROM m GROUP BY category
+"""
+
+READING_TEXT_COUNTS_SQL = f"""
+WITH m AS ({MEASUREMENTS_SQL})
+SELECT category, text, count(*) AS count FROM m GROUP BY category, text
+"""

@@ -125,3 +125,60 @@ def summary_upsert(lines: DataFrame, one_label: str = "one", other_label: str =
     """The keyed table that merging all ``lines`` produces (as a plan)."""
     return upsert_reduce(summary_rows(lines, one_label, other_label)).select(
         *[f.name for f in UPSERT_SCHEMA.fields])
+
+
+# Reference statements (DuckDB SQL over the input tables, registered as
+# views under their names) that state what the jobs above return.
+SUMMARY_PIECES_SQL = r"""
+    SELECT line_no, batch_id, f,
+           CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN TRY_CAST(f[1] || 'Z' AS TIMESTAMPTZ) END AS d,
+           CASE WHEN f[2] = '1' THEN 'one' ELSE 'other' END AS category,
+           CASE WHEN f[3] = 'NaN' THEN CAST('NaN' AS DOUBLE)
+                WHEN f[3] = 'Infinity' OR f[3] = '+Infinity' THEN CAST('Infinity' AS DOUBLE)
+                WHEN f[3] = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+                WHEN regexp_full_match(f[3], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\s*')
+                THEN TRY_CAST(regexp_replace(trim(f[3], E' \t\n\r\f'), '[fFdD]$', '') AS DOUBLE) END AS s,
+           CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN CAST(TRY_CAST(f[4] AS INTEGER) AS BIGINT) END AS n,
+           CASE WHEN f[5] = 'NaN' THEN CAST('NaN' AS DOUBLE)
+                WHEN f[5] = 'Infinity' OR f[5] = '+Infinity' THEN CAST('Infinity' AS DOUBLE)
+                WHEN f[5] = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+                WHEN regexp_full_match(f[5], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\s*')
+                THEN TRY_CAST(regexp_replace(trim(f[5], E' \t\n\r\f'), '[fFdD]$', '') AS DOUBLE) END AS a
+    FROM (SELECT line_no, batch_id, list_filter(string_split(line, ','), lambda x: x <> '') AS f
+          FROM summary_lines) s
+"""
+
+PARSE_SUMMARIES_SQL = f"""
+WITH p AS ({SUMMARY_PIECES_SQL}),
+r AS (SELECT *, CASE WHEN coalesce(len(f), 0) < 5 THEN 'too_few_fields'
+                     WHEN d IS NULL THEN 'bad_date' WHEN s IS NULL THEN 'bad_sum'
+                     WHEN n IS NULL THEN 'bad_count' WHEN a IS NULL THEN 'bad_avg' END AS reason FROM p)
+SELECT line_no, batch_id,
+       CASE WHEN reason IS NULL THEN d END AS date, CASE WHEN reason IS NULL THEN category END AS category,
+       CASE WHEN reason IS NULL THEN s END AS sum, CASE WHEN reason IS NULL THEN n END AS count,
+       CASE WHEN reason IS NULL THEN a END AS avg, reason
+FROM r
+"""
+
+SUMMARY_ROWS_SQL = f"""
+    SELECT line_no, batch_id, d AS date, category, s AS sum, n AS count, a AS avg
+    FROM ({SUMMARY_PIECES_SQL}) p
+    WHERE len(f) >= 5 AND d IS NOT NULL AND s IS NOT NULL AND n IS NOT NULL AND a IS NOT NULL
+"""
+
+SUMMARY_TABLE_LOAD_SQL = SUMMARY_ROWS_SQL
+
+SUMMARY_DAILY_ROLLUP_SQL = f"""
+WITH r AS ({SUMMARY_ROWS_SQL})
+SELECT CAST(date AS DATE) AS day, category, count(*) AS rows, sum(count) AS total_count,
+       sum(sum) AS total_sum, CASE WHEN sum(count) <> 0 THEN sum(sum) / sum(count) END AS mean
+FROM r GROUP BY ALL
+"""
+
+SUMMARY_UPSERT_SQL = f"""
+WITH r AS ({SUMMARY_ROWS_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY date, category ORDER BY batch_id DESC, line_no DESC) AS rn
+           FROM r)
+SELECT date, category, sum, count, avg, batch_id, line_no FROM ranked WHERE rn = 1
+"""
