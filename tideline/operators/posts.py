@@ -20,10 +20,21 @@ REJECT_REASONS = ("bad_json", "no_text", "text_not_string", "no_lang",
                   "lang_not_string", "not_english")
 
 
+def evaluate_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    Catalyst substitutes projected expressions into later filters, so an
+    expensive expression (a JSON parse) referenced by several predicates
+    would run once per reference.  A one-element ``explode`` is a generator
+    whose output is a plain attribute, so the expression runs exactly once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def read_payloads(posts: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``obj`` (the payload object as VARIANT) and ``readable`` (one JSON
     object and nothing else)."""
-    wrapped = posts.withColumn("_wrapped", P.parse_wrapped(F.col(payload_col)))
+    wrapped = evaluate_once(posts, "_wrapped", P.parse_wrapped(F.col(payload_col)))
     return (wrapped
             .withColumn("obj", P.object_of(F.col("_wrapped")))
             .withColumn("readable", P.is_single_object(F.col(payload_col), F.col("_wrapped")))
@@ -38,14 +49,15 @@ def classify_posts(posts: DataFrame, language: str = "en") -> DataFrame:
     post in ``language``, else the first failed check of ``REJECT_REASONS``.
     """
     df = read_payloads(posts)
-    df = (df.withColumn("_text", P.field(F.col("obj"), "$.text"))
-            .withColumn("_lang", P.field(F.col("obj"), "$.lang")))
-    df = (df.withColumn("text_type", P.type_of(F.col("_text")))
-            .withColumn("lang_type", P.type_of(F.col("_lang"))))
+    fields = F.struct(P.field(F.col("obj"), "$.text").alias("_text"),
+                      P.field(F.col("obj"), "$.lang").alias("_lang"))
+    df = evaluate_once(df, "_fields", fields)
+    df = (df.withColumn("text_type", P.type_of(F.col("_fields._text")))
+            .withColumn("lang_type", P.type_of(F.col("_fields._lang"))))
     is_string_text = F.col("text_type") == F.lit("STRING")
     is_string_lang = F.col("lang_type") == F.lit("STRING")
-    df = (df.withColumn("text", F.when(is_string_text, F.try_variant_get("_text", "$", "string")))
-            .withColumn("lang", F.when(is_string_lang, F.try_variant_get("_lang", "$", "string"))))
+    df = (df.withColumn("text", F.when(is_string_text, F.try_variant_get("_fields._text", "$", "string")))
+            .withColumn("lang", F.when(is_string_lang, F.try_variant_get("_fields._lang", "$", "string"))))
     missing_text = F.col("text_type").isNull() | (F.col("text_type") == F.lit("VOID"))
     missing_lang = F.col("lang_type").isNull() | (F.col("lang_type") == F.lit("VOID"))
     reason = (F.when(~F.col("readable"), F.lit("bad_json"))
@@ -54,7 +66,7 @@ def classify_posts(posts: DataFrame, language: str = "en") -> DataFrame:
               .when(missing_lang, F.lit("no_lang"))
               .when(~is_string_lang, F.lit("lang_not_string"))
               .when(F.col("lang") != F.lit(language), F.lit("not_english")))
-    return df.withColumn("reason", reason).drop("_text", "_lang")
+    return df.withColumn("reason", reason).drop("_fields")
 
 
 def readable_posts(posts: DataFrame) -> DataFrame:
