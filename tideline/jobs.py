@@ -300,3 +300,46 @@ def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flat_map_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return extensions.flat_map_mentions(_posts(spark, base_dir))
+
+
+# Continuous jobs, run over everything available --------------------------------
+
+def trending_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed into new noun and adjective tables; return current counts."""
+    from tideline.streaming import trending
+
+    out = new_work_dir(spark, "trending_terms")
+    trending.run_trending_terms(spark, base_dir, out)
+    return trending.trending_tables(spark, out)
+
+
+def trending_terms_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed with windows closed at the watermark; return closed windows."""
+    from tideline.streaming import trending
+
+    return trending.run_trending_terms_closed(spark, base_dir, new_work_dir(spark, "trending_closed"))
+
+
+def message_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the message topic into a new ingest table and return it."""
+    from tideline.streaming import ingest
+
+    out = new_work_dir(spark, "message_ingest")
+    ingest.run_message_ingest(spark, base_dir, out)
+    return ingest.message_ingest_table(spark, out)
+
+
+def posts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed into new posts and quarantine tables; return the posts."""
+    from tideline.streaming import ingest
+
+    out = new_work_dir(spark, "posts_ingest")
+    ingest.run_posts_ingest(spark, base_dir, out)
+    return ingest.posts_ingest_table(spark, out)
+
+
+def window_category_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream measurement lines; return the windows closed so far."""
+    from tideline.streaming import ingest
+
+    return ingest.run_window_category_stats(spark, base_dir, new_work_dir(spark, "category_stats_stream"))

@@ -154,6 +154,11 @@ def parse_post_time(text):
 
 def posts_table(posts: DataFrame) -> DataFrame:
     """Accepted posts in typed form, one row per distinct message_id."""
+    return posts_table_rows(posts).dropDuplicates(["message_id"])
+
+
+def posts_table_rows(posts: DataFrame) -> DataFrame:
+    """Accepted posts in typed form, one row per input row (copies kept)."""
     df = readable_posts(posts)
     created = P.string_field(F.col("obj"), "$.created_at")
     tags = P.string_items(F.col("obj"), "$.entities.hashtags", "$.text")
@@ -162,18 +167,22 @@ def posts_table(posts: DataFrame) -> DataFrame:
         P.bigint_field(F.col("obj"), "$.id").alias("post_id"),
         "text", "lang",
         parse_post_time(created).alias("created_at"),
-        tags.alias("hashtags"))
-        .dropDuplicates(["message_id"]))
+        tags.alias("hashtags")))
 
 
 def posts_quarantine(posts: DataFrame) -> DataFrame:
     """Messages refused by ``posts_table`` with the reason."""
+    return posts_quarantine_rows(posts).dropDuplicates(["message_id"])
+
+
+def posts_quarantine_rows(posts: DataFrame) -> DataFrame:
+    """Refused rows with the reason, copies kept."""
     df = classify_posts(posts)
     reason = (F.when(~F.col("readable"), F.lit("bad_json"))
               .when(F.col("text_type").isNull() | (F.col("text_type") == F.lit("VOID")), F.lit("no_text"))
               .when(F.col("text_type") != F.lit("STRING"), F.lit("text_not_string")))
     return (df.select("message_id", "publish_time", reason.alias("reason"), "payload")
-            .filter(F.col("reason").isNotNull()).dropDuplicates(["message_id"]))
+            .filter(F.col("reason").isNotNull()))
 
 
 # Reference statements (DuckDB SQL over the input tables, registered as
