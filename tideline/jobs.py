@@ -343,3 +343,30 @@ def window_category_stats_stream(spark: SparkSession, base_dir: str) -> DataFram
     from tideline.streaming import ingest
 
     return ingest.run_window_category_stats(spark, base_dir, new_work_dir(spark, "category_stats_stream"))
+
+
+# Learned models -------------------------------------------------------------
+
+def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tideline.plans import learning
+
+    return learning.language_identification(_posts(spark, base_dir))
+
+
+def sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tideline.plans import learning
+
+    return learning.sentiment_model(_posts(spark, base_dir), read_table(spark, base_dir, "sentiment_labels"),
+                                    _lexicon(spark, base_dir))
+
+
+def unknown_word_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tideline.plans import learning
+
+    return learning.unknown_word_tagger(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def lexicon_polarity_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tideline.plans import learning
+
+    return learning.lexicon_polarity_propagation(spark, _posts(spark, base_dir), _lexicon(spark, base_dir))
