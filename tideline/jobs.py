@@ -370,3 +370,20 @@ def lexicon_polarity_propagation(spark: SparkSession, base_dir: str) -> DataFram
     from tideline.plans import learning
 
     return learning.lexicon_polarity_propagation(spark, _posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+# Side outputs -------------------------------------------------------------
+
+def posts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.posts_quarantine(_posts(spark, base_dir))
+
+
+def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.measurement_rejects(_readings(spark, base_dir))
+
+
+def message_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic with a watermark; return the windows closed so far."""
+    from tideline.streaming import ingest
+
+    return ingest.run_message_window_counts(spark, base_dir, new_work_dir(spark, "message_window_counts"))

@@ -36,7 +36,13 @@ def cross_fit_predict(rows: DataFrame, label_col: str, id_col: str, folds: int =
     estimator (default multinomial Naive Bayes) reads ``features`` and
     ``label``.
     """
+    from tideline.session import checkpoint_root
+
     estimator = estimator or naive_bayes()
+    checkpoint_root(rows.sparkSession)
+    # Every fit and prediction pass reads the same features: compute them
+    # once into the shared checkpoint folder.
+    rows = rows.checkpoint(eager=True)
     labelled = rows.filter(F.col(label_col).isNotNull())
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="keep").fit(labelled)
     rows = rows.withColumn("_fold", fold_of(F.col(id_col), folds))

@@ -26,7 +26,7 @@ from tideline.functions.time import interval, wall_time
 from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import file_sink, latest_per_key, run, write_batch_folder
+from tideline.streaming.runner import file_sink, latest_per_key, run, run_together, write_batch_folder
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
@@ -97,8 +97,7 @@ def run_trending_terms(spark: SparkSession, base_dir: str, out_dir: str, seconds
     writer = (counts.writeStream.outputMode("update").foreachBatch(_append_changes(out_dir))
               .option("checkpointLocation", paths["checkpoint"]))
     rejects = classify_posts(posts).filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload")
-    run(file_sink(rejects, paths["rejects"], paths["reject_checkpoint"]), trigger)
-    run(writer, trigger)
+    run_together([file_sink(rejects, paths["rejects"], paths["reject_checkpoint"]), writer], trigger)
 
 
 def trending_tables(spark: SparkSession, out_dir: str) -> DataFrame:
