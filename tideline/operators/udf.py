@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.functions.time import interval
+from tideline.session import ship_package
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (as a dict) and emit the tuples it yields."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -38,12 +40,43 @@ def apply_per_window_group(df: DataFrame, key: str, ts: str, seconds: int,
                            fn: Callable[[object, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
                            schema: StructType | str) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and
-    tumbling window; ``rows`` holds the group's rows.  A group must fit in
-    one task's memory: it spans one window of one key."""
+    tumbling window; ``rows`` holds the group's rows.
+
+    Rows are hash-partitioned by (key, window) and sorted inside each
+    partition, so every group is contiguous; Python is entered once per
+    Arrow batch and walks the groups in it, carrying a group that continues
+    into the next batch.  A group must fit in one task's memory: it spans
+    one window of one key.
+    """
+    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    ship_package(df.sparkSession)
     w = F.window(F.col(ts), interval(seconds))
     grouped = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+    # An explicit partition count: the Python work is CPU-bound, so it should
+    # not be coalesced into a few tasks just because the shuffled bytes are few.
+    parts = max(df.sparkSession.sparkContext.defaultParallelism,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = grouped.repartition(parts, key, "window_start").sortWithinPartitions(key, "window_start")
+    group_cols = [key, "window_start"]
+
+    def reduce(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for (k, start), rows in frame.groupby(group_cols, sort=False, dropna=False):
+            yield fn(k, start, rows["window_end"].iloc[0], rows)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf[key].iloc[0], pdf["window_start"].iloc[0], pdf["window_end"].iloc[0], pdf)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame[group_cols].iloc[-1]
+            same = frame[group_cols].eq(last) | (frame[group_cols].isna() & last.isna())
+            tail = same.all(axis=1)
+            carry = frame[tail]
+            done = list(reduce(frame[~tail]))
+            if done:
+                yield pd.concat(done, ignore_index=True)[out_schema.fieldNames()]
+        if carry is not None and not carry.empty:
+            yield pd.concat(list(reduce(carry)), ignore_index=True)[out_schema.fieldNames()]
 
-    return grouped.groupBy(key, "window_start", "window_end").applyInPandas(run, schema)
+    return ordered.mapInPandas(run, out_schema)

@@ -39,9 +39,8 @@ def float32_stats(category, start, end, rows: pd.DataFrame) -> pd.DataFrame:
     """User reducer: count, sum and mean of the points in 32-bit floats,
     adding in time order; the mean is 0 for an empty group."""
     pts = rows.sort_values(["event_time", "line_no"])["point"].to_numpy(dtype=np.float32)
-    total = np.float32(0)
-    for p in pts:
-        total = np.float32(total + p)
+    # cumsum adds one value at a time, in order, in float32.
+    total = np.cumsum(pts, dtype=np.float32)[-1] if len(pts) else np.float32(0)
     n = len(pts)
     mean = np.float32(total / np.float32(n)) if n else np.float32(0)
     return pd.DataFrame({"category": [category], "window_start": [start], "window_end": [end],

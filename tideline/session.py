@@ -39,6 +39,32 @@ def build_session(app: str = "tideline", master: str | None = None,
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tideline`` importable in Python workers (once per session).
+
+    Jobs that run Python code in tasks (user functions, Arrow batches)
+    reference functions of this package; the package is zipped and added to
+    the session like ``--py-files``, unless the session already has it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tideline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tideline-pkg-")
+    archive = os.path.join(staging, "tideline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._tideline_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
