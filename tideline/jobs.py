@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.plans import bus, extensions, feed, labels, pairs, readings, summaries, terms, words
-from tideline.session import new_work_dir
+from tideline.session import checkpoint_root, new_work_dir
+from tideline.sinks import logs
 from tideline.sinks.keyed import VersionedTable
+from tideline.sinks.logs import write_log
 from tideline.sources import read_table
 
 
+def _ensure_checkpoints(spark) -> bool:
+    return bool(checkpoint_root(spark))
+
+
 def _posts(spark, base):
     return read_table(spark, base, "posts")
 
@@ -150,8 +156,16 @@ def parse_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.parse_pairs(_pairs(spark, base_dir))
 
 
-def latest_value_per_key_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pairs.latest_value_per_key_window(_pairs(spark, base_dir))
+def latest_value_per_key_window(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Last value per key and 5-second window; with ``log_dir``, rejected
+    lines go to ``log_dir/rejects`` and one 'Key:<k> Value:<v>' line per row
+    to ``log_dir/lines``."""
+    lines = _pairs(spark, base_dir)
+    result = pairs.latest_value_per_key_window(lines)
+    if log_dir:
+        pairs.pair_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
+        write_log(logs.key_value_log_lines(result), f"{log_dir}/lines")
+    return result
 
 
 def group_values_per_key_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,8 +196,18 @@ def parse_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.parse_measurements(_readings(spark, base_dir))
 
 
-def window_category_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return readings.window_category_stats(_readings(spark, base_dir))
+def window_category_stats(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Count, sum and mean per category and 5-second window; with
+    ``log_dir``, rejected lines go to ``log_dir/rejects``, every parsed row
+    to ``log_dir/passed`` and one report line per result row to
+    ``log_dir/lines``."""
+    lines = _readings(spark, base_dir)
+    result = readings.window_category_stats(lines)
+    if log_dir:
+        readings.measurement_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
+        write_log(logs.measurement_log_lines(readings.measurements(lines)), f"{log_dir}/passed")
+        write_log(logs.window_stats_log_lines(result), f"{log_dir}/lines")
+    return result
 
 
 def category_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,12 +300,25 @@ def _words(spark, base):
     return read_table(spark, base, "word_values")
 
 
-def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return words.word_count(_words(spark, base_dir))
-
-
-def stamp_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return words.stamp_values(_words(spark, base_dir))
+def word_count(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Counts per upper-cased value; with ``log_dir``, one line per row
+    ('<word> count:<n>') is written there."""
+    counts = words.word_count(_words(spark, base_dir))
+    if log_dir:
+        write_log(logs.word_count_log_lines(counts), log_dir)
+    return counts
+
+
+def stamp_values(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Rows stamped with the clock; with ``log_dir``, the time and the value
+    are logged as two lines per row."""
+    stamped = words.stamp_values(_words(spark, base_dir))
+    if log_dir:
+        # Written once, so the log and the returned rows carry the same stamps.
+        _ensure_checkpoints(spark)
+        stamped = stamped.checkpoint(eager=True)
+        write_log(logs.stamp_log_lines(stamped), log_dir)
+    return stamped
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
