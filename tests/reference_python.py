@@ -1,0 +1,304 @@
+"""Brute-force Python statements of the feed and text jobs, for testing.
+
+Plain dictionaries and loops over all rows, written from the job
+definitions, independent of the Spark code.
+"""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import json
+
+import pyarrow.parquet as pq
+import regex
+
+TOKEN = regex.compile(r"https?://[^ \t\n\x0b\f\r]+|[\p{L}\p{N}]+|#")
+UTC = dt.timezone.utc
+SEOUL = dt.timedelta(hours=9)
+
+
+def load(base, name):
+    return pq.read_table(f"{base}/{name}.parquet").to_pylist()
+
+
+def _no_duplicates(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def _refuse_constant(_):
+    raise ValueError("not JSON")
+
+
+def parse(payload):
+    if payload is None:
+        return None
+    try:
+        value = json.loads(payload, object_pairs_hook=_no_duplicates, parse_constant=_refuse_constant)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def reason(obj):
+    if obj is None:
+        return "bad_json"
+    if obj.get("text") is None:
+        return "no_text"
+    if not isinstance(obj["text"], str):
+        return "text_not_string"
+    if obj.get("lang") is None:
+        return "no_lang"
+    if not isinstance(obj["lang"], str):
+        return "lang_not_string"
+    if obj["lang"] != "en":
+        return "not_english"
+    return None
+
+
+def naive(ts):
+    return ts.astimezone(UTC).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def window(ts, seconds):
+    epoch = int((naive(ts) - dt.datetime(1970, 1, 1)).total_seconds() // seconds * seconds)
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=epoch)
+
+
+class Feed:
+    def __init__(self, base):
+        self.messages = {}
+        for row in load(base, "posts"):
+            self.messages.setdefault(row["message_id"], row)
+        self.lexicon = {r["word"]: (r["tag"], r["score"]) for r in load(base, "lexicon")}
+        self.objects = {m: parse(r["payload"]) for m, r in self.messages.items()}
+        self.reasons = {m: reason(o) for m, o in self.objects.items()}
+        self.english = {m: self.objects[m]["text"].lower() for m, r in self.reasons.items() if r is None}
+
+    def tag(self, token):
+        if token in self.lexicon:
+            return self.lexicon[token][0]
+        return "ADJ" if regex.search("(ble|ful|ous|ive)$", token) else "NOUN"
+
+    def tokens(self, mid):
+        return [(i, t, self.tag(t), self.lexicon.get(t, (None, None))[1])
+                for i, t in enumerate(TOKEN.findall(self.english[mid]))]
+
+    def time(self, mid):
+        return naive(self.messages[mid]["publish_time"])
+
+    def polarity(self, mid):
+        scores = [s for _, _, _, s in self.tokens(mid) if s is not None]
+        return (sum(scores) / len(scores) if scores else 0.0), len(scores)
+
+    def terms(self, mid):
+        for i, t, g, _ in self.tokens(mid):
+            if g == "NOUN" and not (t == "#" or t.startswith("http")):
+                yield "noun", t
+            elif g == "ADJ":
+                yield "adj", t
+
+    def hashtags(self, mid):
+        tags = (self.objects[mid].get("entities") or {}).get("hashtags")
+        if not isinstance(tags, list):
+            return []
+        return [h["text"] for h in tags if isinstance(h, dict) and isinstance(h.get("text"), str)]
+
+
+def english_post_texts(f):
+    return [(m, f.time(m), t) for m, t in f.english.items()]
+
+
+def post_rejects(f):
+    return [(m, f.time(m), r, f.messages[m]["payload"]) for m, r in f.reasons.items() if r is not None]
+
+
+def reject_counts_per_window(f):
+    c = collections.Counter((window(f.time(m), 60), r or "accepted") for m, r in f.reasons.items())
+    return [(w, r, n) for (w, r), n in c.items()]
+
+
+def language_mix_per_window(f):
+    def lang(m):
+        o = f.objects[m]
+        if o is None:
+            return "<invalid>"
+        return o["lang"] if isinstance(o.get("lang"), str) else "<none>"
+    c = collections.Counter((window(f.time(m), 60), lang(m)) for m in f.messages)
+    return [(w, l, n) for (w, l), n in c.items()]
+
+
+def payload_shape_counts(f):
+    def shape(o):
+        if o is None:
+            return "<invalid>"
+        return ",".join(sorted(o)) if o else "{}"
+    c = collections.Counter((window(f.time(m), 3600), shape(o)) for m, o in f.objects.items())
+    return [(w, s, n) for (w, s), n in c.items()]
+
+
+def hashtag_counts(f):
+    occ, msgs = collections.Counter(), collections.Counter()
+    for m, o in f.objects.items():
+        if o is None or not isinstance(o.get("text"), str):
+            continue
+        tags = [t.lower() for t in f.hashtags(m)]
+        w = window(f.time(m), 3600)
+        for t in tags:
+            occ[(w, t)] += 1
+        for t in set(tags):
+            msgs[(w, t)] += 1
+    return [(w, t, n, msgs[(w, t)]) for (w, t), n in occ.items()]
+
+
+def tag_tokens(f):
+    return [(m, i, t, g, s) for m in f.english for i, t, g, s in f.tokens(m)]
+
+
+def analyze_text(f):
+    out = []
+    for m in f.english:
+        toks = f.tokens(m)
+        out.append((m, [t for _, t, g, _ in toks if g == "NOUN"], [t for _, t, g, _ in toks if g == "ADJ"],
+                    f.polarity(m)[0]))
+    return out
+
+
+def sentiment_polarity(f):
+    return [(m, *f.polarity(m)) for m in f.english]
+
+
+def noun_occurrences(f):
+    return [(m, f.time(m), i, t) for m in f.english for i, t, g, _ in f.tokens(m)
+            if g == "NOUN" and not (t == "#" or t.startswith("http"))]
+
+
+def unknown_word_counts(f):
+    occ, posts = collections.Counter(), collections.Counter()
+    for m in f.english:
+        words = [t for _, t, _, _ in f.tokens(m)
+                 if t != "#" and not regex.match(r"https?://", t) and t not in f.lexicon]
+        occ.update(words)
+        posts.update(set(words))
+    return [(t, n, posts[t]) for t, n in occ.items()]
+
+
+def term_counts(f, seconds):
+    c = collections.Counter()
+    for m in f.english:
+        w = window(f.time(m), seconds)
+        for kind, t in f.terms(m):
+            c[(kind, w, t)] += 1
+    return c
+
+
+def trending_terms(f):
+    return [(k, w + SEOUL, t, n) for (k, w, t), n in term_counts(f, 30).items()]
+
+
+def top_terms_per_window(f, k=10):
+    groups = collections.defaultdict(list)
+    for (kind, w, t), n in term_counts(f, 30).items():
+        groups[(kind, w)].append((-n, t))
+    out = []
+    for (kind, w), items in groups.items():
+        for rank, (neg, t) in enumerate(sorted(items)[:k], start=1):
+            out.append((kind, w, rank, t, -neg))
+    return out
+
+
+def hourly_term_counts(f):
+    count, posts = collections.Counter(), collections.Counter()
+    for m in f.english:
+        w = window(f.time(m), 3600)
+        terms = list(f.terms(m))
+        for kind, t in terms:
+            count[(kind, w, t)] += 1
+        for kind, t in set(terms):
+            posts[(kind, w, t)] += 1
+    return [(k, w, t, n, posts[(k, w, t)]) for (k, w, t), n in count.items()]
+
+
+def noun_window_counts(f, seconds):
+    return {(w, t): n for (k, w, t), n in term_counts(f, seconds).items() if k == "noun"}
+
+
+def sliding_term_counts(f):
+    c = collections.Counter()
+    for m in f.english:
+        last = window(f.time(m), 30)
+        for back in range(10):
+            start = last - dt.timedelta(seconds=30 * back)
+            for kind, t in f.terms(m):
+                if kind == "noun":
+                    c[(start, t)] += 1
+    return [(s, s + dt.timedelta(minutes=5), t, n) for (s, t), n in c.items()]
+
+
+def window_sentiment(f):
+    groups = collections.defaultdict(list)
+    for m in f.english:
+        groups[window(f.time(m), 30)].append(f.polarity(m))
+    return [(w, w + SEOUL, len(v), sum(1 for _, s in v if s), sum(p for p, _ in v) / len(v))
+            for w, v in groups.items()]
+
+
+def author_sentiment(f):
+    groups = collections.defaultdict(list)
+    for m in f.english:
+        a = f.messages[m]["author_id"]
+        if a is not None:
+            groups[(a, f.time(m).date())].append(f.polarity(m)[0])
+    return [(a, d, len(v), sum(v) / len(v)) for (a, d), v in groups.items()]
+
+
+def sentiment_by_hashtag(f):
+    groups = collections.defaultdict(list)
+    for m in f.english:
+        for t in {h.lower() for h in f.hashtags(m)}:
+            groups[t].append(f.polarity(m)[0])
+    return [(t, len(v), sum(v) / len(v)) for t, v in groups.items()]
+
+
+def term_bursts(f, min_count=5, factor=3.0, history=10):
+    counts = noun_window_counts(f, 30)
+    out = []
+    for (w, t), n in counts.items():
+        base = sum(counts.get((w - dt.timedelta(seconds=30 * k), t), 0) for k in range(1, history + 1)) / history
+        if n >= min_count and n >= factor * base:
+            out.append((w, t, n, base))
+    return out
+
+
+def new_terms(f):
+    first = {}
+    for (w, t), n in noun_window_counts(f, 30).items():
+        if t not in first or w < first[t][0]:
+            first[t] = (w, n)
+    return [(t, w, n) for t, (w, n) in first.items()]
+
+
+def approx_term_counts(f, share=0.01):
+    counts = noun_window_counts(f, 3600)
+    totals = collections.Counter()
+    for (w, t), n in counts.items():
+        totals[w] += n
+    return [(w, t, float(n)) for (w, t), n in counts.items() if n >= share * totals[w]]
+
+
+def payload_counts(base):
+    seen = {}
+    for r in load(base, "bus_messages"):
+        seen.setdefault(r["message_id"], r["payload"].upper())
+    return list(collections.Counter(seen.values()).items())
+
+
+def word_count(base):
+    c = collections.Counter(r["value"].upper() for r in load(base, "word_values") if r["value"] is not None)
+    return list(c.items())
+
+
+sliding_term_counts_batch = sliding_term_counts

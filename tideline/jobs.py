@@ -138,7 +138,7 @@ def term_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return terms.term_bursts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
-def new_terms_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def new_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return terms.new_terms(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
@@ -424,3 +424,12 @@ def message_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFram
     from tideline.streaming import ingest
 
     return ingest.run_message_window_counts(spark, base_dir, new_work_dir(spark, "message_window_counts"))
+
+
+def sliding_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed into a sliding-window noun count table; return current counts."""
+    from tideline.streaming import trending
+
+    out = new_work_dir(spark, "sliding_term_counts")
+    trending.run_sliding_noun_counts(spark, base_dir, out)
+    return trending.sliding_noun_table(spark, out)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tideline.functions.text import fold_lower, is_noise_noun
 from tideline.functions.time import interval, wall_time
@@ -133,3 +133,39 @@ def run_trending_terms_closed(spark: SparkSession, base_dir: str, out_dir: str,
     if not path_exists(spark, path):
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(path)
+
+
+SLIDING_SCHEMA = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
+                             StructField("noun", StringType()), StructField("count", LongType()),
+                             StructField("batch_id", LongType())])
+
+
+def run_sliding_noun_counts(spark: SparkSession, base_dir: str, out_dir: str, size: str = "5 minutes",
+                            slide: str = "30 seconds", watermark_delay: str | None = None,
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Noun occurrences per sliding window as an update-mode stream.
+
+    Every micro-batch writes the window counts it changed into
+    ``out_dir/counts/batch_id=N``; ``sliding_noun_table`` resolves the
+    current count per window and noun.
+    """
+    posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
+    lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
+    nouns = countable_terms(posts, lexicon, watermark_delay).filter(F.col("kind") == F.lit("noun"))
+    counts = (nouns.groupBy(F.window("publish_time", size, slide).alias("w"), F.col("term").alias("noun"))
+              .agg(F.count(F.lit(1)).alias("count"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "noun", "count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, f"{out_dir}/counts", batch_id)
+
+    run(counts.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/counts"), trigger)
+
+
+def sliding_noun_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/counts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, noun string, count bigint")
+    changes = spark.read.schema(SLIDING_SCHEMA).parquet(path)
+    return latest_per_key(changes, ["window_start", "window_end", "noun"], ["count"])
