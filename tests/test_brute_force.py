@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests import reference_python as ref
+from tests import brute_force as ref
 from tests.compare import same_rows
 from tideline import jobs
 
