@@ -2,7 +2,8 @@
 
     python -m tideline JOB BASE_DIR OUTPUT [--master local[8]] [--log-dir DIR]
 
-JOB is any function of ``tideline.jobs``; BASE_DIR holds the input tables.
+JOB is any function of ``tideline.jobs``; BASE_DIR holds the input tables;
+OUTPUT must not exist yet.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app=f"tideline-{args.job}", master=args.master)
     fn = registry[args.job]
     kwargs = {"log_dir": args.log_dir} if args.log_dir and "log_dir" in inspect.signature(fn).parameters else {}
-    fn(spark, args.base_dir, **kwargs).write.mode("overwrite").parquet(args.output)
+    fn(spark, args.base_dir, **kwargs).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,11 @@
 """Keyed tables maintained by merging increments.
 
-Each merge writes a complete new snapshot into a numbered folder and then a
-marker naming it current, so a failed merge leaves the previous snapshot in
-place and readers never see a half-written table.  The merge itself is a
-union and a keyed reduction planned by Spark (no driver-side rows).
+Each merge writes a complete new snapshot into a folder of its own and then
+a marker file naming it; the current snapshot is the one named by the
+highest marker.  Nothing is overwritten or deleted: a failed merge leaves
+the previous snapshot current, and readers never see a half-written table.
+The merge itself is a union and a keyed reduction planned by Spark (no
+driver-side rows).
 """
 
 from __future__ import annotations
@@ -22,23 +24,34 @@ class VersionedTable:
         self.base = base.rstrip("/")
         self.schema = schema
 
-    def _marker(self) -> str:
-        return f"{self.base}/_current"
+    def _markers(self) -> str:
+        return f"{self.base}/_versions"
+
+    def _current(self) -> tuple[int, str | None]:
+        if not path_exists(self.spark, self._markers()):
+            return 0, None
+        from pyspark.sql import functions as F
+
+        rows = self.spark.read.text(self._markers()).select(
+            F.split("value", " ")[0].cast("int").alias("v"), F.split("value", " ")[1].alias("folder"))
+        best = rows.orderBy(F.col("v").desc()).first()
+        return (0, None) if best is None else (int(best["v"]), best["folder"])
 
     def version(self) -> int:
-        if not path_exists(self.spark, self._marker()):
-            return 0
-        return int(self.spark.read.text(self._marker()).first()[0])
+        return self._current()[0]
 
     def read(self) -> DataFrame:
-        v = self.version()
+        v, folder = self._current()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.base}/v{v:06d}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{folder}")
 
     def write_next(self, df: DataFrame) -> int:
+        import uuid
+
         v = self.version() + 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.base}/v{v:06d}")
-        self.spark.createDataFrame([(str(v),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._marker())
+        folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.base}/{folder}")
+        self.spark.createDataFrame([(f"{v} {folder}",)], "value string").coalesce(1) \
+            .write.mode("append").text(self._markers())
         return v
