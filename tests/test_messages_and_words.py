@@ -93,3 +93,19 @@ def test_message_counts_add_up(spark, sf001):
     assert feed.language_mix_per_window(posts).agg(F.sum("messages")).first()[0] == distinct
     assert feed.reject_counts_per_window(posts).agg(F.sum("messages")).first()[0] == distinct
     assert feed.payload_shape_counts(posts).agg(F.sum("messages")).first()[0] == distinct
+
+
+def test_late_messages_match_a_single_ordered_pass(spark, sf001):
+    import datetime as dt
+
+    messages = read_table(spark, sf001, "bus_messages")
+    kept = bus.accepted_messages(messages).select("message_id", "publish_time", "event_time").collect()
+    kept.sort(key=lambda r: (r.publish_time, r.message_id))
+    delay = dt.timedelta(seconds=10)
+    seen, want = None, set()
+    for r in kept:
+        if seen is not None and r.event_time < seen - delay:
+            want.add(r.message_id)
+        seen = r.event_time if seen is None else max(seen, r.event_time)
+    got = {r.message_id for r in bus.late_messages(messages).collect()}
+    assert got == want and want

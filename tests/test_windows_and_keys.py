@@ -97,8 +97,7 @@ def test_sessions_match_a_single_ordered_pass(spark):
     rows.append((4, 9999, ts(300)))
     rows.append((4, 10000, ts(600)))  # exactly the gap: same session
     df = spark.createDataFrame(rows, "author_id long, message_id long, publish_time timestamp")
-    got = sorted((tuple(r) for r in sessionize(df, "author_id", "publish_time", 300, bucket_seconds=900).collect()),
-                 key=repr)
+    got = sorted((tuple(r) for r in sessionize(df, "author_id", "publish_time", 300).collect()), key=repr)
     assert got == brute_sessions(rows, 300)
 
 

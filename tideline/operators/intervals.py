@@ -2,8 +2,9 @@
 two levels so that a key with a large share of the rows is not ordered in
 one task.
 
-Level 1 orders each (key, time bucket) on its own and keeps only the rows
-where a run may start.  Level 2 orders the per-bucket summaries of a key
+Level 1 orders each (key, time bucket) on its own (one minute by default, so
+even a key with a third of the rows brings only a minute of them to a task)
+and keeps only the rows where a run may start.  Level 2 orders the per-bucket summaries of a key
 (one row per bucket, so it grows with the time span, not the row count) to
 decide whether a bucket continues the previous bucket's run and how many
 runs precede it.  The result is exact: the same runs, numbers and bounds a
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def value_runs(df: DataFrame, key: str, value: str, ts: str, seq: str,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 60) -> DataFrame:
     """One row per run: key, run (1-based within the key), value,
     valid_from (time of the run's first row) and valid_to (valid_from of
     the next run, null for the last run).  Rows are ordered by (ts, seq)."""

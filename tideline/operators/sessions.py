@@ -1,11 +1,13 @@
-"""Gap-based sessions per key, in two levels so that a hot key is not sorted
-in one task.
+"""Gap-based sessions per key without ordering a key's rows in one task.
 
-Level 1 splits each key's rows by a time bucket (default one hour) and finds
-session fragments inside each (key, bucket) with a window ordered by time.
-Level 2 orders the fragments of a key and joins neighbours whose silence is
-at most the gap.  A key has at most ``bucket / gap + 1`` fragments per
-bucket, so level 2 grows with the time span, not with the row count.
+Time is cut into buckets one gap long.  Two rows in the same bucket are
+less than a gap apart, so they always share a session: each (key, bucket)
+reduces to (first time, last time, rows) by a plain aggregation, which Spark
+pre-aggregates inside every task, so a key holding a large share of the
+rows costs no more than any other.  Only these per-bucket summaries are
+then ordered per key (at most time span / gap of them), and a new session
+starts where the silence between neighbouring summaries exceeds the gap.
+The result is exact.
 """
 
 from __future__ import annotations
@@ -14,29 +16,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
-               bucket_seconds: int = 3600, id_col: str = "message_id") -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, id_col: str = "message_id") -> DataFrame:
     """One row per (key, session): session_start, session_end, messages.
 
     A session starts at a key's first row and wherever the time since the
     previous row exceeds ``gap_seconds`` (exactly the gap stays inside).
+    Rows are counted as given; deduplicate them first if needed.
     """
     gap_us = int(gap_seconds) * 1_000_000
     micros = F.unix_micros(F.col(ts))
-    rows = df.select(F.col(key), F.col(ts), F.col(id_col), micros.alias("_us"),
-                     F.floor(micros / F.lit(int(bucket_seconds) * 1_000_000)).alias("_bucket"))
-    w1 = Window.partitionBy(key, "_bucket").orderBy("_us", id_col)
-    prev = F.lag("_us").over(w1)
-    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), 1).otherwise(0))
-    rows = rows.withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-    fragments = rows.groupBy(key, "_bucket", "_local").agg(
-        F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.count(F.lit(1)).alias("_n"))
-    w2 = Window.partitionBy(key).orderBy("_start")
-    prev_end = F.lag("_end").over(w2)
-    fragments = fragments.withColumn(
-        "_join", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_us), 1).otherwise(0))
-    fragments = fragments.withColumn("_sid", F.sum("_join").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = fragments.groupBy(key, "_sid").agg(
+    buckets = (df.select(F.col(key), micros.alias("_us"))
+               .groupBy(key, F.floor(F.col("_us") / F.lit(gap_us)).alias("_bucket"))
+               .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(key).orderBy("_bucket")
+    prev_end = F.lag("_end").over(w)
+    buckets = buckets.withColumn(
+        "_new", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap_us), 1).otherwise(0))
+    buckets = buckets.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = buckets.groupBy(key, "_sid").agg(
         F.min("_start").alias("_s"), F.max("_end").alias("_e"), F.sum("_n").alias("messages"))
     return sessions.select(key, F.timestamp_micros("_s").alias("session_start"),
                            F.timestamp_micros("_e").alias("session_end"),
