@@ -96,3 +96,23 @@ def test_posts_ingest_restart_neither_loses_nor_repeats(spark):
     quarantine = {r.message_id: r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert quarantine == {4: "no_text", 5: "text_not_string", 6: "bad_json", 10: "bad_json", 11: "bad_json",
                           12: "bad_json", 14: "bad_json", 15: "bad_json", 16: "no_text"}
+
+
+def test_flat_map_rows_on_a_stream(spark):
+    from pyspark.sql import functions as F
+
+    from tideline.operators.udf import flat_map_rows
+    from tideline.sources import read_stream
+    from tideline.streaming.runner import file_sink, run
+
+    base = tempfile.mkdtemp(prefix="feed-")
+    out = tempfile.mkdtemp(prefix="flat-")
+    # made-up posts with mentions
+    feed_folder(spark, base, [(1, 0, '{"text":"hi @Ann and @bob","lang":"en"}'), (2, 1, '{"text":"none","lang":"en"}')])
+    stream = read_stream(spark, base, "posts").select(
+        "message_id", F.get_json_object("payload", "$.text").alias("text"))
+    words = flat_map_rows(stream, lambda row: ((row["message_id"], w[1:].lower()) for w in row["text"].split()
+                                               if w.startswith("@")), "message_id long, mention string")
+    run(file_sink(words, out + "/rows", out + "/_checkpoint"))
+    got = sorted(tuple(r) for r in spark.read.parquet(out + "/rows").collect())
+    assert got == [(1, "ann"), (1, "bob")]
