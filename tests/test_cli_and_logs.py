@@ -48,3 +48,20 @@ def test_stamped_rows_and_log_agree(spark):
     end = dt.datetime.now() + dt.timedelta(seconds=1)
     assert len(rows) == 2 and all(start <= r.event_time <= end for r in rows)
     assert spark.read.text(log).count() == 4
+
+
+def test_text_lines_feed_the_line_jobs(spark):
+    from tideline.plans import pairs, words
+    from tideline.sources import read_text_lines, values_table
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(folder, "part-0.txt"), "w") as f:
+        f.write("key1,Hello\nkey2,World\n\nkey1,hello\na\n")
+    lines = read_text_lines(spark, folder)
+    parsed = pairs.parse_pairs(lines.withColumn("event_time", lines.line_no.cast("timestamp")))
+    got = [(r.key, r.value, r.reason) for r in parsed.orderBy("line_no").collect()]
+    assert got == [("key1", "Hello", None), ("key2", "World", None), (None, None, "too_few_fields"),
+                   ("key1", "hello", None), (None, None, "too_few_fields")]
+    counts = {r.word: r["count"] for r in words.word_count(
+        values_table(spark, ["Hello", "World", "hello", "boy", "hello", "girl"])).collect()}
+    assert counts == {"HELLO": 3, "WORLD": 1, "BOY": 1, "GIRL": 1}
