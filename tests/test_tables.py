@@ -68,3 +68,20 @@ def test_latest_value_table_merges_in_any_split(spark):
     assert a == b
     got = {r.key: (r.value, r.updates) for r in parts.table.read().collect()}
     assert got == {"k": ("b", 3), "j": ("x", 1)}
+
+
+def test_a_merge_that_died_before_its_marker_leaves_no_trace(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, t, "k,a"), (2, t + dt.timedelta(seconds=5), "k,b")]
+    df = spark.createDataFrame(rows, "line_no long, event_time timestamp, line string")
+    base = tempfile.mkdtemp(prefix="latest-")
+    table = pairs.LatestValueTable(spark, base)
+    table.merge(df.filter("line_no = 1"))
+    # A later merge wrote its ledger delta and snapshot, then died before committing.
+    orphan = f"{base}/v000002-deadbeef0000"
+    spark.createDataFrame([(0, 2)], "bucket long, line_no long").write.parquet(f"{orphan}/ledger")
+    spark.createDataFrame([("k", "zzz", t, 99, 7)], "key string, value string, event_time timestamp, "
+                          "line_no long, updates long").write.parquet(f"{orphan}/rows")
+    assert {r.key: (r.value, r.updates) for r in table.table.read().collect()} == {"k": ("a", 1)}
+    table.merge(df)
+    assert {r.key: (r.value, r.updates) for r in table.table.read().collect()} == {"k": ("b", 2)}

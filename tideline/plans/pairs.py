@@ -80,11 +80,17 @@ def assign_windows(lines: DataFrame, seconds: int = 5) -> DataFrame:
 class LatestValueTable:
     """A keyed table of the current value per key, merged in increments.
 
-    Besides the snapshot (key, value, event_time, line_no, updates) it keeps
-    a ledger of the line numbers already merged, so merging an increment
-    again, or increments in another order or split, gives the same table.
+    Each merge commits the new snapshot (key, value, event_time, line_no,
+    updates) together with a ledger delta: the line numbers it counted.
+    Merging an increment again, or increments in another order or split,
+    gives the same table, because lines already in the ledger are skipped.
+    The ledger is append-only; its rows carry a line-number range bucket and
+    are sorted by it, so a merge reads only the ranges its increment touches
+    (Parquet statistics skip the rest).
     """
 
+    LEDGER_BUCKET = 1 << 20
+
     def __init__(self, spark, base: str):
         from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
         from tideline.session import checkpoint_root
@@ -94,23 +100,26 @@ class LatestValueTable:
         schema = StructType([StructField("key", StringType()), StructField("value", StringType()),
                              StructField("event_time", TimestampType()), StructField("line_no", LongType()),
                              StructField("updates", LongType())])
-        ledger = StructType([StructField("line_no", LongType()), StructField("key", StringType())])
-        self.table = VersionedTable(spark, f"{base}/table", schema)
-        self.ledger = VersionedTable(spark, f"{base}/ledger", ledger)
+        self.ledger_schema = StructType([StructField("bucket", LongType()), StructField("line_no", LongType())])
+        self.table = VersionedTable(spark, base, schema)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         rows = parsed_pairs(lines).dropDuplicates(["line_no"])
-        seen = self.ledger.read()
-        fresh = rows.join(seen.select("line_no"), "line_no", "left_anti")
-        # Written once to the shared checkpoint folder: both the table and the
-        # ledger are derived from the same fresh rows.
-        fresh = fresh.checkpoint(eager=True)
+        bucket = F.floor(F.col("line_no") / F.lit(self.LEDGER_BUCKET)).cast("bigint")
+        rows = rows.withColumn("bucket", bucket)
+        # Written once to the shared checkpoint folder: the snapshot and the
+        # ledger delta are both derived from these rows.
+        rows = rows.checkpoint(eager=True)
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+        seen = self.table.read_parts("ledger", self.ledger_schema).filter(F.col("bucket").isin(touched))
+        fresh = rows.join(seen, ["bucket", "line_no"], "left_anti").checkpoint(eager=True)
         new_state = _latest_of_rows(fresh).unionByName(self.table.read())
         last = F.max_by(F.struct("value", "event_time", "line_no"), F.struct("event_time", "line_no"))
         merged = (new_state.groupBy("key").agg(last.alias("_l"), F.sum("updates").alias("updates"))
                   .select("key", "_l.value", "_l.event_time", "_l.line_no", "updates"))
-        self.table.write_next(merged)
-        self.ledger.write_next(seen.unionByName(fresh.select("line_no", "key")))
+        ledger = (fresh.select("bucket", "line_no").repartitionByRange("bucket")
+                  .sortWithinPartitions("bucket", "line_no"))
+        self.table.write_next(merged, {"ledger": ledger})
         return self.table.read()
 
 

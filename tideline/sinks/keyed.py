@@ -1,23 +1,28 @@
 """Keyed tables maintained by merging increments.
 
-Each merge writes a complete new snapshot into a folder of its own and then
-a marker file naming it; the current snapshot is the one named by the
-highest marker.  Nothing is overwritten or deleted: a failed merge leaves
-the previous snapshot current, and readers never see a half-written table.
-The merge itself is a union and a keyed reduction planned by Spark (no
+Each merge writes everything it produces (the new snapshot, and any extra
+parts such as a ledger delta) into one folder of its own, then appends a
+marker line naming that folder.  The current table is the folder of the
+highest marker; parts that accumulate (ledger deltas) are read from every
+marked folder.  Nothing is overwritten or deleted: a merge that fails before
+its marker leaves no visible trace, and readers never see half a merge.  The
+merge itself is a union and a keyed reduction planned by Spark (no
 driver-side rows).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.sinks.tables import path_exists
 
 
 class VersionedTable:
-    """A table stored as numbered snapshots under ``base``."""
+    """A table stored as committed folders under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, schema: StructType):
         self.spark = spark
@@ -27,31 +32,40 @@ class VersionedTable:
     def _markers(self) -> str:
         return f"{self.base}/_versions"
 
-    def _current(self) -> tuple[int, str | None]:
+    def committed(self) -> list[tuple[int, str]]:
+        """(version, folder) of every committed merge, oldest first (a small
+        list: one line per merge)."""
         if not path_exists(self.spark, self._markers()):
-            return 0, None
-        from pyspark.sql import functions as F
-
+            return []
         rows = self.spark.read.text(self._markers()).select(
             F.split("value", " ")[0].cast("int").alias("v"), F.split("value", " ")[1].alias("folder"))
-        best = rows.orderBy(F.col("v").desc()).first()
-        return (0, None) if best is None else (int(best["v"]), best["folder"])
+        return sorted((int(r["v"]), r["folder"]) for r in rows.collect())
 
     def version(self) -> int:
-        return self._current()[0]
+        done = self.committed()
+        return done[-1][0] if done else 0
 
     def read(self) -> DataFrame:
-        v, folder = self._current()
-        if v == 0:
+        done = self.committed()
+        if not done:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{folder}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{done[-1][1]}/rows")
 
-    def write_next(self, df: DataFrame) -> int:
-        import uuid
+    def read_parts(self, name: str, schema: StructType) -> DataFrame:
+        """The union of part ``name`` over every committed merge."""
+        paths = [f"{self.base}/{folder}/{name}" for _, folder in self.committed()]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
+    def write_next(self, df: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
         v = self.version() + 1
         folder = f"v{v:06d}-{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.base}/{folder}")
+        for name, part in (parts or {}).items():
+            part.write.mode("errorifexists").parquet(f"{self.base}/{folder}/{name}")
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
+            .parquet(f"{self.base}/{folder}/rows")
         self.spark.createDataFrame([(f"{v} {folder}",)], "value string").coalesce(1) \
             .write.mode("append").text(self._markers())
         return v
