@@ -29,116 +29,150 @@ def _lexicon(spark, base):
 # Post feed ---------------------------------------------------------------
 
 def english_post_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased text of every distinct English post."""
     return feed.english_post_texts(_posts(spark, base_dir))
 
 
 def post_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that are not readable English posts, with the first failed check."""
     return feed.post_rejects(_posts(spark, base_dir))
 
 
 def reject_counts_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute: distinct messages accepted as English posts and refused per reason."""
     return feed.reject_counts_per_window(_posts(spark, base_dir))
 
 
 def language_mix_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute and declared language (as written): distinct messages."""
     return feed.language_mix_per_window(_posts(spark, base_dir))
 
 
 def payload_shape_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour and payload shape (sorted top-level keys): distinct messages."""
     return feed.payload_shape_counts(_posts(spark, base_dir))
 
 
 def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour and author: distinct messages, whatever the payload holds."""
     return feed.author_post_counts(_posts(spark, base_dir))
 
 
 def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour and lower-cased declared hashtag: occurrences and messages."""
     return feed.hashtag_counts(_posts(spark, base_dir))
 
 
 def approx_post_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per declared language: messages, and median and 90th percentile of the text length in code
+    points (rank error at most 1/accuracy).
+    """
     return feed.approx_post_length_quantiles(_posts(spark, base_dir))
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour: estimated distinct authors (HyperLogLog++) and exact messages."""
     return feed.approx_distinct_authors_per_window(_posts(spark, base_dir))
 
 
 def review_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible Bernoulli sample of readable messages for human rating."""
     return feed.review_sample(_posts(spark, base_dir))
 
 
 def author_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity sessions per author, split by silences longer than the gap."""
     return feed.author_sessions(_posts(spark, base_dir))
 
 
 # Text analysis -------------------------------------------------------------
 
 def tag_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token occurrence of English posts with its tag and score."""
     return terms.tag_tokens(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def extract_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per English post: nouns and adjectives in text order, repeats kept."""
     return terms.extract_terms(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def sentiment_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per English post: mean score of scored tokens (0.0 if none) and their number."""
     return terms.sentiment_polarity(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def analyze_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per English post: nouns, adjectives and polarity in one record."""
     return terms.analyze_text(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def tag_term_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exactly two rows per English post: ('NOUN', nouns) and ('ADJ', adjs)."""
     return terms.tag_term_lists(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def noun_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every countable noun occurrence (no '#', nothing starting with 'http')."""
     return terms.noun_occurrences(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def unknown_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words the lexicon lacks: occurrences and distinct posts per word."""
     return terms.unknown_word_counts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def trending_terms_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term counts per 30-second window; ``date`` is the window start as wall time in ``zone``."""
     return terms.trending_terms(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def top_terms_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The k most frequent terms per kind and window (count desc, term asc)."""
     return terms.top_terms_per_window(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def hourly_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per kind, hour and term: occurrences and distinct English posts."""
     return terms.hourly_term_counts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def sliding_term_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Noun occurrences per sliding window (each post falls in size/slide windows)."""
     return terms.sliding_term_counts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def window_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window: English posts, posts with a scored token, mean polarity."""
     return terms.window_sentiment(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author and UTC day: English posts and their mean polarity."""
     return terms.author_sentiment(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def sentiment_by_hashtag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per declared hashtag (lower-cased): English posts and their mean polarity."""
     return terms.sentiment_by_hashtag(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def term_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nouns whose window count is at least ``min_count`` and ``factor`` times their mean count over
+    the ``history`` windows just before (absent = 0).
+    """
     return terms.term_bursts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def new_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each noun once, at its first window, with its count there."""
     return terms.new_terms(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def approx_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy-hitter nouns per hour: nouns holding at least ``share`` of the hour's noun occurrences,
+    with their counts.
+    """
     return terms.approx_term_counts(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
@@ -149,6 +183,7 @@ def _pairs(spark, base):
 
 
 def parse_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line with key and value, or reason 'too_few_fields'."""
     return pairs.parse_pairs(_pairs(spark, base_dir))
 
 
@@ -165,10 +200,12 @@ def latest_value_per_key_window(spark: SparkSession, base_dir: str, log_dir: str
 
 
 def group_values_per_key_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All values of each key in each window, ordered by (event_time, line_no)."""
     return pairs.group_values_per_key_window(_pairs(spark, base_dir))
 
 
 def pair_value_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value history per key: runs of equal consecutive values with the interval each held."""
     return pairs.pair_value_intervals(_pairs(spark, base_dir))
 
 
@@ -185,10 +222,12 @@ def _readings(spark, base):
 
 
 def assign_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line with an event time, with its tumbling window."""
     return pairs.assign_windows(_readings(spark, base_dir))
 
 
 def parse_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line typed, or with the first failed check as reason."""
     return readings.parse_measurements(_readings(spark, base_dir))
 
 
@@ -207,22 +246,29 @@ def window_category_stats(spark: SparkSession, base_dir: str, log_dir: str | Non
 
 
 def category_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, sum, mean, min and max of point per category and hour."""
     return readings.category_stats_hourly(_readings(spark, base_dir))
 
 
 def category_stats_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, sum, mean and distinct texts per category over all lines."""
     return readings.category_stats_total(_readings(spark, base_dir))
 
 
 def reading_text_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed lines per (category, text)."""
     return readings.reading_text_counts(_readings(spark, base_dir))
 
 
 def approx_point_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: finite points and their 50th/90th/99th percentiles (each an observed point,
+    rank error at most n/accuracy).
+    """
     return readings.approx_point_quantiles(_readings(spark, base_dir))
 
 
 def custom_window_reducer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and 5-second window, a user reducer's statistics."""
     return extensions.custom_window_reducer(_readings(spark, base_dir))
 
 
@@ -243,6 +289,7 @@ def summary_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and category: rows, total count, total sum and their ratio."""
     return summaries.summary_daily_rollup(_summaries(spark, base_dir))
 
 
@@ -259,34 +306,46 @@ def _bus(spark, base):
 
 
 def message_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row with its event time, lag behind publish time, and the reason when the time cannot
+    be read.
+    """
     return bus.message_event_times(_bus(spark, base_dir))
 
 
 def message_dedup_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First delivery of each publisher id, with the number of copies."""
     return bus.message_dedup_by_id(_bus(spark, base_dir))
 
 
 def payload_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct message_ids per upper-cased payload."""
     return bus.payload_counts(_bus(spark, base_dir))
 
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publisher ids carried by more than one row, with delivery statistics."""
     return bus.redelivery_report(_bus(spark, base_dir))
 
 
 def approx_message_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of publish time: messages and 50/95/99th percentiles of the event-to-publish lag in
+    milliseconds.
+    """
     return bus.approx_message_lag_quantiles(_bus(spark, base_dir))
 
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages a streaming window count would drop as too late."""
     return bus.late_messages(_bus(spark, base_dir))
 
 
 def message_ingest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept messages with event time and upper-cased payload."""
     return bus.message_ingest(_bus(spark, base_dir))
 
 
 def message_window_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept messages per payload and event-time window."""
     return bus.message_window_counts(_bus(spark, base_dir))
 
 
@@ -318,20 +377,26 @@ def stamp_values(spark: SparkSession, base_dir: str, log_dir: str | None = None)
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct identities (HyperLogLog++) and the exact non-null rows."""
     return words.approx_distinct_words(_words(spark, base_dir))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The k most frequent identities with their counts."""
     return words.approx_top_words(_words(spark, base_dir))
 
 
 # Labels and user code -------------------------------------------------------
 
 def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per message: votes, the majority polarity (null on a tie for most) and the share of raters
+    choosing the most chosen polarity.
+    """
     return labels.label_consensus(read_table(spark, base_dir, "sentiment_labels"))
 
 
 def flat_map_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every @mention of every readable post, via a row-to-rows user function."""
     return extensions.flat_map_mentions(_posts(spark, base_dir))
 
 
@@ -381,12 +446,16 @@ def window_category_stats_stream(spark: SparkSession, base_dir: str) -> DataFram
 # Learned models -------------------------------------------------------------
 
 def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per readable message: its usable declared language (or null) and a predicted language learned
+    from text (word and character 3-gram counts).
+    """
     from tideline.plans import learning
 
     return learning.language_identification(_posts(spark, base_dir))
 
 
 def sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per English post: a polarity class in {-1, 0, 1}."""
     from tideline.plans import learning
 
     return learning.sentiment_model(_posts(spark, base_dir), read_table(spark, base_dir, "sentiment_labels"),
@@ -394,12 +463,16 @@ def sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unknown_word_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag the words of English posts that the lexicon lacks, with a model of word endings learned
+    from the lexicon.
+    """
     from tideline.plans import learning
 
     return learning.unknown_word_tagger(_posts(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def lexicon_polarity_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extend lexicon scores to unscored words through the posts they share."""
     from tideline.plans import learning
 
     return learning.lexicon_polarity_propagation(spark, _posts(spark, base_dir), _lexicon(spark, base_dir))
@@ -408,10 +481,12 @@ def lexicon_polarity_propagation(spark: SparkSession, base_dir: str) -> DataFram
 # Side outputs -------------------------------------------------------------
 
 def posts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages refused by ``posts_table`` with the reason."""
     return feed.posts_quarantine(_posts(spark, base_dir))
 
 
 def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that cannot join a window: parse failures or no event time."""
     return readings.measurement_rejects(_readings(spark, base_dir))
 
 
