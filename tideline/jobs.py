@@ -279,6 +279,7 @@ def _summaries(spark, base):
 
 
 def parse_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every summary line typed with decoded category, or the first failing piece as reason."""
     return summaries.parse_summaries(_summaries(spark, base_dir)).drop("line")
 
 
