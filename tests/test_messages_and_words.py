@@ -46,11 +46,32 @@ def test_distinct_estimate_within_five_percent(spark, sf001):
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_top_words_are_the_most_frequent(spark, sf001):
+def test_top_words_meet_their_error_bounds(spark, sf001):
     values = read_table(spark, sf001, "word_values")
-    counts = sorted((r["count"] for r in words.word_count(values).collect()), reverse=True)
-    top = words.approx_top_words(values).collect()
-    assert len(top) == 20 and min(r.est_count for r in top) == counts[19]
+    exact = {r.word: r["count"] for r in words.word_count(values).collect()}
+    n = sum(exact.values())
+    eps = 0.001
+    top = {r.word: r.est_count for r in words.approx_top_words(values, 20, eps).collect()}
+    kth = sorted(exact.values(), reverse=True)[19]
+    assert len(top) <= 20
+    assert all(abs(est - exact[w]) <= eps * n for w, est in top.items())
+    assert all(w in top for w, c in exact.items() if c > kth + 2 * eps * n)
+    assert not any(exact[w] < kth - 2 * eps * n for w in top)
+
+
+def test_frequent_items_bounds_with_a_tiny_summary(spark):
+    from tideline.operators.heavy_hitters import frequent_items
+
+    # made-up stream: one hot item, a few warm ones and a long tail
+    rows = [("g", "hot")] * 400 + [("g", f"warm{i % 4}") for i in range(200)] + [("g", f"t{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "grp string, item string").repartition(6)
+    got = {r.item: r.n for r in frequent_items(df, ["grp"], "item", 0.05).collect()}
+    exact = {"hot": 400, **{f"warm{i}": 50 for i in range(4)}}
+    n = len(rows)
+    assert "hot" in got
+    for item, est in got.items():
+        true = exact.get(item, 1)
+        assert true - 0.05 * n <= est <= true
 
 
 @pytest.mark.parametrize("q", [0.5, 0.9, 0.99])

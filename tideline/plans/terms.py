@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import is_link_or_hash
 from tideline.functions.time import utc_day, wall_time, window_start
+from tideline.operators.heavy_hitters import frequent_items
 from tideline.operators.posts import (english_posts, noun_occurrences as _noun_rows, post_analysis,
                                       tag_tokens as _tag_tokens, term_occurrences)
 
@@ -177,16 +178,20 @@ def new_terms(posts: DataFrame, lexicon: DataFrame, seconds: int = 30) -> DataFr
 
 def approx_term_counts(posts: DataFrame, lexicon: DataFrame, share: float = 0.01,
                        eps: float = 0.001, seconds: int = 3600) -> DataFrame:
-    """Heavy-hitter nouns per hour: nouns holding at least ``share`` of the
-    hour's noun occurrences, with their counts.
-
-    Counts are exact (a distributed, pre-aggregated group-by), so they meet
-    any error bound ``eps``; memory per task is bounded because the
-    aggregation spills.
+    """Heavy-hitter nouns per hour with estimated counts, in bounded memory.
+
+    Each task keeps a Misra-Gries summary of at most 1/eps counters per hour
+    (see ``tideline.operators.heavy_hitters``); estimates are at most
+    eps * M below the true count, M being the hour's noun occurrences
+    (counted exactly).  Reported: every noun whose estimate reaches
+    (share - eps) * M, which holds every noun with at least share * M
+    occurrences and none with fewer than (share - eps) * M.
     """
-    counts = noun_window_counts(posts, lexicon, seconds)
-    totals = counts.groupBy("window_start").agg(F.sum("count").alias("_m"))
-    threshold = F.lit(float(share)) * F.col("_m")
-    return (counts.join(totals, "window_start")
-            .filter(F.col("count") >= threshold)
-            .select("window_start", "noun", F.col("count").cast("double").alias("est_count")))
+    nouns = _noun_rows(posts, lexicon).select(
+        window_start(F.col("publish_time"), seconds).alias("window_start"), "noun")
+    totals = nouns.groupBy("window_start").agg(F.count(F.lit(1)).alias("_m"))
+    candidates = frequent_items(nouns, ["window_start"], "noun", eps)
+    threshold = F.lit(float(share) - float(eps)) * F.col("_m")
+    return (candidates.join(totals, "window_start")
+            .filter(F.col("n") >= threshold)
+            .select("window_start", "noun", F.col("n").cast("double").alias("est_count")))

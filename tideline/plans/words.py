@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.text import fold_upper
+from tideline.operators.heavy_hitters import frequent_items
 
 
 def word_count(values: DataFrame) -> DataFrame:
@@ -31,12 +32,14 @@ def approx_distinct_words(values: DataFrame, rsd: float = 0.01) -> DataFrame:
                   F.count(F.lit(1)).alias("rows"))
 
 
-def approx_top_words(values: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequent identities with their counts.
+def approx_top_words(values: DataFrame, k: int = 20, eps: float = 0.001) -> DataFrame:
+    """The k most frequent identities with estimated counts, in bounded memory.
 
-    Counts come from a distributed, pre-aggregated group-by (exact, so any
-    error bound holds); only the k best rows reach the driver.
+    A Misra-Gries summary of 1/eps counters per task (see
+    ``tideline.operators.heavy_hitters``) gives every identity above eps * N
+    with a count at most eps * N low; the k largest estimates are reported.
     """
-    counts = word_count(values)
-    top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
-    return top.select("word", F.col("count").cast("double").alias("est_count"))
+    identities = values.filter(F.col("value").isNotNull()).select(fold_upper(F.col("value")).alias("word"))
+    candidates = frequent_items(identities, [], "word", eps)
+    top = candidates.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
+    return top.select("word", F.col("n").cast("double").alias("est_count"))
