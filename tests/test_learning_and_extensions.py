@@ -77,7 +77,7 @@ def test_window_group_function_equals_built_in_statistics(spark, sf001):
     assert a == b
 
 
-def test_float32_reducer_matches_the_fixture(spark):
+def test_float32_reducer_matches_hand_computed_values(spark):
     t = dt.datetime(2024, 1, 1)
     lines = ["1,0.1,Hello", "2,0.9,World", "2,0.2,World", "2,0.2,World", "2,-0.9,World", "1,-0.1,World",
              "1,0.3,World", "1,-0.1,World", "1,0.7,World"]
