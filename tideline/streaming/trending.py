@@ -1,16 +1,15 @@
 """Trending terms of English posts as a continuous job.
 
-The stream parses each arriving message, drops redelivered copies, tags
-the tokens against the lexicon (a static, broadcast side) and counts nouns
-and adjectives per 30-second window.  Two variants:
+The stream parses each arriving message once, drops redelivered copies,
+tags the tokens against the lexicon (a static, size-checked broadcast side)
+and counts nouns and adjectives per 30-second window.  Two variants:
 
 * ``run_trending_terms`` counts every row whatever its arrival order.  The
-  aggregation runs in update mode without a watermark, and every
-  micro-batch writes the counts it changed into its own folder of the noun
-  and adjective tables; ``trending_tables`` resolves the current count per
-  window and term.  State grows with the windows and message ids seen;
-  pass ``watermark_delay`` to bound it (rows later than the delay are then
-  dropped).
+  only streaming state is the set of message ids seen (for deduplication);
+  every micro-batch writes its refused messages and its own window counts
+  to the noun and adjective tables, one folder per batch attempt, and
+  ``trending_tables`` adds the batches up.  Pass ``watermark_delay`` to
+  keep message ids only that long.
 * ``run_trending_terms_closed`` closes each window when the watermark
   passes its end, appends it once, and drops posts arriving after that.
 """
@@ -26,18 +25,30 @@ from tideline.functions.time import interval, wall_time
 from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import file_sink, latest_per_key, run, run_together, write_batch_folder
+from tideline.streaming.runner import (file_sink, latest_per_key, one_attempt_per_batch, run,
+                                       write_batch_folder)
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
-                          StructField("count", LongType()), StructField("batch_id", LongType())])
+                          StructField("count", LongType()), StructField("batch_id", LongType()),
+                          StructField("attempt", StringType())])
 ADJ_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("adj", StringType()),
-                         StructField("count", LongType()), StructField("batch_id", LongType())])
+                         StructField("count", LongType()), StructField("batch_id", LongType()),
+                         StructField("attempt", StringType())])
 RESULT_SCHEMA = "kind string, date timestamp_ntz, term string, count bigint"
 REJECT_SCHEMA = StructType([StructField("message_id", LongType()), StructField("reason", StringType()),
                             StructField("payload", StringType())])
 
 
+def english_terms(english: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Noun and adjective occurrences of (message_id, publish_time, text) rows."""
+    toks = tag_tokens(english, lexicon)
+    kind = (F.when(F.col("tag") == F.lit("NOUN"), F.lit("noun"))
+            .when(F.col("tag") == F.lit("ADJ"), F.lit("adj")))
+    keep = (F.col("kind") == F.lit("adj")) | ((F.col("kind") == F.lit("noun")) & ~is_noise_noun(F.col("token")))
+    return toks.withColumn("kind", kind).filter(keep).select("publish_time", "kind", F.col("token").alias("term"))
+
+
 def countable_terms(posts: DataFrame, lexicon: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """Noun and adjective occurrences of distinct English posts (stream or batch)."""
     english = classify_posts(posts).filter(F.col("reason").isNull()).select(
@@ -47,11 +58,7 @@ def countable_terms(posts: DataFrame, lexicon: DataFrame, watermark_delay: str |
                    .dropDuplicatesWithinWatermark(["message_id"]))
     else:
         english = english.dropDuplicates(["message_id"])
-    toks = tag_tokens(english, lexicon)
-    kind = (F.when(F.col("tag") == F.lit("NOUN"), F.lit("noun"))
-            .when(F.col("tag") == F.lit("ADJ"), F.lit("adj")))
-    keep = (F.col("kind") == F.lit("adj")) | ((F.col("kind") == F.lit("noun")) & ~is_noise_noun(F.col("token")))
-    return toks.withColumn("kind", kind).filter(keep).select("publish_time", "kind", F.col("token").alias("term"))
+    return english_terms(english, lexicon)
 
 
 def window_counts(terms: DataFrame, seconds: int = 30, zone: str = SEOUL) -> DataFrame:
@@ -62,23 +69,7 @@ def window_counts(terms: DataFrame, seconds: int = 30, zone: str = SEOUL) -> Dat
 
 def _paths(base: str) -> dict[str, str]:
     return {"noun": f"{base}/noun", "adj": f"{base}/adj", "rejects": f"{base}/rejects",
-            "checkpoint": f"{base}/_checkpoints/counts", "reject_checkpoint": f"{base}/_checkpoints/rejects"}
-
-
-def _append_changes(base: str):
-    paths = _paths(base)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            nouns = batch.filter(F.col("kind") == "noun").select("date", F.col("term").alias("noun"), "count")
-            adjs = batch.filter(F.col("kind") == "adj").select("date", F.col("term").alias("adj"), "count")
-            write_batch_folder(nouns, paths["noun"], batch_id)
-            write_batch_folder(adjs, paths["adj"], batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
+            "checkpoint": f"{base}/_checkpoints/feed"}
 
 
 def run_trending_terms(spark: SparkSession, base_dir: str, out_dir: str, seconds: int = 30,
@@ -86,18 +77,44 @@ def run_trending_terms(spark: SparkSession, base_dir: str, out_dir: str, seconds
                        max_files_per_trigger: int | None = None) -> None:
     """Run the counting stream over the ``posts`` files in ``base_dir``.
 
-    Writes ``out_dir/noun`` and ``out_dir/adj`` (change tables, one folder
-    per micro-batch) and ``out_dir/rejects`` (refused messages).  Restarting
-    with the same ``out_dir`` resumes from the checkpoint.
+    Each message is parsed once and deduplicated by message_id (the only
+    streaming state).  Every micro-batch then writes its refused messages
+    to ``out_dir/rejects`` and its noun and adjective counts per window to
+    ``out_dir/noun`` and ``out_dir/adj``, one folder per batch attempt;
+    ``trending_tables`` adds the batches up.  Counting needs no state, so
+    every row counts whatever its arrival order.  With ``watermark_delay``
+    the deduplication keeps message ids only that long.  Restarting with
+    the same ``out_dir`` resumes from the checkpoint.
     """
     paths = _paths(out_dir)
     posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
     lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
-    counts = window_counts(countable_terms(posts, lexicon, watermark_delay), seconds)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_append_changes(out_dir))
-              .option("checkpointLocation", paths["checkpoint"]))
-    rejects = classify_posts(posts).filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload")
-    run_together([file_sink(rejects, paths["rejects"], paths["reject_checkpoint"]), writer], trigger)
+    feed = classify_posts(posts).select("message_id", "publish_time", "payload", "reason",
+                                        fold_lower(F.col("text")).alias("text"))
+    if watermark_delay:
+        feed = feed.withWatermark("publish_time", watermark_delay).dropDuplicatesWithinWatermark(["message_id"])
+    else:
+        feed = feed.dropDuplicates(["message_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_folder(batch.filter(F.col("reason").isNotNull()).select("message_id", "reason", "payload"),
+                               paths["rejects"], batch_id)
+            english = batch.filter(F.col("reason").isNull()).select("message_id", "publish_time", "text")
+            counts = window_counts(english_terms(english, lexicon), seconds).persist()
+            try:
+                write_batch_folder(counts.filter(F.col("kind") == "noun")
+                                   .select("date", F.col("term").alias("noun"), "count"), paths["noun"], batch_id)
+                write_batch_folder(counts.filter(F.col("kind") == "adj")
+                                   .select("date", F.col("term").alias("adj"), "count"), paths["adj"], batch_id)
+            finally:
+                counts.unpersist()
+        finally:
+            batch.unpersist()
+
+    run(feed.writeStream.outputMode("append").foreachBatch(write)
+        .option("checkpointLocation", paths["checkpoint"]), trigger)
 
 
 def trending_tables(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -106,14 +123,22 @@ def trending_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = []
     for kind, schema, term in (("noun", NOUN_SCHEMA, "noun"), ("adj", ADJ_SCHEMA, "adj")):
         if path_exists(spark, paths[kind]):
-            changes = spark.read.schema(schema).parquet(paths[kind])
-            current = latest_per_key(changes, ["date", term], ["count"])
+            batches = one_attempt_per_batch(spark.read.schema(schema).parquet(paths[kind]))
+            current = batches.groupBy("date", term).agg(F.sum("count").alias("count"))
             parts.append(current.select(F.lit(kind).alias("kind"), "date", F.col(term).alias("term"), "count"))
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
 
 
+def trending_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Refused messages (message_id, reason, payload), one row per message."""
+    path = _paths(out_dir)["rejects"]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).dropDuplicates(["message_id"])
+
+
 def run_trending_terms_closed(spark: SparkSession, base_dir: str, out_dir: str, seconds: int = 30,
                               watermark_delay: str = "10 seconds", trigger: dict | None = None,
                               max_files_per_trigger: int | None = 1) -> DataFrame:
