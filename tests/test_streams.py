@@ -76,7 +76,7 @@ def test_message_ingest_keeps_first_delivery_across_batches(spark):
     got = {r.message_id: (r.myid, r.event_time, r.payload) for r in ingest.message_ingest_table(spark, out).collect()}
     assert got == {1: ("m1", T0 + dt.timedelta(seconds=1), "A"), 5: ("m2", T0 + dt.timedelta(seconds=3), "B"),
                    7: (None, T0 + dt.timedelta(seconds=1.5), "SS")}
-    rejects = {r.message_id: r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()}
+    rejects = {r.message_id: r.reason for r in ingest.message_ingest_rejects(spark, out).collect()}
     assert rejects == {3: "bad_time", 4: "no_attributes"}
     lines = [r.value for r in spark.read.text(logs).collect()]
     assert "timestamp :2024-01-01T00:00:01.000Z:A" in lines
