@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tideline.operators.intervals import value_runs
 from tideline.operators.sessions import sessionize
