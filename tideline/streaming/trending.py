@@ -25,8 +25,7 @@ from tideline.functions.time import interval, wall_time
 from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import (file_sink, latest_per_key, one_attempt_per_batch, run,
-                                       write_batch_folder)
+from tideline.streaming.runner import file_sink, one_attempt_per_batch, run, write_batch_folder
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
@@ -162,35 +161,45 @@ def run_trending_terms_closed(spark: SparkSession, base_dir: str, out_dir: str,
 
 SLIDING_SCHEMA = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
                              StructField("noun", StringType()), StructField("count", LongType()),
-                             StructField("batch_id", LongType())])
+                             StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
 
 def run_sliding_noun_counts(spark: SparkSession, base_dir: str, out_dir: str, size: str = "5 minutes",
                             slide: str = "30 seconds", watermark_delay: str | None = None,
                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Noun occurrences per sliding window as an update-mode stream.
+    """Noun occurrences per sliding window as a continuously updated stream.
 
-    Every micro-batch writes the window counts it changed into
-    ``out_dir/counts/batch_id=N``; ``sliding_noun_table`` resolves the
-    current count per window and noun.
+    As in ``run_trending_terms``, the only streaming state is the set of
+    message ids seen; every micro-batch writes its own counts per window and
+    noun to ``out_dir/counts`` (one folder per batch attempt), and
+    ``sliding_noun_table`` adds the batches up into the current counts.
     """
     posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
     lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
-    nouns = countable_terms(posts, lexicon, watermark_delay).filter(F.col("kind") == F.lit("noun"))
-    counts = (nouns.groupBy(F.window("publish_time", size, slide).alias("w"), F.col("term").alias("noun"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "noun", "count"))
+    english = classify_posts(posts).filter(F.col("reason").isNull()).select(
+        "message_id", "publish_time", fold_lower(F.col("text")).alias("text"))
+    if watermark_delay:
+        english = (english.withWatermark("publish_time", watermark_delay)
+                   .dropDuplicatesWithinWatermark(["message_id"]))
+    else:
+        english = english.dropDuplicates(["message_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, f"{out_dir}/counts", batch_id)
-
-    run(counts.writeStream.outputMode("update").foreachBatch(write)
+        nouns = english_terms(batch, lexicon).filter(F.col("kind") == F.lit("noun"))
+        counts = (nouns.groupBy(F.window("publish_time", size, slide).alias("w"), F.col("term").alias("noun"))
+                  .agg(F.count(F.lit(1)).alias("count"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "noun", "count"))
+        write_batch_folder(counts, f"{out_dir}/counts", batch_id)
+
+    run(english.writeStream.outputMode("append").foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts"), trigger)
 
 
 def sliding_noun_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current counts: window_start, window_end, noun, count."""
     path = f"{out_dir}/counts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, noun string, count bigint")
-    changes = spark.read.schema(SLIDING_SCHEMA).parquet(path)
-    return latest_per_key(changes, ["window_start", "window_end", "noun"], ["count"])
+    batches = one_attempt_per_batch(spark.read.schema(SLIDING_SCHEMA).parquet(path))
+    return batches.groupBy("window_start", "window_end", "noun").agg(F.sum("count").alias("count"))
