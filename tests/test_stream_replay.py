@@ -76,3 +76,24 @@ def test_tap_counts_rows_in_the_same_pass(spark):
     df, seen = tap(spark.range(10), "rows")
     assert df.filter("id % 2 = 0").count() == 5
     assert seen.get["rows"] == 10
+
+
+def test_measurement_windows_close_once_and_drop_late_lines(spark):
+    base = tempfile.mkdtemp(prefix="readings-")
+    out = tempfile.mkdtemp(prefix="stats-")
+
+    def add(rows):
+        data = [(n, T0 + dt.timedelta(seconds=s), line) for n, s, line in rows]
+        spark.createDataFrame(data, "line_no long, event_time timestamp, line string").coalesce(1) \
+            .write.mode("append").parquet(os.path.join(base, "reading_lines.parquet"))
+
+    run = lambda: ingest.run_window_category_stats(spark, base, out, watermark_delay="10 seconds",
+                                                   max_files_per_trigger=1)
+    add([(1, 1, "1,0.5,a"), (2, 2, "1,0.25,b"), (3, 6, "2,1.0,c"), (4, 7, "x,1,c")])
+    run()
+    add([(5, 30, "1,2.0,d")])  # moves the watermark to 20 s: windows [0,5) and [5,10) close
+    run()
+    add([(6, 3, "1,100,late"), (7, 60, "1,1,e")])  # the line at 3 s is behind the watermark
+    got = {(int((r.window_start - T0).total_seconds()), r.category): (r["count"], r.sum, r.avg)
+           for r in run().collect()}
+    assert got == {(0, 1): (2, 0.75, 0.375), (5, 2): (1, 1.0, 1.0), (30, 1): (1, 2.0, 2.0)}
