@@ -93,7 +93,7 @@ def test_posts_ingest_restart_neither_loses_nor_repeats(spark):
     ids = [r.message_id for r in ingest.posts_ingest_table(spark, out).collect()]
     assert sorted(ids) == sorted(set(ids))
     assert set(ids) == {1, 2, 3, 7, 8, 9, 13, 17, 18}
-    quarantine = {r.message_id: r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    quarantine = {r.message_id: r.reason for r in ingest.posts_quarantine_table(spark, out).collect()}
     assert quarantine == {4: "no_text", 5: "text_not_string", 6: "bad_json", 10: "bad_json", 11: "bad_json",
                           12: "bad_json", 14: "bad_json", 15: "bad_json", 16: "no_text"}
 

@@ -170,6 +170,22 @@ def posts_table_rows(posts: DataFrame) -> DataFrame:
         tags.alias("hashtags")))
 
 
+def posts_parsed_rows(posts: DataFrame) -> DataFrame:
+    """Every row typed as a post, with ``reason`` (null when accepted, else
+    bad_json, no_text or text_not_string) and the payload."""
+    df = classify_posts(posts)
+    created = P.string_field(F.col("obj"), "$.created_at")
+    tags = P.string_items(F.col("obj"), "$.entities.hashtags", "$.text")
+    reason = (F.when(~F.col("readable"), F.lit("bad_json"))
+              .when(F.col("text_type").isNull() | (F.col("text_type") == F.lit("VOID")), F.lit("no_text"))
+              .when(F.col("text_type") != F.lit("STRING"), F.lit("text_not_string")))
+    return df.select(
+        "message_id", "publish_time", "author_id",
+        P.bigint_field(F.col("obj"), "$.id").alias("post_id"),
+        "text", "lang", parse_post_time(created).alias("created_at"), tags.alias("hashtags"),
+        reason.alias("reason"), "payload")
+
+
 def posts_quarantine(posts: DataFrame) -> DataFrame:
     """Messages refused by ``posts_table`` with the reason."""
     return posts_quarantine_rows(posts).dropDuplicates(["message_id"])
