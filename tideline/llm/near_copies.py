@@ -6,9 +6,10 @@ steps that together miss no link between documents sharing a band:
 
 1. Each bucket's smallest document is compared with the rest of the bucket.
    The links found join most groups at once.
-2. In buckets that still hold documents of several groups, the signatures of
-   documents of different groups are compared, in blocks of bounded size, and
-   pairs that may reach the threshold go on.
+2. In buckets that still hold documents of several groups, documents of
+   different groups are compared in blocks of bounded size, first by their
+   signatures and then, where these come close to the threshold, in full.  Only
+   links leave a block, never its pairs.
 
 Every link is confirmed on the full shingle sets.  Documents with the same
 set are one node throughout, so copies are never paired.
@@ -29,7 +30,7 @@ from tideline.llm.tables import map_columns, materialize
 SLOTS = 127
 BAND_SLOTS = 5
 BANDS = SLOTS // BAND_SLOTS
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 512
 SIGNATURE_MARGIN = 0.13
 DOCS_PER_STEP = 256
 
@@ -54,6 +55,15 @@ def _signatures(columns: dict[str, list]) -> dict[str, list]:
     return {"doc_id": ids, "n_shingles": sizes, "print": prints, "bands": bands, "slots": slots}
 
 
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets overlap in at least ``percent`` of their union."""
+    small, large = sorted((len(left), len(right)))
+    if 100 * small < percent * large:
+        return False
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= percent * (small + large - both)
+
+
 def _confirm(percent: int):
     """Keep the pairs whose full sets reach the similarity."""
     def confirm(columns: dict[str, list]) -> dict[str, list]:
@@ -62,37 +72,67 @@ def _confirm(percent: int):
             part = {name: values[at: at + DOCS_PER_STEP] for name, values in columns.items()}
             left, right = shingle_sets(part["text"]), shingle_sets(part["other_text"])
             for i, (a, b) in enumerate(zip(part["node"], part["root"])):
-                x, y = (h[o[i]: o[i + 1]] for h, o in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
+                if _similar(*(h[o[i]: o[i + 1]] for h, o in (left, right)), percent):
                     kept["node"].append(a)
                     kept["root"].append(b)
         return kept
     return confirm
 
 
-def _likely_pairs(least_equal: int):
-    """Pairs from different groups whose signatures agree in enough slots.
+def _likely_pairs(rows: list[dict], band: int, low: int, high: int, least_equal: int) -> list[tuple[int, int]]:
+    """Row numbers of pairs from different groups whose signatures agree in enough slots.
 
-    A pair is reported in the first band that it shares, and nowhere else.
+    Rows of block ``low`` meet those of block ``high``.  A pair belongs to the
+    first band that it shares and is passed over in the others.
     """
-    def compare(columns: dict[str, list]) -> dict[str, list]:
+    node, group, block = (np.array([r[c] for r in rows]) for c in ("node", "group", "block"))
+    slots = np.frombuffer(b"".join(r["slots"] for r in rows), np.uint8).reshape(len(rows), -1)
+    first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    pairs: list[tuple[int, int]] = []
+    for i in first:
+        others = second[(group[second] != group[i]) & ((node[second] > node[i]) | (low != high))]
+        same = slots[others] == slots[i]
+        likely = same.sum(axis=1) >= least_equal
+        if likely.any():
+            shared = same[likely][:, : BANDS * BAND_SLOTS].reshape(-1, BANDS, BAND_SLOTS).all(axis=2)
+            pairs += [(int(i), int(j)) for j in others[likely][shared.argmax(axis=1) == band]]
+    return pairs
+
+
+def _with_partner(least_equal: int):
+    """The documents of each block that a comparison of full sets may link to another group."""
+    def select(columns: dict[str, list]) -> dict[str, list]:
+        out: dict[str, list] = {name: [] for name in ("band", "key", "low", "high", "node", "group", "block", "slots")}
+        for *place, rows in zip(*(columns[c] for c in ("band", "key", "low", "high", "members"))):
+            pairs = _likely_pairs(rows, place[0], place[2], place[3], least_equal)
+            for row in (rows[i] for i in sorted({i for pair in pairs for i in pair})):
+                for name, value in zip(out, (*place, *(row[c] for c in ("node", "group", "block", "slots")))):
+                    out[name].append(value)
+        return out
+    return select
+
+
+def _links_in_blocks(percent: int, least_equal: int):
+    """Confirmed links between groups; pairs that earlier links of the block already join are not compared."""
+    def link(columns: dict[str, list]) -> dict[str, list]:
         found: dict[str, list] = {"node": [], "root": []}
-        for band, low, high, rows in zip(columns["band"], columns["low"], columns["high"], columns["members"]):
-            node, group = (np.array([r[c] for r in rows]) for c in ("node", "group"))
-            block = np.array([r["block"] for r in rows])
-            slots = np.frombuffer(b"".join(r["slots"] for r in rows), np.uint8).reshape(len(rows), -1)
-            first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            for i in first:
-                others = second[(group[second] != group[i]) & ((node[second] > node[i]) | (low != high))]
-                same = slots[others] == slots[i]
-                likely = same.sum(axis=1) >= least_equal
-                shared = same[likely][:, : BANDS * BAND_SLOTS].reshape(-1, BANDS, BAND_SLOTS).all(axis=2)
-                partners = others[likely][shared.argmax(axis=1) == band] if len(shared) else []
-                found["node"] += [int(node[i])] * len(partners)
-                found["root"] += node[partners].tolist() if len(partners) else []
+        for band, low, high, rows in zip(*(columns[c] for c in ("band", "low", "high", "members"))):
+            hashes, offsets = shingle_sets([r["text"] for r in rows])
+            joined = {r["group"]: r["group"] for r in rows}
+
+            def root(x: int) -> int:
+                while joined[x] != x:
+                    x = joined[x]
+                return x
+
+            for i, j in _likely_pairs(rows, band, low, high, least_equal):
+                a, b = root(rows[i]["group"]), root(rows[j]["group"])
+                if a != b and _similar(hashes[offsets[i]: offsets[i + 1]], hashes[offsets[j]: offsets[j + 1]], percent):
+                    joined[max(a, b)] = min(a, b)
+                    found["node"].append(rows[i]["node"])
+                    found["root"].append(rows[j]["node"])
         return found
-    return compare
+    return link
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -119,11 +159,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     texts = materialize(texts.where("candidate").drop("candidate").join(candidates, "node", "left_semi"), "candidate-texts")
     others = texts.select(F.col("node").alias("root"), F.col("text").alias("other_text"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return materialize(map_columns(pairs.join(texts, "node").join(others, "root"), _confirm(percent),
-                                       "node long, root long"), "links")
-
-    links = confirmed(members.where("node <> root").select("node", "root").distinct())
+    stars = members.where("node <> root").select("node", "root").distinct()
+    links = materialize(map_columns(stars.join(texts, "node").join(others, "root"), _confirm(percent), "node long, root long"), "links")
     groups = connected_components(links).withColumnRenamed("root", "group")
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = materialize(grouped.groupBy("band", "key").agg(
@@ -133,11 +170,15 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             .join(single.select(F.col("doc_id").alias("node"), "slots"), "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    blocks = rows.groupBy("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
-        F.collect_list(F.struct("node", "group", "block", "slots")).alias("members"))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    place, member = ["band", "key", "low", "high"], ["node", "group", "block", "slots"]
     least_equal = int((percent / 100 - SIGNATURE_MARGIN) * SLOTS)
-    pairs = map_columns(blocks, _likely_pairs(least_equal), "node long, root long")
-    more = confirmed(materialize(pairs, "likely-pairs"))
+    blocks = rows.groupBy(*place).agg(F.collect_list(F.struct(*member)).alias("members"))
+    promising = materialize(map_columns(
+        blocks, _with_partner(least_equal), "band int, key long, low long, high long, node long, group long, block long, slots binary"),
+        "promising")
+    compared = promising.join(texts, "node").groupBy(*place).agg(F.collect_list(F.struct(*member, "text")).alias("members"))
+    more = materialize(map_columns(compared, _links_in_blocks(percent, least_equal), "node long, root long"), "more-links")
 
     roots = connected_components(links.unionByName(more)).withColumnRenamed("root", "component_id")
     placed = nodes.join(roots, "node", "left").select(
