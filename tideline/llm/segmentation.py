@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,7 @@ from tideline.llm.tables import map_columns
 MODEL_FILE = "piece_bpe_32k.model"
 UNIT_BYTES = 48
 SLOT_BITS = 20
-STEP_BYTES = 1 << 23
+STEP_BYTES = 3_000_000
 SAMPLES = 2
 NEGLIGIBLE = -20.0
 
@@ -337,7 +338,7 @@ def segment_texts(vocabulary: Vocabulary, keys: list[int], texts: list[str], sam
         fresh = [drawn[at[low]: at[high]] for drawn, at in ways]
         starts = [at[low:high] - at[low] for _, at in ways]
         for sample, (path, total, inclusion) in enumerate(top_segmentations(lattice, fresh, starts, samples, int(row_keys[i]))):
-            out.append((i, sample, lattice.edge_piece[path], total, inclusion))
+            out.append((i, sample, lattice.edge_piece[path].astype(np.int32), total, inclusion))
     return out
 
 
@@ -363,18 +364,17 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, samples
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file or default_model_file()))
 
-    def segment(columns: dict[str, list]) -> dict[str, list]:
+    def segment(columns: dict[str, list]) -> Iterator[dict[str, list]]:
         import pyarrow as pa
 
-        ids, texts, rows = columns["doc_id"], columns["text"], []
+        ids, texts = columns["doc_id"], columns["text"]
         for low, high in _steps(texts):
-            rows += [(ids[low + i], *rest) for i, *rest in segment_texts(
-                shared.value, [x or 0 for x in ids[low:high]], [t or "" for t in texts[low:high]], samples, seed)]
-        offsets = np.concatenate(([0], np.cumsum([len(r[2]) for r in rows])))
-        pieces = np.concatenate([r[2] for r in rows]).astype(np.int32)
-        return {"doc_id": [r[0] for r in rows], "sample": [r[1] for r in rows],
-                "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces)),
-                "log_prob": [r[3] for r in rows], "log_inclusion": [r[4] for r in rows]}
+            number, sample, pieces, total, inclusion = zip(*segment_texts(
+                shared.value, [x or 0 for x in ids[low:high]], [t or "" for t in texts[low:high]], samples, seed))
+            offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
+            yield {"doc_id": [ids[low + i] for i in number], "sample": list(sample),
+                   "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(pieces))),
+                   "log_prob": list(total), "log_inclusion": list(inclusion)}
 
     return map_columns(docs.select("doc_id", "text"), segment,
                        "doc_id long, sample int, pieces array<int>, log_prob double, log_inclusion double")

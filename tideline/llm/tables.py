@@ -35,8 +35,12 @@ def stratum(column: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
 
 
-def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
-    """Apply a function to column lists of one Arrow batch after another."""
+def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list] | Iterator[dict[str, list]]],
+                schema: str) -> DataFrame:
+    """Apply a function to column lists of one Arrow batch after another.
+
+    It returns the columns of the result, or yields them in several parts.
+    """
     ship_package(df.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -45,7 +49,9 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
 
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch.to_pydict()), schema=columns)
+                result = function(batch.to_pydict())
+                for part in [result] if isinstance(result, dict) else result:
+                    yield pa.RecordBatch.from_pydict(part, schema=columns)
 
     return df.mapInArrow(run, schema)
 
