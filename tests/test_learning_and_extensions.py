@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators.udf import apply_per_window_group, flat_map_rows
@@ -45,7 +46,7 @@ def test_unknown_word_tagger_learns_lexicon_endings(spark, sf001):
 
 def test_polarity_propagation_keeps_lexicon_scores_in_range(spark, sf001):
     posts, lex = read_table(spark, sf001, "posts"), read_table(spark, sf001, "lexicon")
-    out = learning.lexicon_polarity_propagation(spark, posts, lex, max_iterations=3)
+    out = learning.lexicon_polarity_propagation(spark, posts, lex, tolerance=0.02)
     fixed = {r.word: r.score for r in lex.filter("score is not null").collect()}
     for r in out.collect():
         if r.source == "lexicon":
@@ -54,6 +55,22 @@ def test_polarity_propagation_keeps_lexicon_scores_in_range(spark, sf001):
             assert -1.0 <= r.score <= 1.0
 
 
+def test_polarity_settles_on_a_small_graph(spark):
+    import json
+
+    # Made-up posts.  "harbor" shares one post with "good" (1.0) and one with "pier"; "pier" one with "bad" (-0.5).
+    # At rest harbor = (mean(1, h) + mean(h, p)) / 2 and pier = (mean(h, p) + mean(p, -0.5)) / 2: h = 1/2, p = 0.
+    texts = ["good harbor", "harbor pier", "pier bad"]
+    posts = spark.createDataFrame([(i, json.dumps({"text": t, "lang": "en"})) for i, t in enumerate(texts)],
+                                  "message_id long, payload string").selectExpr(
+        "message_id", "timestamp'2026-03-02 00:00:00' AS publish_time", "1L AS author_id", "payload")
+    lex = spark.createDataFrame([("good", "ADJ", 1.0), ("bad", "ADJ", -0.5)], "word string, tag string, score double")
+    out = {r.word: r.score for r in learning.lexicon_polarity_propagation(spark, posts, lex, tolerance=1e-5).collect()}
+    assert abs(out["harbor"] - 0.5) < 1e-3 and abs(out["pier"] - 0.0) < 1e-3
+    with pytest.raises(RuntimeError):
+        learning.lexicon_polarity_propagation(spark, posts, lex, tolerance=1e-9, most_rounds=2)
+
+
 def test_flat_map_rows_emits_zero_one_or_many(spark):
     df = spark.createDataFrame([(1, "a b c"), (2, ""), (3, "x")], "id long, text string")
     out = flat_map_rows(df, lambda row: ((row["id"], w) for w in row["text"].split()), "id long, word string")

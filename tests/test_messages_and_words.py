@@ -29,6 +29,15 @@ def test_late_messages_are_behind_the_watermark(spark, sf001):
         assert r.event_time < r.watermark
 
 
+def test_a_message_of_an_open_window_is_not_late(spark):
+    rows = [(1, "2026-03-02 00:01:00"), (2, "2026-03-02 00:00:45"), (3, "2026-03-02 00:00:15")]
+    messages = spark.createDataFrame(rows, "message_id long, t string").selectExpr(
+        "message_id", "timestamp'2026-03-02 01:00:00' + make_interval(0,0,0,0,0,0,message_id) AS publish_time",
+        "'order placed' AS payload",
+        "map('myid', string(message_id), 'mytimestamp', string(unix_millis(timestamp(t)))) AS attributes")
+    assert [r.message_id for r in bus.late_messages(messages).collect()] == [3]
+
+
 def test_word_count_folds_case_and_sums_to_rows(spark, sf001):
     values = read_table(spark, sf001, "word_values")
     counts = words.word_count(values)
@@ -71,7 +80,7 @@ def test_frequent_items_bounds_with_a_tiny_summary(spark):
     assert "hot" in got
     for item, est in got.items():
         true = exact.get(item, 1)
-        assert true - 0.05 * n <= est <= true
+        assert abs(est - true) <= 0.05 * n
 
 
 @pytest.mark.parametrize("q", [0.5, 0.9, 0.99])
@@ -125,7 +134,8 @@ def test_late_messages_match_a_single_ordered_pass(spark, sf001):
     delay = dt.timedelta(seconds=10)
     seen, want = None, set()
     for r in kept:
-        if seen is not None and r.event_time < seen - delay:
+        window_end = r.event_time.replace(second=r.event_time.second // 30 * 30, microsecond=0) + dt.timedelta(seconds=30)
+        if seen is not None and window_end <= seen - delay:
             want.add(r.message_id)
         seen = r.event_time if seen is None else max(seen, r.event_time)
     got = {r.message_id for r in bus.late_messages(messages).collect()}

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as a 32-bit integer: optional sign, ASCII digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal floating-point text: optional surrounding white space, sign,
 # digits with an optional point, optional exponent, optional f/F/d/D suffix.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\s*\z"
 # The special values accepted verbatim.
 SPECIAL_FLOATS = {"NaN": float("nan"), "Infinity": float("inf"),
                   "+Infinity": float("inf"), "-Infinity": float("-inf")}

@@ -1,10 +1,10 @@
 """JSON payload reading with Spark's VARIANT type.
 
 A payload is readable when it is exactly one JSON object.  The payload is
-parsed once, wrapped in ``[...]``: ``try_parse_json`` refuses broken text, a
-byte-order mark and repeated keys, and the wrapping turns trailing values
-after the object (``{"a":1} {"b":2}``) into a syntax error instead of being
-silently ignored.  Field types are checked with ``schema_of_variant`` so
+parsed once, as the first element of an array that ends with a marker:
+``try_parse_json`` refuses broken text, a byte-order mark and repeated keys,
+but ignores what follows the array.  Text after the object either breaks the
+array or closes it early, and then the marker is not its second element.  Field types are checked with ``schema_of_variant`` so
 that ``{"text": 5}`` is not mistaken for the string ``"5"``.
 """
 
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 # JSON white space before the opening brace of an object.
 OBJECT_START_PATTERN = r"^[ \t\r\n]*\{"
 # JSON white space after the closing brace of an object.
-OBJECT_END_PATTERN = r"\}[ \t\r\n]*$"
+OBJECT_END_PATTERN = r"\}[ \t\r\n]*\z"
+# Last element of the wrapping array.  A payload that holds it is refused.
+END_MARKER = "end of wrapped payload"
 
 
 def parse_wrapped(payload: Column) -> Column:
-    """The payload parsed as the only element of a JSON array (VARIANT)."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    """The payload parsed as the element before the marker in a JSON array (VARIANT)."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARKER}"]')))
 
 
 def object_of(wrapped: Column) -> Column:
@@ -35,7 +37,8 @@ def is_single_object(payload: Column, wrapped: Column) -> Column:
         wrapped.isNotNull()
         & payload.rlike(OBJECT_START_PATTERN)
         & payload.rlike(OBJECT_END_PATTERN)
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
+        & ~payload.contains(END_MARKER)
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
         F.lit(False))
 
 

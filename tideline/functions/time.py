@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time with optional fraction and a mandatory zone (Z or +hh:mm).
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Epoch milliseconds: optional minus and decimal digits.
-EPOCH_MILLIS_PATTERN = r"^-?[0-9]+$"
+EPOCH_MILLIS_PATTERN = r"^-?[0-9]+\z"
 # Milliseconds between 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range
 # a Spark timestamp holds.
 MIN_EPOCH_MILLIS = -62135596800000
 MAX_EPOCH_MILLIS = 253402300799999
 # yyyy-MM-dd HH:mm:ss with no zone.
-LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def interval(seconds: int) -> str:
@@ -36,9 +36,14 @@ def utc_day(ts: Column) -> Column:
 
 
 def wall_time(ts: Column, zone: str) -> Column:
-    """The wall-clock time of instant ``ts`` in ``zone`` as TIMESTAMP_NTZ."""
-    local = ts.cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), local)
+    """The wall-clock time of instant ``ts`` in ``zone`` as TIMESTAMP_NTZ.
+
+    Counted from the instant itself: the session's own wall time would be
+    ambiguous in the hour that its clocks go back.
+    """
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def parse_epoch_or_iso(text: Column) -> Column:

@@ -1,75 +1,25 @@
-"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
-
-Every task folds its rows into a summary of at most ``capacity`` counters
-per group (Arrow batches are first counted with pandas, then merged into the
-summary: add the counts, subtract the (capacity+1)-th largest, drop what is
-not positive).  Spark then shuffles only the summaries, adds them per
-(group, item) and applies the same cut once per group.  The merged summary
-underestimates every count by at most N / (capacity + 1), where N is the
-group's row count, and holds every item with a count above that bound
-(Agarwal et al., "Mergeable Summaries", PODS 2012).  Memory per task is
-``capacity`` counters per group, whatever the vocabulary.
-"""
+"""Frequent items with bounded memory, from Spark's own top-k sketches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from tideline.session import ship_package
-
-
-def capacity_for(eps: float) -> int:
-    """Counters needed for an underestimate of at most eps * N."""
-    return int(math.ceil(1.0 / float(eps)))
 
-
-def _cut(summary: pd.DataFrame, keys: list[str], capacity: int) -> pd.DataFrame:
-    """Keep at most ``capacity`` counters per group (the Misra-Gries step)."""
-    ordered = summary.sort_values(keys + ["n"], ascending=[True] * len(keys) + [False], kind="stable")
-    rank = ordered.groupby(keys, sort=False, dropna=False).cumcount()
-    kth = ordered[rank == capacity].set_index(keys)["n"].rename("_cut")
-    if kth.empty:
-        return summary
-    cut = ordered.join(kth, on=keys)
-    cut["n"] = cut["n"] - cut["_cut"].fillna(0).astype("int64")
-    return cut[cut["n"] > 0][list(summary.columns)]
+# A sketch that tracks n items is off by at most 3.5 / n of all rows.
+SKETCH_ERROR = 3.5
 
 
 def frequent_items(df: DataFrame, group_cols: list[str], item_col: str, eps: float) -> DataFrame:
-    """Per group: candidate frequent items with an estimated count ``n``
-    (never above the true count, at most eps * N below it)."""
-    capacity = capacity_for(eps)
-    ship_package(df.sparkSession)
-    keys = list(group_cols) or ["_group"]
-    rows = df.select(*group_cols, item_col) if group_cols else df.select(F.lit(0).alias("_group"), item_col)
-    fields = [rows.schema[c] for c in keys] + [rows.schema[item_col], StructField("n", LongType())]
-    schema = StructType(fields)
-    by = keys + [item_col]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for batch in batches:
-            counts = batch.groupby(by, sort=False, dropna=False).size().rename("n").reset_index()
-            if summary is not None:
-                counts = (pd.concat([summary, counts], ignore_index=True)
-                          .groupby(by, sort=False, dropna=False)["n"].sum().reset_index())
-            summary = _cut(counts, keys, capacity)
-        if summary is not None and not summary.empty:
-            yield summary[by + ["n"]]
-
-    partial = rows.mapInPandas(summarize, schema)
-    merged = partial.groupBy(*by).agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(*keys).orderBy(F.col("n").desc())
-    # At most capacity counters per group per task reach this window.
-    cut = (merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == capacity + 1)
-           .select(*keys, F.col("n").alias("_cut")))
-    result = (merged.join(cut, keys, "left")
-              .withColumn("n", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0)))
-              .filter(F.col("n") > 0).drop("_cut"))
-    return result.select(*group_cols, item_col, "n") if group_cols else result.select(item_col, "n")
+    """Per group: items with an estimated count ``n`` within eps * N of the true one, N being the group's rows.
+
+    Every item that occurs more than eps * N times is listed, largest
+    estimates first, up to 1/eps of them.  Tasks merge sketches of fixed size,
+    whatever the vocabulary.
+    """
+    most, tracked = math.ceil(1 / eps), math.ceil(SKETCH_ERROR / eps)
+    rows = df.select(*group_cols, F.col(item_col).alias("item"))
+    sketches = rows.groupBy(*group_cols).agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    return (sketches.select(*group_cols, F.explode("top").alias("top"))
+            .select(*group_cols, F.col("top.item").alias(item_col), F.col("top.count").alias("n")))

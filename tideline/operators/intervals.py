@@ -26,6 +26,9 @@ def value_runs(df: DataFrame, key: str, value: str, ts: str, seq: str,
     rows = df.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.col(seq).alias("_seq"),
                      us.alias("_us"), F.floor(us / F.lit(int(bucket_seconds) * 1_000_000)).alias("_b"))
     w1 = Window.partitionBy("_k", "_b").orderBy("_us", "_seq")
+    # What comes after a row is what came before it in the opposite order,
+    # where a running minimum takes one step per row.
+    later = Window.partitionBy("_k", "_b").orderBy(F.desc("_us"), F.desc("_seq")).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.lag("_v").over(w1)
     rows = rows.withColumn("_first", prev.isNull()).withColumn(
         "_inner", prev.isNotNull() & (F.col("_v") != prev))
@@ -33,7 +36,7 @@ def value_runs(df: DataFrame, key: str, value: str, ts: str, seq: str,
     rows = (rows
             .withColumn("_inner_cum", F.sum(F.col("_inner").cast("int")).over(
                 w1.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_next_inner", F.min(inner_us).over(w1.rowsBetween(1, Window.unboundedFollowing))))
+            .withColumn("_next_inner", F.min(inner_us).over(later)))
     cands = rows.filter(F.col("_first") | F.col("_inner"))
 
     buckets = cands.groupBy("_k", "_b").agg(
@@ -51,7 +54,8 @@ def value_runs(df: DataFrame, key: str, value: str, ts: str, seq: str,
                                                  F.lit(0)))
                .withColumn("_lead_us", F.when(F.col("_new"), F.col("_first_us")).otherwise(F.col("_second_us"))))
     buckets = buckets.withColumn(
-        "_next_us", F.min("_lead_us").over(w2.rowsBetween(1, Window.unboundedFollowing)))
+        "_next_us", F.min("_lead_us").over(
+            Window.partitionBy("_k").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)))
     buckets = buckets.select("_k", "_b", "_new", "_before", "_next_us")
 
     runs = (cands.join(buckets, ["_k", "_b"])

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tideline.functions import payload as P
 from tideline.functions.text import fold_lower, rule_tag, tokens
-from tideline.operators.joins import bounded_broadcast
 
 # Refusal reasons, in the order they are checked.
 REJECT_REASONS = ("bad_json", "no_text", "text_not_string", "no_lang",
@@ -93,10 +92,8 @@ def english_posts(posts: DataFrame, language: str = "en", with_hashtags: bool =
 
 
 def lexicon_table(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as (word, lex_tag, lex_score), broadcast when small."""
-    lex = lexicon.select(F.col("word"), F.col("tag").alias("lex_tag"),
-                         F.col("score").alias("lex_score"))
-    return bounded_broadcast(lex)
+    """The lexicon as (word, lex_tag, lex_score)."""
+    return lexicon.select(F.col("word"), F.col("tag").alias("lex_tag"), F.col("score").alias("lex_score"))
 
 
 def tag_tokens(posts_with_text: DataFrame, lexicon: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import is_link_or_hash, rule_tag
 from tideline.operators.features import fold_of, hashed, suffix_terms, text_terms
-from tideline.operators.joins import bounded_broadcast
 from tideline.operators.posts import english_posts, post_analysis, readable_posts, tag_tokens
 from tideline.plans.labels import label_consensus
 
@@ -117,13 +116,14 @@ def unknown_word_tagger(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_polarity_propagation(spark: SparkSession, posts: DataFrame, lexicon: DataFrame,
-                                 max_iterations: int = 10, tolerance: float = 1e-4) -> DataFrame:
+                                 tolerance: float = 1e-4, most_rounds: int = 1000) -> DataFrame:
     """Extend lexicon scores to unscored words through the posts they share.
 
     Each round scores every post as the mean score of its scored words, then
     scores each word the lexicon leaves unscored as the mean score of the
     scored posts containing it; lexicon scores stay fixed.  Rounds repeat
-    until no word moves by more than ``tolerance`` or ``max_iterations``.
+    until no word moves by more than ``tolerance``; scores that have not
+    settled after ``most_rounds`` are an error.
     Words meet through posts (a word-post table), so no word pairs are
     formed.  Each round's scores are checkpointed to cut the lineage.
 
@@ -137,10 +137,9 @@ def lexicon_polarity_propagation(spark: SparkSession, posts: DataFrame, lexicon:
              .select("message_id", F.col("token").alias("word")).distinct())
     links = links.checkpoint(eager=True)
     fixed = lexicon.filter(F.col("score").isNotNull()).select("word", F.col("score").alias("fixed"))
-    fixed = bounded_broadcast(fixed)
     scores = fixed.select("word", F.col("fixed").alias("score"))
-    for _ in range(max_iterations):
-        post_scores = (links.join(bounded_broadcast(scores), "word")
+    for _ in range(most_rounds):
+        post_scores = (links.join(scores, "word")
                        .groupBy("message_id").agg(F.avg("score").alias("post_score")))
         learned = (links.join(post_scores, "message_id")
                    .groupBy("word").agg(F.avg("post_score").alias("learned")))
@@ -153,6 +152,8 @@ def lexicon_polarity_propagation(spark: SparkSession, posts: DataFrame, lexicon:
         scores = new
         if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"polarity scores still move by {moved} after {most_rounds} rounds")
     counts = links.groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
     return (scores.join(fixed, "word", "left").join(counts, "word", "left")
             .select("word", "score",

@@ -110,8 +110,7 @@ class LatestValueTable:
         # Written once to the shared checkpoint folder: the snapshot and the
         # ledger delta are both derived from these rows.
         rows = rows.checkpoint(eager=True)
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        seen = self.table.read_parts("ledger", self.ledger_schema).filter(F.col("bucket").isin(touched))
+        seen = self.table.read_parts("ledger", self.ledger_schema)
         fresh = rows.join(seen, ["bucket", "line_no"], "left_anti").checkpoint(eager=True)
         new_state = _latest_of_rows(fresh).unionByName(self.table.read())
         last = F.max_by(F.struct("value", "event_time", "line_no"), F.struct("event_time", "line_no"))

@@ -180,18 +180,18 @@ def approx_term_counts(posts: DataFrame, lexicon: DataFrame, share: float = 0.01
                        eps: float = 0.001, seconds: int = 3600) -> DataFrame:
     """Heavy-hitter nouns per hour with estimated counts, in bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most 1/eps counters per hour
-    (see ``tideline.operators.heavy_hitters``); estimates are at most
-    eps * M below the true count, M being the hour's noun occurrences
-    (counted exactly).  Reported: every noun whose estimate reaches
-    (share - eps) * M, which holds every noun with at least share * M
+    Each hour has a sketch of fixed size (see
+    ``tideline.operators.heavy_hitters``) whose estimates are within half of
+    eps * M of the true count, M being the hour's noun occurrences (counted
+    exactly).  Reported: every noun whose estimate reaches
+    (share - eps / 2) * M, which holds every noun with at least share * M
     occurrences and none with fewer than (share - eps) * M.
     """
     nouns = _noun_rows(posts, lexicon).select(
         window_start(F.col("publish_time"), seconds).alias("window_start"), "noun")
     totals = nouns.groupBy("window_start").agg(F.count(F.lit(1)).alias("_m"))
-    candidates = frequent_items(nouns, ["window_start"], "noun", eps)
-    threshold = F.lit(float(share) - float(eps)) * F.col("_m")
+    candidates = frequent_items(nouns, ["window_start"], "noun", eps / 2)
+    threshold = F.lit(float(share) - float(eps) / 2) * F.col("_m")
     return (candidates.join(totals, "window_start")
             .filter(F.col("n") >= threshold)
             .select("window_start", "noun", F.col("n").cast("double").alias("est_count")))

@@ -35,9 +35,8 @@ def approx_distinct_words(values: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_words(values: DataFrame, k: int = 20, eps: float = 0.001) -> DataFrame:
     """The k most frequent identities with estimated counts, in bounded memory.
 
-    A Misra-Gries summary of 1/eps counters per task (see
-    ``tideline.operators.heavy_hitters``) gives every identity above eps * N
-    with a count at most eps * N low; the k largest estimates are reported.
+    Sketches of fixed size (see ``tideline.operators.heavy_hitters``) estimate
+    every count within eps * N; the k largest estimates are reported.
     """
     identities = values.filter(F.col("value").isNotNull()).select(fold_upper(F.col("value")).alias("word"))
     candidates = frequent_items(identities, [], "word", eps)

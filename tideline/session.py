@@ -82,6 +82,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             configured = tempfile.mkdtemp(prefix="tideline-")
         sc.setCheckpointDir(configured)
         configured = sc.getCheckpointDir() or configured

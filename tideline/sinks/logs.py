@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.time import wall_time
+
 ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 COMMA_DATE_TIME = "yyyy,MM,dd HH:mm:ss"
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
     """Format an instant in UTC whatever the session time zone."""
-    local = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(local, pattern)
+    return F.date_format(wall_time(ts, "UTC"), pattern)
 
 
 def write_log(lines: DataFrame, path: str) -> None:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.sinks.tables import is_directory
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -29,13 +31,11 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     table (``<name>.parquet`` or ``<name>-*.parquet`` parts); a directory
     named ``<name>.parquet`` is watched directly.
     """
-    import os
-
     schema = read_table(spark, base_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+    return reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").parquet(base_dir)

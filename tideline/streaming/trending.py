@@ -25,7 +25,7 @@ from tideline.functions.time import interval, wall_time
 from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import file_sink, one_attempt_per_batch, run, write_batch_folder
+from tideline.streaming.runner import file_sink, read_batches, run, write_batch_folder
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
@@ -122,7 +122,7 @@ def trending_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = []
     for kind, schema, term in (("noun", NOUN_SCHEMA, "noun"), ("adj", ADJ_SCHEMA, "adj")):
         if path_exists(spark, paths[kind]):
-            batches = one_attempt_per_batch(spark.read.schema(schema).parquet(paths[kind]))
+            batches = read_batches(spark, paths[kind], schema)
             current = batches.groupBy("date", term).agg(F.sum("count").alias("count"))
             parts.append(current.select(F.lit(kind).alias("kind"), "date", F.col(term).alias("term"), "count"))
     if not parts:
@@ -201,5 +201,5 @@ def sliding_noun_table(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/counts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, noun string, count bigint")
-    batches = one_attempt_per_batch(spark.read.schema(SLIDING_SCHEMA).parquet(path))
+    batches = read_batches(spark, path, SLIDING_SCHEMA)
     return batches.groupBy("window_start", "window_end", "noun").agg(F.sum("count").alias("count"))
