@@ -13,12 +13,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.hashing import RangeHasher, Stretch, stretches, word_ranges
 from tideline.llm.labelled import labelled_sample
-from tideline.llm.tables import map_columns
+from tideline.llm.tables import map_columns, slices
+from tideline.session import ship_package
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
@@ -117,18 +119,12 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The documents that the model does not reject, with all their columns, without a shuffle."""
-    from pyspark.sql.functions import pandas_udf
-
-    from tideline.session import ship_package
-
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @pandas_udf("double")
-    def score(text):
-        import pandas as pd
-
-        return pd.Series(shared.value.scores(text.tolist()))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.to_pylist()) for part in slices(text))]))
 
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return packed.where(score("text") >= threshold).select("row.*")

@@ -20,7 +20,6 @@ from __future__ import annotations
 import heapq
 import math
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +31,6 @@ from tideline.llm.tables import map_columns
 MODEL_FILE = "piece_bpe_32k.model"
 UNIT_BYTES = 48
 SLOT_BITS = 20
-STEP_BYTES = 3_000_000
 SAMPLES = 2
 NEGLIGIBLE = -20.0
 
@@ -139,7 +137,7 @@ class Lattice:
         left = np.repeat(sizes, sizes) - within
         source, target, piece = self._edges(vocabulary, data, left)
         self.first, self.last = first, first + sizes
-        self.edge_source, self.edge_target, self.edge_piece = source, target, piece
+        self.edge_source, self.edge_target, self.edge_piece = (x.astype(np.int32) for x in (source, target, piece))
         self._weigh(vocabulary.weights[piece], left, len(data))
 
     @staticmethod
@@ -342,17 +340,6 @@ def segment_texts(vocabulary: Vocabulary, keys: list[int], texts: list[str], sam
     return out
 
 
-def _steps(texts: list[str | None]) -> list[tuple[int, int]]:
-    """Runs of texts of about STEP_BYTES characters each."""
-    cuts, size = [0], 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= STEP_BYTES:
-            cuts.append(i + 1)
-            size = 0
-    return [(a, b) for a, b in zip(cuts, [*cuts[1:], len(texts)]) if a < b]
-
-
 def sample_segmentations(docs: DataFrame, model_file: str | None = None, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every document: doc_id, sample, pieces, log_prob, log_inclusion.
 
@@ -364,17 +351,16 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, samples
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file or default_model_file()))
 
-    def segment(columns: dict[str, list]) -> Iterator[dict[str, list]]:
+    def segment(columns: dict[str, list]) -> dict[str, list]:
         import pyarrow as pa
 
-        ids, texts = columns["doc_id"], columns["text"]
-        for low, high in _steps(texts):
-            number, sample, pieces, total, inclusion = zip(*segment_texts(
-                shared.value, [x or 0 for x in ids[low:high]], [t or "" for t in texts[low:high]], samples, seed))
-            offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
-            yield {"doc_id": [ids[low + i] for i in number], "sample": list(sample),
-                   "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(pieces))),
-                   "log_prob": list(total), "log_inclusion": list(inclusion)}
+        ids = columns["doc_id"]
+        number, sample, pieces, total, inclusion = zip(*segment_texts(
+            shared.value, [x or 0 for x in ids], [t or "" for t in columns["text"]], samples, seed))
+        offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
+        return {"doc_id": [ids[i] for i in number], "sample": list(sample),
+                "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(pieces))),
+                "log_prob": list(total), "log_inclusion": list(inclusion)}
 
     return map_columns(docs.select("doc_id", "text"), segment,
                        "doc_id long, sample int, pieces array<int>, log_prob double, log_inclusion double")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tideline.session import new_work_dir, ship_package
 
+SLICE_BYTES = 3_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -35,11 +36,17 @@ def stratum(column: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
 
 
-def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list] | Iterator[dict[str, list]]],
-                schema: str) -> DataFrame:
-    """Apply a function to column lists of one Arrow batch after another.
+def slices(data) -> Iterator:
+    """An Arrow batch or array in consecutive slices of about SLICE_BYTES; none for an empty one."""
+    rows = max(1, len(data) * SLICE_BYTES // max(1, data.nbytes))
+    return (data.slice(at, rows) for at in range(0, len(data), rows))
 
-    It returns the columns of the result, or yields them in several parts.
+
+def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
+    """Apply a function to column lists, a slice of about SLICE_BYTES after another.
+
+    Only one slice at a time is held as Python objects, and memory that Arrow
+    keeps for reuse is given back when a task ends.
     """
     ship_package(df.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -48,10 +55,9 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
         import pyarrow as pa
 
         for batch in batches:
-            if batch.num_rows:
-                result = function(batch.to_pydict())
-                for part in [result] if isinstance(result, dict) else result:
-                    yield pa.RecordBatch.from_pydict(part, schema=columns)
+            for part in slices(batch):
+                yield pa.RecordBatch.from_pydict(function(part.to_pydict()), schema=columns)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
