@@ -85,7 +85,7 @@ class LatestValueTable:
     Merging an increment again, or increments in another order or split,
     gives the same table, because lines already in the ledger are skipped.
     The ledger is append-only; its rows carry a line-number range bucket and
-    are sorted by it, so a merge reads only the ranges its increment touches
+    are sorted by it, so a merge reads only the span of ranges its increment covers
     (Parquet statistics skip the rest).
     """
 
@@ -110,7 +110,8 @@ class LatestValueTable:
         # Written once to the shared checkpoint folder: the snapshot and the
         # ledger delta are both derived from these rows.
         rows = rows.checkpoint(eager=True)
-        seen = self.table.read_parts("ledger", self.ledger_schema)
+        low, high = rows.agg(F.min("bucket"), F.max("bucket")).first()
+        seen = self.table.read_parts("ledger", self.ledger_schema).filter(F.col("bucket").between(F.lit(low), F.lit(high)))
         fresh = rows.join(seen, ["bucket", "line_no"], "left_anti").checkpoint(eager=True)
         new_state = _latest_of_rows(fresh).unionByName(self.table.read())
         last = F.max_by(F.struct("value", "event_time", "line_no"), F.struct("event_time", "line_no"))
