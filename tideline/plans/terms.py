@@ -9,8 +9,8 @@ a post's polarity is the mean lexicon score of its scored tokens.
 Plans keep to two shuffles: one that removes redelivered copies (keyed by
 message_id, which per-post aggregations then reuse) and one for the final
 counts, which are pre-aggregated in every task so a trending term or a busy
-window does not land on one task.  The lexicon joins by broadcast after a
-size check.
+window does not land on one task.  Spark broadcasts the lexicon where it is
+small enough.
 """
 
 from __future__ import annotations

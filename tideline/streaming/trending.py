@@ -1,7 +1,7 @@
 """Trending terms of English posts as a continuous job.
 
 The stream parses each arriving message once, drops redelivered copies,
-tags the tokens against the lexicon (a static, size-checked broadcast side)
+tags the tokens against the lexicon (a static table)
 and counts nouns and adjectives per 30-second window.  Two variants:
 
 * ``run_trending_terms`` counts every row whatever its arrival order.  The
