@@ -113,7 +113,7 @@ def test_sources_reach_their_targets(spark):
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers; 4539578763621486 passes the card check and 4539578763621487 does not.
     texts = ["a@b.c.d@e.f x@y@z.org ..@q.w", "1.2.3.4.5.6.7.8 300.1.1.1 1.2.3", "4539578763621486 4539-5787-6362-1486 4539578763621487",
-             "+1 (555) 123-4567, +1 +49 30 1234567890123456", "é account no: AB12-3456 see https://x.org/a?b=1.", None, ""]
+             "+1 (555) 123-4567, +1 +49 30 1234567890123456", "é account no: AB12-3456 see https://x.org/a?b=1.", None, "", "123.45.6..77.1.2.3.4" + "7" * 5000 + " 10.0.0.1"]
     finder = personal_data.PersonalDataFinder()
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

@@ -27,7 +27,8 @@ CUES = ("account", "acct", "iban", "passport", "ssn", "customer id", "member id"
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+DIGITS = re.compile(r"[0-9]+")
+IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LINK = re.compile(r"[a-z]+://[^\s<>\"']*[^\s<>\"'.,;:!?)\]]")
@@ -68,6 +69,14 @@ def _read(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable:
     return read
 
 
+def _read_ip(text: str, at: int, free: int) -> tuple[Span | None, int]:
+    """An address can't start later in digits from whose first one none starts, so these are passed over."""
+    found = IP.match(text, at)
+    if not found:
+        return None, DIGITS.match(text, at).end()
+    return (found.span() if _is_ip(found.group()) else None), found.end()
+
+
 def _is_ip(item: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in item.split("."))
 
@@ -97,7 +106,7 @@ def _read_account(text: str, after: int, free: int) -> tuple[Span | None, int]:
     return found.span(1), found.end(1)
 
 
-READERS = {"email": _read_email, "ip": _read(IP, _is_ip), "card": _read(CARD, _is_card),
+READERS = {"email": _read_email, "ip": _read_ip, "card": _read(CARD, _is_card),
            "phone": _read(PHONE, _is_phone), "url": _read(LINK, lambda item: True), "account": _read_account}
 
 
