@@ -302,3 +302,40 @@ def word_count(base):
 
 
 sliding_term_counts_batch = sliding_term_counts
+
+
+def daily_trend_report(f, k=20):
+    days = collections.defaultdict(lambda: collections.defaultdict(collections.Counter))
+    for m in f.english:
+        for kind, t in f.terms(m):
+            if kind == "noun":
+                days[(f.time(m) + SEOUL).date()][t][f.messages[m]["author_id"]] += 1
+    ranks = {d: {t: i + 1 for i, t in enumerate(sorted(nouns, key=lambda t: (-sum(nouns[t].values()), t)))}
+             for d, nouns in days.items()}
+    out = []
+    for d, nouns in days.items():
+        for t, rank in ranks[d].items():
+            if rank <= k:
+                total, known = sum(nouns[t].values()), [n for a, n in nouns[t].items() if a is not None]
+                out.append((d, rank, t, total, len(known), max(known, default=0) / total,
+                            ranks.get(d - dt.timedelta(days=1), {}).get(t)))
+    return out
+
+
+def _int64(value):
+    return value if type(value) is int and -2**63 <= value < 2**63 else None
+
+
+def apply_deletions(f):
+    gone, out = set(), []
+    for o in f.objects.values():
+        status = (o or {}).get("delete")
+        status = status.get("status") if isinstance(status, dict) else None
+        gone.add(_int64(status.get("id")) if isinstance(status, dict) else None)
+    for m, o in f.objects.items():
+        if o is not None and isinstance(o.get("text"), str):
+            post = _int64(o.get("id"))
+            if post is None or post not in gone:
+                out.append((m, f.time(m), f.messages[m]["author_id"], post, o["text"],
+                            o["lang"] if isinstance(o.get("lang"), str) else None))
+    return out

@@ -10,7 +10,7 @@ FEED_CASES = ["english_post_texts", "post_rejects", "reject_counts_per_window",
               "payload_shape_counts", "hashtag_counts", "tag_tokens", "analyze_text", "sentiment_polarity",
               "noun_occurrences", "unknown_word_counts", "top_terms_per_window", "hourly_term_counts",
               "sliding_term_counts", "window_sentiment", "author_sentiment", "sentiment_by_hashtag",
-              "term_bursts", "new_terms", "sliding_term_counts_batch"]
+              "term_bursts", "new_terms", "sliding_term_counts_batch", "daily_trend_report", "apply_deletions"]
 
 
 @pytest.fixture(scope="module")

@@ -3,18 +3,20 @@
 Each function reads the tables it needs from ``base_dir`` (Parquet files
 named ``<table>.parquet``) and returns the result DataFrame.  Jobs that
 maintain tables (loads, merges, streams) write them under the session's
-checkpoint folder and return what they wrote.
+checkpoint folder and return what they wrote.  Jobs that log their rows take
+``log_dir``; without it they log to a new ``<job>-log-...`` folder there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.plans import bus, extensions, feed, labels, pairs, readings, summaries, terms, words
-from tideline.session import checkpoint_root, new_work_dir
+from tideline.plans import alerts, bus, deletions, extensions, feed, labels, pairs, readings, summaries, terms, words
+from tideline.session import new_work_dir
 from tideline.sinks import logs
 from tideline.sinks.keyed import VersionedTable
 from tideline.sinks.logs import write_log
+from tideline.sinks.tables import store_rows
 from tideline.sources import read_table
 
 
@@ -165,8 +167,12 @@ def term_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each noun once, at its first window, with its count there."""
-    return terms.new_terms(_posts(spark, base_dir), _lexicon(spark, base_dir))
+    """Stream the feed and return each noun once, at its first window, with its count there."""
+    from tideline.streaming import trending
+
+    out = new_work_dir(spark, "new_terms")
+    trending.run_new_nouns(spark, base_dir, out)
+    return trending.new_noun_table(spark, out)
 
 
 def approx_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,14 +194,14 @@ def parse_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_value_per_key_window(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Last value per key and 5-second window; with ``log_dir``, rejected
-    lines go to ``log_dir/rejects`` and one 'Key:<k> Value:<v>' line per row
-    to ``log_dir/lines``."""
+    """Last value per key and 5-second window; rejected lines go to
+    ``log_dir/rejects`` and one 'Key:<k> Value:<v>' line per row to
+    ``log_dir/lines``."""
     lines = _pairs(spark, base_dir)
-    result = pairs.latest_value_per_key_window(lines)
-    if log_dir:
-        pairs.pair_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
-        write_log(logs.key_value_log_lines(result), f"{log_dir}/lines")
+    log_dir = log_dir or new_work_dir(spark, "latest_value_per_key_window-log")
+    result = store_rows(pairs.latest_value_per_key_window(lines), new_work_dir(spark, "latest_value_per_key_window"))
+    pairs.pair_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
+    write_log(logs.key_value_log_lines(result), f"{log_dir}/lines")
     return result
 
 
@@ -232,16 +238,15 @@ def parse_measurements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_category_stats(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Count, sum and mean per category and 5-second window; with
-    ``log_dir``, rejected lines go to ``log_dir/rejects``, every parsed row
-    to ``log_dir/passed`` and one report line per result row to
-    ``log_dir/lines``."""
+    """Count, sum and mean per category and 5-second window; rejected lines
+    go to ``log_dir/rejects``, every parsed row to ``log_dir/passed`` and one
+    report line per result row to ``log_dir/lines``."""
     lines = _readings(spark, base_dir)
-    result = readings.window_category_stats(lines)
-    if log_dir:
-        readings.measurement_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
-        write_log(logs.measurement_log_lines(readings.measurements(lines)), f"{log_dir}/passed")
-        write_log(logs.window_stats_log_lines(result), f"{log_dir}/lines")
+    log_dir = log_dir or new_work_dir(spark, "window_category_stats-log")
+    result = store_rows(readings.window_category_stats(lines), new_work_dir(spark, "window_category_stats"))
+    readings.measurement_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")
+    write_log(logs.measurement_log_lines(readings.measurements(lines)), f"{log_dir}/passed")
+    write_log(logs.window_stats_log_lines(result), f"{log_dir}/lines")
     return result
 
 
@@ -297,7 +302,9 @@ def summary_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def summary_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every batch into a new keyed summary table and return it."""
     table = VersionedTable(spark, new_work_dir(spark, "summary_upsert"), summaries.UPSERT_SCHEMA)
-    return summaries.merge_summaries(table, _summaries(spark, base_dir))
+    for batch in summaries.load_batches(_summaries(spark, base_dir)):
+        summaries.merge_summaries(table, batch)
+    return table.read()
 
 
 # Message topic -------------------------------------------------------------
@@ -357,23 +364,17 @@ def _words(spark, base):
 
 
 def word_count(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Counts per upper-cased value; with ``log_dir``, one line per row
-    ('<word> count:<n>') is written there."""
-    counts = words.word_count(_words(spark, base_dir))
-    if log_dir:
-        write_log(logs.word_count_log_lines(counts), log_dir)
+    """Counts per upper-cased value, logged as one line per row ('<word> count:<n>')."""
+    counts = store_rows(words.word_count(_words(spark, base_dir)), new_work_dir(spark, "word_count"))
+    write_log(logs.word_count_log_lines(counts), log_dir or new_work_dir(spark, "word_count-log"))
     return counts
 
 
 def stamp_values(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Rows stamped with the clock; with ``log_dir``, the time and the value
-    are logged as two lines per row."""
-    stamped = words.stamp_values(_words(spark, base_dir))
-    if log_dir:
-        # Written once, so the log and the returned rows carry the same stamps.
-        checkpoint_root(spark)
-        stamped = stamped.checkpoint(eager=True)
-        write_log(logs.stamp_log_lines(stamped), log_dir)
+    """Rows stamped with the clock; the time and the value are logged as two lines per row."""
+    # Written once, so the log and the returned rows carry the same stamps.
+    stamped = store_rows(words.stamp_values(_words(spark, base_dir)), new_work_dir(spark, "stamp_values"))
+    write_log(logs.stamp_log_lines(stamped), log_dir or new_work_dir(spark, "stamp_values-log"))
     return stamped
 
 
@@ -419,15 +420,23 @@ def trending_terms_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return trending.run_trending_terms_closed(spark, base_dir, new_work_dir(spark, "trending_closed"))
 
 
-def message_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the message topic into a new ingest table and return it."""
+def message_ingest(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Stream the message topic into a new ingest table and return it; every
+    micro-batch logs its messages, one line each."""
     from tideline.streaming import ingest
 
     out = new_work_dir(spark, "message_ingest")
-    ingest.run_message_ingest(spark, base_dir, out)
+    ingest.run_message_ingest(spark, base_dir, out, log_dir=log_dir or new_work_dir(spark, "message_ingest-log"))
     return ingest.message_ingest_table(spark, out)
 
 
+def message_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic and count its messages per payload and window once all of it has been read."""
+    from tideline.streaming import ingest
+
+    return ingest.run_message_totals(spark, base_dir, new_work_dir(spark, "message_totals"))
+
+
 def posts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed into new posts and quarantine tables; return the posts."""
     from tideline.streaming import ingest
@@ -505,3 +514,30 @@ def sliding_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "sliding_term_counts")
     trending.run_sliding_noun_counts(spark, base_dir, out)
     return trending.sliding_noun_table(spark, out)
+
+
+# Alerts and reports -------------------------------------------------------------
+
+def author_burst_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors whose hourly message count jumps well above their recent mean."""
+    return alerts.author_burst_alerts(_posts(spark, base_dir))
+
+
+def publisher_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a publishing service was silent for unusually long."""
+    return alerts.publisher_outages(_bus(spark, base_dir))
+
+
+def reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measurements far outside their category's usual range of the day."""
+    return alerts.reading_outliers(_readings(spark, base_dir))
+
+
+def daily_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's leading nouns with their reach and their rank the day before."""
+    return alerts.daily_trend_report(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def apply_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the feed's posts in a new table, without those that its deletion notices withdraw."""
+    return deletions.StoredPosts(spark, new_work_dir(spark, "stored_posts")).merge(_posts(spark, base_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import interval
@@ -31,3 +31,16 @@ def ordered_values(df: DataFrame, keys: list[str], order: list[str], value: str)
     return (df.groupBy(*keys).agg(entries.alias("_e"))
             .select(*keys, F.transform("_e", lambda e: e["_v"]).alias("values"),
                     F.size("_e").cast("bigint").alias("n")))
+
+
+def with_baseline(counts: DataFrame, key: str, value: str, history: int, seconds: int) -> DataFrame:
+    """Add ``baseline``: the mean of ``value`` over the ``history`` windows just
+    before each row's ``window_start``, where windows without a row count as 0.
+
+    The look-back is a range frame over window starts, so absent windows need
+    no rows; each key's partition holds at most one row per window.
+    """
+    before = (Window.partitionBy(key).orderBy(F.unix_seconds("window_start"))
+              .rangeBetween(-history * seconds, -seconds))
+    total = F.coalesce(F.sum(value).over(before), F.lit(0))
+    return counts.withColumn("baseline", (total / F.lit(float(history))).cast("double"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 from tideline.functions.delimited import field_count, parse_double, parse_int32, piece, split_fields
 from tideline.functions.time import parse_local_datetime_utc, utc_day
 from tideline.sinks.keyed import VersionedTable
-from tideline.sinks.tables import append_rows
+from tideline.sinks.tables import append_rows, ensure_table
 
 SUMMARY_SCHEMA = StructType([
     StructField("line_no", LongType()), StructField("batch_id", LongType()),
@@ -79,14 +79,19 @@ def load_summaries(lines: DataFrame, table_path: str, one_label: str = "one",
     append_rows(bad, table_path.rstrip("/") + "_rejects", REJECT_SCHEMA)
 
 
+def load_batches(lines: DataFrame) -> list[DataFrame]:
+    """The lines of each load batch, in increasing order of ``batch_id`` (one entry per load)."""
+    ids = sorted(row.batch_id for row in lines.select("batch_id").distinct().collect())
+    return [lines.filter(F.col("batch_id") == batch) for batch in ids]
+
+
 def summary_table_load(spark: SparkSession, lines: DataFrame, table_path: str,
                        one_label: str = "one", other_label: str = "other") -> DataFrame:
-    """Load ``lines`` into the table at ``table_path`` and return the table.
-
-    All batches present in ``lines`` go in one distributed append, which
-    leaves the same table as loading them one after the other.
-    """
-    load_summaries(lines, table_path, one_label, other_label)
+    """Load ``lines`` into the table at ``table_path``, one batch after the
+    other in increasing order, and return the table."""
+    for batch in load_batches(lines):
+        load_summaries(batch, table_path, one_label, other_label)
+    ensure_table(spark, table_path, SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(table_path)
 
 

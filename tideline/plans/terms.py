@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tideline.functions.text import is_link_or_hash
 from tideline.functions.time import utc_day, wall_time, window_start
 from tideline.operators.heavy_hitters import frequent_items
+from tideline.operators.windows import with_baseline
 from tideline.operators.posts import (english_posts, noun_occurrences as _noun_rows, post_analysis,
                                       tag_tokens as _tag_tokens, term_occurrences)
 
@@ -109,11 +110,19 @@ def hourly_term_counts(posts: DataFrame, lexicon: DataFrame, seconds: int = 3600
 def sliding_term_counts(posts: DataFrame, lexicon: DataFrame,
                         size: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
     """Noun occurrences per sliding window (each post falls in size/slide windows)."""
-    nouns = _noun_rows(posts, lexicon)
-    w = F.window(F.col("publish_time"), size, slide)
-    return (nouns.groupBy(w.alias("w"), "noun").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "noun", "count"))
+    return sliding_counts(_noun_rows(posts, lexicon), size, slide)
+
+
+def sliding_counts(nouns: DataFrame, size: str, slide: str) -> DataFrame:
+    """Occurrences per sliding window and noun; ``size`` is a multiple of ``slide``.
+
+    Nouns are counted per slide first, and only these counts are spread over
+    the windows that hold the slide.
+    """
+    slides = (nouns.groupBy(F.window("publish_time", slide).start.alias("slide_start"), "noun")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (slides.groupBy(F.window("slide_start", size, slide).alias("w"), "noun").agg(F.sum("n").alias("count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "noun", "count"))
 
 
 def window_sentiment(posts: DataFrame, lexicon: DataFrame, seconds: int = 30, zone: str = SEOUL) -> DataFrame:
@@ -152,24 +161,19 @@ def noun_window_counts(posts: DataFrame, lexicon: DataFrame, seconds: int = 30)
 def term_bursts(posts: DataFrame, lexicon: DataFrame, min_count: int = 5, factor: float = 3.0,
                 history: int = 10, seconds: int = 30) -> DataFrame:
     """Nouns whose window count is at least ``min_count`` and ``factor`` times
-    their mean count over the ``history`` windows just before (absent = 0).
-
-    The look-back is a range frame over window starts, so windows without
-    the noun need no rows; each noun's partition holds at most one row per
-    window of the time span.
-    """
-    counts = noun_window_counts(posts, lexicon, seconds).withColumn(
-        "_t", F.unix_seconds("window_start"))
-    w = Window.partitionBy("noun").orderBy("_t").rangeBetween(-history * seconds, -seconds)
-    baseline = F.coalesce(F.sum("count").over(w), F.lit(0)) / F.lit(float(history))
-    scored = counts.withColumn("baseline", baseline.cast("double"))
+    their mean count over the ``history`` windows just before (absent = 0)."""
+    scored = with_baseline(noun_window_counts(posts, lexicon, seconds), "noun", "count", history, seconds)
     return (scored.filter((F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.col("baseline")))
             .select("window_start", "noun", "count", "baseline"))
 
 
 def new_terms(posts: DataFrame, lexicon: DataFrame, seconds: int = 30) -> DataFrame:
     """Each noun once, at its first window, with its count there."""
-    counts = noun_window_counts(posts, lexicon, seconds)
+    return first_windows(noun_window_counts(posts, lexicon, seconds))
+
+
+def first_windows(counts: DataFrame) -> DataFrame:
+    """Of counts per ``noun`` and ``window_start``, each noun's earliest window and its count."""
     first = counts.groupBy("noun").agg(
         F.min_by(F.struct("window_start", "count"), F.col("window_start")).alias("f"))
     return first.select("noun", F.col("f.window_start").alias("first_window"),

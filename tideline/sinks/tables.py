@@ -62,5 +62,11 @@ def append_rows(df: DataFrame, path: str, schema: StructType, partition_by: list
     writer.parquet(path)
 
 
+def store_rows(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and return the table's rows."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

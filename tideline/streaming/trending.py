@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tideline.functions.text import fold_lower, is_noise_noun
-from tideline.functions.time import interval, wall_time
+from tideline.functions.time import interval, wall_time, window_start
 from tideline.operators.posts import classify_posts, tag_tokens
+from tideline.plans.terms import first_windows, sliding_counts
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
 from tideline.streaming.runner import file_sink, read_batches, run, write_batch_folder
@@ -164,6 +165,22 @@ SLIDING_SCHEMA = StructType([StructField("window_start", TimestampType()), Struc
                              StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
 
+def _distinct_english(spark: SparkSession, base_dir: str, watermark_delay: str | None,
+                      max_files_per_trigger: int | None) -> DataFrame:
+    """The feed's distinct English posts as a stream; its only state is the set of message ids seen."""
+    posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
+    english = classify_posts(posts).filter(F.col("reason").isNull()).select(
+        "message_id", "publish_time", fold_lower(F.col("text")).alias("text"))
+    if watermark_delay:
+        return english.withWatermark("publish_time", watermark_delay).dropDuplicatesWithinWatermark(["message_id"])
+    return english.dropDuplicates(["message_id"])
+
+
+def _nouns(english: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return english_terms(english, lexicon).filter(F.col("kind") == F.lit("noun")).select(
+        "publish_time", F.col("term").alias("noun"))
+
+
 def run_sliding_noun_counts(spark: SparkSession, base_dir: str, out_dir: str, size: str = "5 minutes",
                             slide: str = "30 seconds", watermark_delay: str | None = None,
                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
@@ -174,23 +191,11 @@ def run_sliding_noun_counts(spark: SparkSession, base_dir: str, out_dir: str, si
     noun to ``out_dir/counts`` (one folder per batch attempt), and
     ``sliding_noun_table`` adds the batches up into the current counts.
     """
-    posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
+    english = _distinct_english(spark, base_dir, watermark_delay, max_files_per_trigger)
     lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
-    english = classify_posts(posts).filter(F.col("reason").isNull()).select(
-        "message_id", "publish_time", fold_lower(F.col("text")).alias("text"))
-    if watermark_delay:
-        english = (english.withWatermark("publish_time", watermark_delay)
-                   .dropDuplicatesWithinWatermark(["message_id"]))
-    else:
-        english = english.dropDuplicates(["message_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        nouns = english_terms(batch, lexicon).filter(F.col("kind") == F.lit("noun"))
-        counts = (nouns.groupBy(F.window("publish_time", size, slide).alias("w"), F.col("term").alias("noun"))
-                  .agg(F.count(F.lit(1)).alias("count"))
-                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "noun", "count"))
-        write_batch_folder(counts, f"{out_dir}/counts", batch_id)
+        write_batch_folder(sliding_counts(_nouns(batch, lexicon), size, slide), f"{out_dir}/counts", batch_id)
 
     run(english.writeStream.outputMode("append").foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts"), trigger)
@@ -203,3 +208,35 @@ def sliding_noun_table(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, noun string, count bigint")
     batches = read_batches(spark, path, SLIDING_SCHEMA)
     return batches.groupBy("window_start", "window_end", "noun").agg(F.sum("count").alias("count"))
+
+
+NEW_NOUN_SCHEMA = StructType([StructField("noun", StringType()), StructField("window_start", TimestampType()),
+                              StructField("count", LongType()), StructField("batch_id", LongType()),
+                              StructField("attempt", StringType())])
+
+
+def run_new_nouns(spark: SparkSession, base_dir: str, out_dir: str, seconds: int = 30,
+                  watermark_delay: str | None = None, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Watch the feed for new vocabulary.
+
+    Every micro-batch writes each of its nouns once, at the earliest window
+    that the batch has of it; ``new_noun_table`` settles these across batches,
+    so a late post can still move a noun's first window back.
+    """
+    english = _distinct_english(spark, base_dir, watermark_delay, max_files_per_trigger)
+    lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (_nouns(batch, lexicon).groupBy("noun", window_start(F.col("publish_time"), seconds).alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("count")))
+        write_batch_folder(first_windows(counts).toDF("noun", "window_start", "count"), f"{out_dir}/first", batch_id)
+
+    run(english.writeStream.outputMode("append").foreachBatch(write)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/first"), trigger)
+
+
+def new_noun_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each noun seen so far: noun, first_window, first_count."""
+    batches = read_batches(spark, f"{out_dir}/first", NEW_NOUN_SCHEMA)
+    return first_windows(batches.groupBy("noun", "window_start").agg(F.sum("count").alias("count")))
