@@ -192,3 +192,15 @@ def test_empty_tables_give_empty_results(spark):
                    licenses.scan_licenses(none), segmentation.sample_segmentations(none),
                    neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.count() == 0
+
+
+def test_graph_finds_neighbours_when_upper_levels_take_several_batches():
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(60, 24))
+    vectors = (centres[random.integers(0, 60, 9_000)] + 0.4 * random.normal(size=(9_000, 24))).astype(np.float32)
+    graph = neighbours.Graph(vectors).build()
+    assert graph.sizes[1] > neighbours.BATCH
+    asked = vectors[:200]
+    found, _ = graph.search(asked, neighbours.SEARCH_BEAM)
+    nearest = np.argsort(-(asked @ vectors.T), axis=1)[:, :20]
+    assert np.mean([len(np.intersect1d(f, n)) / 20 for f, n in zip(found, nearest)]) >= 0.9

@@ -77,7 +77,9 @@ class Graph:
         within = np.argsort(-close, axis=1)[:, : min(LINKS, len(batch) - 1)]
         options, sims = batch[within], np.take_along_axis(close, within, axis=1)
         if batch[0]:
-            found, scores = self._beam(points, self._enter(points, level), level, BUILD_BEAM, int(batch[0]))
+            entry = self._enter(points, level)
+            entry = np.where(entry < batch[0], entry, 0)  # nodes of the level above may not have joined this one yet
+            found, scores = self._beam(points, entry, level, BUILD_BEAM, int(batch[0]))
             options, sims = np.concatenate((options, found), axis=1), np.concatenate((sims, scores), axis=1)
         table[batch] = self._spread(batch, options, sims, table.shape[1])
         back, front = np.repeat(batch, table.shape[1]), table[batch].reshape(-1)
