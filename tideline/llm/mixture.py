@@ -21,7 +21,6 @@ from tideline.session import ship_package
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 KNAPSACK_WORDS = 60_000
-ROWS_PER_RUN = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -123,9 +122,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None) ->
             _quotas, "stratum string, size long, documents long, source_size long, target double, passes long, extra long"),
         "quotas").drop("source_size", "target")
     placed = materialize(rows.drop("source").join(quotas, ["stratum", "size"], "left"), "mixture-places")
+    # As many runs as rows in a run: neither ranking a run nor adding up the runs meets more than the root of a group.
     split = F.col("extra").between(1, F.col("documents") - 1)
     ranked = add_rank(placed.where(split), ["stratum", "size"], unit(F.col("draw")), [F.col("draw"), F.col("doc_id")],
-                      F.ceil(F.col("documents") / ROWS_PER_RUN))
+                      F.ceil(F.sqrt("documents")))
     settled = placed.where(~F.coalesce(split, F.lit(False))).withColumn("rank", F.lit(0).cast("long"))
     times = F.coalesce(F.col("passes") + F.when(F.col("rank") < F.col("extra"), 1).otherwise(0), F.lit(0))
     return (ranked.unionByName(settled).join(targets, "stratum")
