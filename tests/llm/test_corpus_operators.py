@@ -67,6 +67,41 @@ def test_near_copies_equal_all_pairs_on_full_sets(docs):
     assert got == {i: (len(s), smallest[i], smallest[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_are_linked_where_neither_is_the_smallest_of_a_bucket(spark):
+    # Made-up edits of one text.  Only the last two documents overlap in 85%; the others share buckets with both.  In this
+    # wording the last two agree in the low bytes of all slots of a band whose keys differ, ahead of the bands they share.
+    def edited(name, places):
+        return " ".join(f"{name}{i}" if i in places else f"3437w{i}" for i in range(400))
+
+    texts = [edited(f"x{k}_", set(range(5 + k % 31, 400, 41))) for k in range(90)] + [
+        edited("a", set()), edited("b", {40, 120, 200, 280, 360})]
+    rows = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows if r.doc_id >= 90} == {90: 90, 91: 90}
+
+
+def test_sketches_rule_out_no_link():
+    random, words = np.random.default_rng(2), [f"v{i}" for i in range(3000)]
+    texts = []
+    for size in (6, 40, 300, 3000):
+        for edits in (0, 1, 2, 4, 9, 20, 90):
+            text = words[:size]
+            for at in random.integers(0, size, edits):
+                text[at] = f"e{random.integers(1 << 40)}"
+            texts.append(" ".join(text))
+    columns = near_copies._signatures({"doc_id": list(range(len(texts))), "text": texts})
+    sketches = [s[: 8 * near_copies.BANDS] for s in columns["sketch"]]
+    assert [np.frombuffer(s, np.int64).tolist() for s in sketches] == columns["bands"]
+    # All take part as if they shared their first band.
+    rows = [{"node": i, "group": i, "block": 0, "n_shingles": n, "sketch": bytes(len(sketches[i])) + s[len(sketches[i]):]}
+            for i, (n, s) in enumerate(zip(columns["n_shingles"], columns["sketch"]))]
+    hashes, offsets = shingle_sets(texts)
+    sets = [hashes[a:b] for a, b in zip(offsets, offsets[1:])]
+    for percent in (50, 80, 85):
+        links = {(i, j) for j in range(len(sets)) for i in range(j) if near_copies._similar(sets[i], sets[j], percent)}
+        possible = set(near_copies._possible_pairs(rows, 0, 0, 0, percent))
+        assert links and links <= possible and len(possible) < len(sets) * (len(sets) - 1) / 2
+
+
 def test_signatures_estimate_similarity():
     words = [f"v{i}" for i in range(1200)]
     texts = [" ".join(words[:1000]), " ".join(words[200:])]

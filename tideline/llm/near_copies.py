@@ -8,9 +8,13 @@ steps that together miss no link between documents sharing a band:
    The links found join most groups at once.
 2. In buckets that still hold documents of several groups, documents of
    different groups are compared in blocks of bounded size, first by their
-   signatures and then, where these come close to the threshold, in full.  Only
+   parity sketches and then, where these leave a link possible, in full.  Only
    links leave a block, never its pairs.
 
+A parity sketch deals a set's shingles into cells and holds whether each cell
+has an odd number of them.  Every cell in which two sketches differ proves a
+shingle that one of the sets lacks, so no link is ruled out by mistake.
+
 Every link is confirmed on the full shingle sets.  Documents with the same
 set are one node throughout, so copies are never paired.
 """
@@ -31,14 +35,18 @@ SLOTS = 127
 BAND_SLOTS = 5
 BANDS = SLOTS // BAND_SLOTS
 BLOCK_ROWS = 512
-SIGNATURE_MARGIN = 0.13
+PARITY_CELLS = 2048
 DOCS_PER_STEP = 256
 
+# Where two blocks of a bucket meet, and what is known there of each document.
+PLACE = ("band", "key", "low", "high")
+MEMBER = ("node", "group", "block", "n_shingles", "sketch")
+
 
 def _signatures(columns: dict[str, list]) -> dict[str, list]:
-    """Per document: set size, set fingerprint, band keys and the low byte of every slot."""
+    """Per document: set size, set fingerprint, band keys, and the same keys as bytes with the parity sketch behind them."""
     ids, texts = columns["doc_id"], columns["text"]
-    sizes, prints, bands, slots = [], [], [], []
+    sizes, prints, bands, sketches = [], [], [], []
     for at in range(0, len(ids), DOCS_PER_STEP):
         hashes, offsets = shingle_sets(texts[at: at + DOCS_PER_STEP])
         counts = np.diff(offsets)
@@ -51,8 +59,11 @@ def _signatures(columns: dict[str, list]) -> dict[str, list]:
         order = np.arange(BAND_SLOTS, dtype=np.uint64) * scatter(5)
         banded = mix(mix(keys + order).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * scatter(7))
         bands += banded.view(np.int64).tolist()
-        slots += [row.tobytes() for row in best.astype(np.uint8)]
-    return {"doc_id": ids, "n_shingles": sizes, "print": prints, "bands": bands, "slots": slots}
+        cells = np.repeat(np.arange(len(counts)), counts) * PARITY_CELLS + (hashes % np.uint64(PARITY_CELLS)).astype(np.int64)
+        odd = np.bincount(cells, minlength=len(counts) * PARITY_CELLS).reshape(-1, PARITY_CELLS) & 1
+        parity = np.packbits(odd.astype(bool), axis=1).view(np.uint64)
+        sketches += [row.tobytes() for row in np.hstack((banded, parity))]
+    return {"doc_id": ids, "n_shingles": sizes, "print": prints, "bands": bands, "sketch": sketches}
 
 
 def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -79,40 +90,41 @@ def _confirm(percent: int):
     return confirm
 
 
-def _likely_pairs(rows: list[dict], band: int, low: int, high: int, least_equal: int) -> list[tuple[int, int]]:
-    """Row numbers of pairs from different groups whose signatures agree in enough slots.
+def _possible_pairs(rows: list[dict], band: int, low: int, high: int, percent: int) -> list[tuple[int, int]]:
+    """Row numbers of pairs from different groups whose sketches do not rule out a link.
 
     Rows of block ``low`` meet those of block ``high``.  A pair belongs to the
     first band that it shares and is passed over in the others.
     """
-    node, group, block = (np.array([r[c] for r in rows]) for c in ("node", "group", "block"))
-    slots = np.frombuffer(b"".join(r["slots"] for r in rows), np.uint8).reshape(len(rows), -1)
+    node, group, block, size = (np.array([r[c] for r in rows]) for c in ("node", "group", "block", "n_shingles"))
+    sketches = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint64).reshape(len(rows), -1)
+    keys, parity = sketches[:, :BANDS], sketches[:, BANDS:]
     first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
     pairs: list[tuple[int, int]] = []
     for i in first:
         others = second[(group[second] != group[i]) & ((node[second] > node[i]) | (low != high))]
-        same = slots[others] == slots[i]
-        likely = same.sum(axis=1) >= least_equal
-        if likely.any():
-            shared = same[likely][:, : BANDS * BAND_SLOTS].reshape(-1, BANDS, BAND_SLOTS).all(axis=2)
-            pairs += [(int(i), int(j)) for j in others[likely][shared.argmax(axis=1) == band]]
+        apart = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(size[others] - size[i]))
+        others = others[(100 + percent) * apart <= (100 - percent) * (size[others] + size[i])]
+        if len(others):
+            pairs += [(int(i), int(j)) for j in others[(keys[others] == keys[i]).argmax(axis=1) == band]]
     return pairs
 
 
-def _with_partner(least_equal: int):
+def _with_partner(percent: int):
     """The documents of each block that a comparison of full sets may link to another group."""
     def select(columns: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {name: [] for name in ("band", "key", "low", "high", "node", "group", "block", "slots")}
-        for *place, rows in zip(*(columns[c] for c in ("band", "key", "low", "high", "members"))):
-            pairs = _likely_pairs(rows, place[0], place[2], place[3], least_equal)
+        out: dict[str, list] = {name: [] for name in (*PLACE, *MEMBER)}
+        for *place, rows in zip(*(columns[c] for c in (*PLACE, "members"))):
+            pairs = _possible_pairs(rows, place[0], place[2], place[3], percent)
             for row in (rows[i] for i in sorted({i for pair in pairs for i in pair})):
-                for name, value in zip(out, (*place, *(row[c] for c in ("node", "group", "block", "slots")))):
+                for name, value in zip(out, (*place, *(row[c] for c in MEMBER))):
                     out[name].append(value)
         return out
     return select
 
 
-def _links_in_blocks(percent: int, least_equal: int):
+def _links_in_blocks(percent: int):
     """Confirmed links between groups; pairs that earlier links of the block already join are not compared."""
     def link(columns: dict[str, list]) -> dict[str, list]:
         found: dict[str, list] = {"node": [], "root": []}
@@ -125,7 +137,7 @@ def _links_in_blocks(percent: int, least_equal: int):
                     x = joined[x]
                 return x
 
-            for i, j in _likely_pairs(rows, band, low, high, least_equal):
+            for i, j in _possible_pairs(rows, band, low, high, percent):
                 a, b = root(rows[i]["group"]), root(rows[j]["group"])
                 if a != b and _similar(hashes[offsets[i]: offsets[i + 1]], hashes[offsets[j]: offsets[j + 1]], percent):
                     joined[max(a, b)] = min(a, b)
@@ -146,7 +158,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     sets = materialize(map_columns(
         docs.select("doc_id", "text"), _signatures,
-        "doc_id long, n_shingles long, print long, bands array<long>, slots binary"), "signatures")
+        "doc_id long, n_shingles long, print long, bands array<long>, sketch binary"), "signatures")
     nodes = materialize(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print", "n_shingles").agg(
         F.min("doc_id").alias("node")), "shingle-sets")
     single = sets.join(nodes, [sets["doc_id"] == nodes["node"], sets["print"] == nodes["print"]], "left_semi")
@@ -167,18 +179,16 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"), F.min("group").alias("a"), F.max("group").alias("b"))
         .where("a < b").select("band", "key", "blocks"), "mixed-buckets")
     rows = (grouped.join(mixed, ["band", "key"])
-            .join(single.select(F.col("doc_id").alias("node"), "slots"), "node")
+            .join(single.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    place, member = ["band", "key", "low", "high"], ["node", "group", "block", "slots"]
-    least_equal = int((percent / 100 - SIGNATURE_MARGIN) * SLOTS)
-    blocks = rows.groupBy(*place).agg(F.collect_list(F.struct(*member)).alias("members"))
+    blocks = rows.groupBy(*PLACE).agg(F.collect_list(F.struct(*MEMBER)).alias("members"))
     promising = materialize(map_columns(
-        blocks, _with_partner(least_equal), "band int, key long, low long, high long, node long, group long, block long, slots binary"),
+        blocks, _with_partner(percent), "band int, key long, low long, high long, node long, group long, block long, n_shingles long, sketch binary"),
         "promising")
-    compared = promising.join(texts, "node").groupBy(*place).agg(F.collect_list(F.struct(*member, "text")).alias("members"))
-    more = materialize(map_columns(compared, _links_in_blocks(percent, least_equal), "node long, root long"), "more-links")
+    compared = promising.join(texts, "node").groupBy(*PLACE).agg(F.collect_list(F.struct(*MEMBER, "text")).alias("members"))
+    more = materialize(map_columns(compared, _links_in_blocks(percent), "node long, root long"), "more-links")
 
     roots = connected_components(links.unionByName(more)).withColumnRenamed("root", "component_id")
     placed = nodes.join(roots, "node", "left").select(
