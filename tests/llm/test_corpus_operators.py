@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tideline.llm import exact_copies, licenses, mixture, near_copies, neighbours, personal_data, segmentation, shards
 from tideline.llm.shingles import shingle_sets, super_minhash
 
@@ -145,6 +146,19 @@ def test_sources_reach_their_targets(spark):
     assert out.where("taken > 3 * size").count() == 0
 
 
+def test_pipeline_stages_tell_rows_with_missing_or_repeated_ids_apart(spark):
+    ids = [None] * 20 + [7] * 20 + list(range(100, 120))
+    rows = [(i, f"made up text {n}", "a") for n, i in enumerate(ids)]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
+
+    base = [f"w{i}" for i in range(200)]
+    near = [" ".join(base), " ".join([*base[:-1], "edited"]), " ".join([*base[:-1], "changed"])]
+    docs = [(5, near[0]), (9, near[1]), (None, near[2]), (9, "a unique text"), (None, "another unique text"), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"] and {tuple(r) for r in kept.collect()} == {docs[0], *docs[3:]}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers; 4539578763621486 passes the card check and 4539578763621487 does not.
     texts = ["a@b.c.d@e.f x@y@z.org ..@q.w", "1.2.3.4.5.6.7.8 300.1.1.1 1.2.3", "4539578763621486 4539-5787-6362-1486 4539578763621487",

@@ -55,12 +55,12 @@ class KeyFilter:
                 .drop("block", "bitmap"))
 
 
-def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in a table of one column ``id``.
+def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is not in a table of one column ``id``.
 
     Only rows that the filter cannot clear are shuffled with their texts.
     """
-    packed = docs.select(F.struct("*").alias("row"), "doc_id")
-    flagged = KeyFilter(ids, "id").flag(packed, "doc_id", "listed")
-    unsure = flagged.where("listed").join(ids, F.col("doc_id") == F.col("id"), "left_anti")
+    packed = docs.select(F.struct("*").alias("row"), key)
+    flagged = KeyFilter(ids, "id").flag(packed, key, "listed")
+    unsure = flagged.where("listed").join(ids, F.col(key) == F.col("id"), "left_anti")
     return flagged.where(~F.col("listed")).select("row").unionByName(unsure.select("row")).select("row.*")

@@ -100,20 +100,25 @@ def _quotas(pdf):
                          "source_size": size, "target": pdf["target"], "passes": passes, "extra": extra})
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None, row_key: str | None = None) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken.
 
     ``size`` counts the words of the text (null: 0) and ``taken`` the words
     that the mix takes of it, its repeats counted.  Documents without words
     take no part and get 0.  Rows that repeat an id are separate documents.
     The same rows and seed give the same choice.
+
+    ``row_key`` names a column that differs in every row.  It is returned as
+    well, so that the choice can be joined back where ids are missing or
+    repeated; rows that share an id are then drawn by their texts too.
     """
+    keys, drawn = ([row_key], ["doc_id", "text"]) if row_key else ([], ["doc_id"])
     spark = docs.sparkSession
     ship_package(spark)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) if words is None else words
     rows = materialize(docs.select(
-        "doc_id", words.cast("long").alias("size"), "source", stratum(F.col("source")).alias("stratum"),
-        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("draw")), "mixture-rows")
+        *keys, "doc_id", words.cast("long").alias("size"), "source", stratum(F.col("source")).alias("stratum"),
+        F.xxhash64(F.lit(seed), *drawn).alias("draw")), "mixture-rows")
     lengths = materialize(rows.groupBy("stratum", "source", "size").agg(F.count(F.lit(1)).alias("documents")), "lengths")
     sources = lengths.groupBy("stratum", "source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = materialize(source_targets(sources), "targets")
@@ -124,9 +129,9 @@ def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None) ->
     placed = materialize(rows.drop("source").join(quotas, ["stratum", "size"], "left"), "mixture-places")
     # As many runs as rows in a run: neither ranking a run nor adding up the runs meets more than the root of a group.
     split = F.col("extra").between(1, F.col("documents") - 1)
-    ranked = add_rank(placed.where(split), ["stratum", "size"], unit(F.col("draw")), [F.col("draw"), F.col("doc_id")],
+    ranked = add_rank(placed.where(split), ["stratum", "size"], unit(F.col("draw")), [F.col(c) for c in ("draw", "doc_id", *keys)],
                       F.ceil(F.sqrt("documents")))
     settled = placed.where(~F.coalesce(split, F.lit(False))).withColumn("rank", F.lit(0).cast("long"))
     times = F.coalesce(F.col("passes") + F.when(F.col("rank") < F.col("extra"), 1).otherwise(0), F.lit(0))
     return (ranked.unionByName(settled).join(targets, "stratum")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")))
+            .select(*keys, "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")))
