@@ -179,6 +179,18 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.redact(frame.where("doc_id = 4")).first().text == "é account no: [account] see [url]."
 
 
+def test_notices_need_the_name_of_their_licence():
+    index = licenses.LicenseIndex({})
+    wanted = {
+        "Licensed under CC BY 4.0": {"cc-by"}, "Licensed under CC BY-SA 4.0 by all": set(), "Licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        "Licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+        "subject to the terms and conditions of the GNU General Public License version 2": {"gpl"},
+        "subject to the terms of the Mozilla Public License, v. 2.0": {"mpl"},
+        "Licensed under the Example License, Version 2.0": set(), "Licensed under the Apache License, Version 2.0": {"apache"}}
+    assert {text: set(index.scan(licenses.words_of(text))[1]) for text in wanted} == wanted
+
+
 def test_licence_phrases_and_notices(spark):
     filler = "so it goes on " * 30
     texts = [f"{filler}Mit\nLicense, {filler}the MIT-license", "general public license apache license", "license mit", None, "",

@@ -1,7 +1,8 @@
 """Find licence phrases and notices by an exact set-similarity join with templates.
 
 Texts are read as overlapping blocks of words, and a template is found in
-every block that holds enough of its distinct words.  Words are ordered by how
+every block that holds enough of its distinct words, and of a notice also the
+words that name the licence.  Words are ordered by how
 many documents hold them, rarest first.  A block that reaches the threshold
 must hold one of a template's first few words in this order, so only blocks
 with such a word are looked at; blocks with too few distinct words, or whose
@@ -20,22 +21,27 @@ from pyspark.sql import functions as F
 
 from tideline.llm.tables import map_columns
 
-# Label and wording.  Phrases must stand word for word; of a notice, four fifths of the words must stand together.
+# Label and wording.  Phrases must stand word for word; of a notice, four fifths of the words must stand together,
+# with the name of the licence (given last; empty where the notice has none) word for word among them.
 PHRASES = (
     ("mit", "mit license"),
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
 NOTICES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl", "subject to the terms of the Mozilla Public License, version 2.0"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc"),
+    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "noncommercial"),
+    ("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License", "commons attribution"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl", "subject to the terms of the Mozilla Public License, version 2.0", "mozilla"),
 )
 NOTICE_SHARE = 0.8
+# Right after the name of a licence, these make it another licence: BY-SA is not BY.
+VARIANTS = frozenset((b"nc", b"sa", b"nd", b"noncommercial", b"sharealike", b"noderivatives", b"noderivs", b"non", b"share", b"no"))
 
 # Every byte that is part of no word becomes a space: words are letters, digits and all non-ASCII characters.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -50,6 +56,7 @@ class Template:
     label: str
     words: tuple[bytes, ...]
     phrase: bool
+    name: tuple[bytes, ...] = ()
 
     @property
     def needed(self) -> int:
@@ -57,9 +64,15 @@ class Template:
         distinct = len(set(self.words))
         return distinct if self.phrase else math.ceil(NOTICE_SHARE * distinct)
 
+    def named_in(self, block: list[bytes]) -> bool:
+        """Whether the licence's name stands in the block and no variant of the licence is meant."""
+        size = len(self.name)
+        return not size or any(tuple(block[i: i + size]) == self.name and VARIANTS.isdisjoint(block[i + size: i + size + 1])
+                               for i in range(len(block)))
+
 
 TEMPLATES = (*(Template(label, tuple(words_of(t)), True) for label, t in PHRASES),
-             *(Template(label, tuple(words_of(t)), False) for label, t in NOTICES))
+             *(Template(label, tuple(words_of(t)), False, tuple(words_of(name))) for label, t, name in NOTICES))
 
 
 def word_frequencies(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> dict[bytes, int]:
@@ -118,6 +131,8 @@ class LicenseIndex:
                         places += found
                         if not found:
                             continue
+                    elif not template.named_in(words[low: low + 2 * self.step]):
+                        continue
                     shares[template.label] = max(shares.get(template.label, 0.0), shared / len(members))
         return places, shares
 
