@@ -179,6 +179,18 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.redact(frame.where("doc_id = 4")).first().text == "é account no: [account] see [url]."
 
 
+def test_account_identifiers_in_usual_spellings():
+    # Made-up identifiers; the IBANs are the standard's published examples.
+    long_key = "a1b2c3d4" * 12
+    wanted = {"Customer ID: 12345678.": "12345678", "API key: AB12-3456": "AB12-3456", f"İ Api Key = {long_key}": long_key,
+              "IBAN: DE89 3704 0044 0532 0130 00 is ours": "DE89 3704 0044 0532 0130 00",
+              "Iban GB29 NWBK 6016 1331 9268 19, thanks": "GB29 NWBK 6016 1331 9268 19",
+              "IBAN ES91 2100 0418 4502 0005 1332 THIS ONE": "ES91 2100 0418 4502 0005 1332"}
+    finder = personal_data.PersonalDataFinder()
+    assert {text: [text[a:b] for a, b in finder.spans(text)["account"]] for text in wanted} == {t: [w] for t, w in wanted.items()}
+    assert not finder.spans("IBAN: DE88 3704 0044 0532 0130 00")["account"]
+
+
 def test_notices_need_the_name_of_their_licence():
     index = licenses.LicenseIndex({})
     wanted = {

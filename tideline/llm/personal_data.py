@@ -31,9 +31,12 @@ DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-LINK = re.compile(r"[a-z]+://[^\s<>\"']*[^\s<>\"'.,;:!?)\]]")
-IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|nr\.?))?[\s:=#\"']{1,5}([A-Za-z0-9][A-Za-z0-9-]{6,62}[A-Za-z0-9])(?![A-Za-z0-9])",
-                        re.IGNORECASE)
+LINK = re.compile(r"[A-Za-z]+://[^\s<>\"']*[^\s<>\"'.,;:!?)\]]")
+ANNOUNCED = r"(?:\s?(?:number|no\.?|nr\.?))?[\s:=#\"']{1,5}"
+IDENTIFIER = re.compile(ANNOUNCED + r"([A-Za-z0-9][A-Za-z0-9-]{6,}[A-Za-z0-9])(?![A-Za-z0-9])", re.IGNORECASE)
+GROUPED_IBAN = re.compile(ANNOUNCED + r"((?-i:[A-Z]{2}[0-9]{2}(?:[\x20\xA0][A-Z0-9]{4}){2,7}(?:[\x20\xA0][A-Z0-9]{1,3})?))(?![A-Za-z0-9])",
+                          re.IGNORECASE)
+LOWER = {c: c + 32 for c in range(65, 91)}
 LOCAL_STEP = 256
 
 Span = tuple[int, int]
@@ -99,7 +102,22 @@ def _is_account(item: str) -> bool:
     return True
 
 
+def _grouped_iban(text: str, after: int) -> Span | None:
+    """An IBAN in groups of four; capitals that follow it may look like groups, so the longest valid one counts."""
+    found = GROUPED_IBAN.match(text, after)
+    groups = re.split(r"[\x20\xA0]", found[1]) if found else []
+    while len(groups) > 3:
+        item = "".join(groups)
+        if len(item) >= 15 and _is_account(item):
+            return found.start(1), found.start(1) + len(item) + len(groups) - 1
+        groups.pop()
+    return None
+
+
 def _read_account(text: str, after: int, free: int) -> tuple[Span | None, int]:
+    grouped = _grouped_iban(text, after)
+    if grouped and grouped[0] >= free:
+        return grouped, grouped[1]
     found = IDENTIFIER.match(text, after)
     if not found or found.start(1) < free or not _is_account(found[1]):
         return None, free
@@ -121,7 +139,7 @@ class PersonalDataFinder:
         anchors |= {str(d): (("ip", "card"), 0) for d in range(10)}
         anchors |= {scheme: (("url",), len(scheme) - 1) for scheme in SCHEMES}
         for cue in CUES:
-            anchors |= {form: (("account",), -1) for form in (cue, cue.capitalize(), cue.upper())}
+            anchors[cue] = (("account",), -1)
         for word, what in anchors.items():
             self.automaton.add_word(word, what)
         self.automaton.make_automaton()
@@ -130,7 +148,7 @@ class PersonalDataFinder:
         """Spans of each kind in code points, end exclusive, in order."""
         found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
         free = dict.fromkeys(KINDS, 0)
-        for end, (kinds, back) in self.automaton.iter(text):
+        for end, (kinds, back) in self.automaton.iter(text.translate(LOWER)):
             for kind in kinds:
                 if end - back >= free[kind]:
                     span, free[kind] = READERS[kind](text, end - back, free[kind])
