@@ -110,6 +110,7 @@ class Forest:
             reached = (met.select("tree", *carried, F.explode(F.filter(children, lambda c: c["node"].isNotNull())).alias("child"))
                        .withColumn("path", F.concat(F.array(F.struct("child.before", "child.after")), "path"))
                        .select("tree", "child.at", "child.node", *carried))
+            reached = reached if height == 1 else materialize(reached, "paths")
         alone = self.leaves.where("nodes = 1").select("tree", "hash", "item").join(above, "tree")
         if reached is None:
             return alone
