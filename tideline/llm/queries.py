@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideline.llm.exact_copies import copy_groups
 from tideline.llm.labelled import fold
 from tideline.llm.licenses import scan_licenses
+from tideline.llm.main_text import extract_main_text
 from tideline.llm.mixture import mix_sources
 from tideline.llm.near_copies import near_copy_groups
 from tideline.llm.neighbours import nearest_neighbours
@@ -78,3 +79,8 @@ def shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Choose documents, some more than once, so that every source reaches its target share of words."""
     return mix_sources(_read(spark, base_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_main_text(_read(spark, base_dir, "pages"))
