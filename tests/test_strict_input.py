@@ -22,6 +22,14 @@ def test_text_after_the_object_is_refused(spark, tail, reason):
     assert (classify_posts(posts, "en").first().reason is None) == (reason is None)
 
 
+def test_no_wording_makes_a_valid_post_fail(spark):
+    # Texts made up to look like the ends of JSON lists.
+    texts = ["We reached the end of wrapped payload", '"]', '{"a":1}],"x"]', "]" * 40, "-123456789"]
+    posts = spark.createDataFrame([(i, json.dumps({"text": t, "lang": "en"})) for i, t in enumerate(texts)], "message_id long, payload string")
+    posts = posts.selectExpr("message_id", "timestamp'2026-03-02 00:00:00' AS publish_time", "1L AS author_id", "payload")
+    assert [(r.text, r.reason) for r in classify_posts(posts, "en").orderBy("message_id").collect()] == [(t, None) for t in texts]
+
+
 def test_a_trailing_line_break_is_no_number_and_no_time(spark):
     row = spark.range(1).select(
         delimited.parse_int32(F.lit("12\n")), delimited.parse_int64(F.lit("12\n")),

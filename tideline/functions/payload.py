@@ -1,11 +1,11 @@
 """JSON payload reading with Spark's VARIANT type.
 
 A payload is readable when it is exactly one JSON object.  The payload is
-parsed once, as the first element of an array that ends with a marker:
-``try_parse_json`` refuses broken text, a byte-order mark and repeated keys,
-but ignores what follows the array.  Text after the object either breaks the
-array or closes it early, and then the marker is not its second element.  Field types are checked with ``schema_of_variant`` so
-that ``{"text": 5}`` is not mistaken for the string ``"5"``.
+parsed once, as the first element of an array that ends with the payload's own
+hash: ``try_parse_json`` refuses broken text, a byte-order mark and repeated
+keys, but ignores what follows the array.  Text after the object either breaks
+the array or closes it early, and then the hash is not its second element.
+Field types are checked with ``schema_of_variant`` so that ``{"text": 5}`` is not mistaken for the string ``"5"``.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 OBJECT_START_PATTERN = r"^[ \t\r\n]*\{"
 # JSON white space after the closing brace of an object.
 OBJECT_END_PATTERN = r"\}[ \t\r\n]*\z"
-# Last element of the wrapping array.  A payload that holds it is refused.
-END_MARKER = "end of wrapped payload"
+
+
+def _end_marker(payload: Column) -> Column:
+    """Last element of the wrapping array: no payload holds its own hash but by chance."""
+    return F.xxhash64(payload).cast("string")
 
 
 def parse_wrapped(payload: Column) -> Column:
-    """The payload parsed as the element before the marker in a JSON array (VARIANT)."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARKER}"]')))
+    """The payload parsed as the element before its hash in a JSON array (VARIANT)."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), _end_marker(payload), F.lit('"]')))
 
 
 def object_of(wrapped: Column) -> Column:
@@ -37,8 +40,7 @@ def is_single_object(payload: Column, wrapped: Column) -> Column:
         wrapped.isNotNull()
         & payload.rlike(OBJECT_START_PATTERN)
         & payload.rlike(OBJECT_END_PATTERN)
-        & ~payload.contains(END_MARKER)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
+        & (F.try_variant_get(wrapped, "$[1]", "string") == _end_marker(payload)),
         F.lit(False))
 
 
