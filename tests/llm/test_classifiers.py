@@ -1,11 +1,14 @@
 """Held-out quality of the two classifiers, and their answers to odd texts."""
 
+import itertools
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tideline.llm import quality, queries, toxicity
+from tideline.llm.hashing import stretches
 
 
 @pytest.mark.parametrize("query,label,least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)])
@@ -29,3 +32,18 @@ def test_offending_spans_are_code_points():
     model = toxicity.train_toxicity(varied, [1] * len(bad) + [0] * len(good))
     scores, spans = model.scan(["ä ZORP!", "ä kind"])
     assert spans == ["2:6", ""] and scores[0] > 0.7 > scores[1]
+
+
+def test_tag_probabilities_equal_an_enumeration_of_all_taggings():
+    texts, random = ["kind", "one two", "a b c d e f g h i"], np.random.default_rng(6)
+    features = np.unique(np.concatenate([toxicity.token_features(part)[0].reshape(-1) for part in stretches(texts)]))
+    model = toxicity.ToxicityModel(features, random.normal(0, 1, len(features)), -0.7, random.normal(0, 1, (2, 2)))
+    for text in texts:
+        part = next(iter(stretches([text])))
+        evidence, totals = model.evidence(toxicity.token_features(part)[0]), np.zeros((2, text.count(" ") + 1))
+        for tags in itertools.product((0, 1), repeat=len(evidence)):
+            weight = np.exp(evidence @ tags + sum(model.links[a, b] for a, b in zip(tags, tags[1:])))
+            totals[tags, np.arange(len(tags))] += weight
+        assert np.allclose(model.tag(part)[0], totals[1] / totals.sum(axis=0))
+    together = next(iter(stretches(texts)))
+    assert np.allclose(model.tag(together)[0], np.concatenate([model.tag(next(iter(stretches([t]))))[0] for t in texts]))

@@ -162,7 +162,8 @@ def test_pipeline_stages_tell_rows_with_missing_or_repeated_ids_apart(spark):
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers; 4539578763621486 passes the card check and 4539578763621487 does not.
     texts = ["a@b.c.d@e.f x@y@z.org ..@q.w", "1.2.3.4.5.6.7.8 300.1.1.1 1.2.3", "4539578763621486 4539-5787-6362-1486 4539578763621487",
-             "+1 (555) 123-4567, +1 +49 30 1234567890123456", "é account no: AB12-3456 see https://x.org/a?b=1.", None, "", "123.45.6..77.1.2.3.4" + "7" * 5000 + " 10.0.0.1"]
+             "+1 (555) 123-4567, +1 +49 30 1234567890123456", "é account no: AB12-3456 see https://x.org/a?b=1.", None, "", "123.45.6..77.1.2.3.4" + "7" * 5000 + " 10.0.0.1",
+             "0" * 5000 + ".1.1.1", "1.1.1." + "9" * 5000, "+" + "1" * 5000, "0" * 5000 + "@b.c", "4" * 5000, "1.1.1." + "0" * 5000 + "7 é"]
     finder = personal_data.PersonalDataFinder()
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -173,9 +174,10 @@ def test_personal_data_equals_plain_patterns(spark):
             assert found[kind] == [m.span() for m in re.finditer(pattern, text or "") if valid[kind](m[0])]
     assert [texts[4][a:b] for a, b in finder.spans(texts[4])["account"] + finder.spans(texts[4])["url"]] == [
         "AB12-3456", "https://x.org/a?b=1"]
+    assert finder.spans(texts[8])["ip"] == [(0, 5006)] and not finder.spans("iban: DE" + "1" * 5000)["url"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = personal_data.find_personal_data(frame).collect()
-    assert len(rows) == len(texts) and {r.base_sha256 for r in rows if not r.spans} == {hashlib.sha256(b"").hexdigest()}
+    assert len(rows) == len(texts) and all(r.n_url == r.spans.count('url') for r in rows) and {r.base_sha256 for r in rows if not r.spans} == {hashlib.sha256(b"").hexdigest()}
     assert personal_data.redact(frame.where("doc_id = 4")).first().text == "é account no: [account] see [url]."
 
 
@@ -216,6 +218,7 @@ def test_licence_phrases_and_notices(spark):
 
 def test_segmentations_are_distinct_and_spell_the_text(spark):
     texts = ["the cat sat", "  spaced   out\n\n", "漢字 and 🙂 \u0000", "", None, "x" * 300]
+    assert finder.spans(texts[8])["ip"] == [(0, 5006)] and not finder.spans("iban: DE" + "1" * 5000)["url"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = segmentation.sample_segmentations(frame, samples=3, seed=1)
     seen = collections.defaultdict(set)

@@ -81,7 +81,8 @@ def _read_ip(text: str, at: int, free: int) -> tuple[Span | None, int]:
 
 
 def _is_ip(item: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in item.split("."))
+    numbers = [part.lstrip("0") for part in item.split(".")]
+    return all(len(number) <= 3 and int(number or 0) <= 255 for number in numbers)
 
 
 def _is_card(item: str) -> bool:
@@ -162,7 +163,7 @@ def describe(found: dict[str, list[Span]], kinds: tuple[str, ...]) -> str:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans.
+    """One row per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_url, n_account.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, for mail
     addresses, IP addresses, card numbers, phone numbers, links and announced
@@ -172,13 +173,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def scan(columns: dict[str, list]) -> dict[str, list]:
         finder = PersonalDataFinder()
         rows = [finder.spans(text or "") for text in columns["text"]]
-        counts = {f"n_{kind}": [len(row[kind]) for row in rows] for kind in BASE_KINDS}
+        counts = {f"n_{kind}": [len(row[kind]) for row in rows] for kind in KINDS}
         digests = [hashlib.sha256(describe(row, BASE_KINDS).encode()).hexdigest() for row in rows]
         return {"doc_id": columns["doc_id"], **counts, "base_sha256": digests,
                 "spans": [describe(row, KINDS) for row in rows]}
 
     return map_columns(docs.select("doc_id", "text"), scan,
-                       "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+                       "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
+                       "n_url long, n_account long")
 
 
 def redact(docs: DataFrame) -> DataFrame:

@@ -3,8 +3,12 @@
 Labels exist per document, so tokens are labelled from them: a token of a
 toxic document is toxic if one of its features (the word, or its first four to
 six bytes) occurs in many toxic documents and hardly ever in others, by more
-than chance would bring about among all features.  The field is trained on these tokens.  It reads a text in sequences of
-``SEQUENCE`` tokens, and forward-backward gives each token's probability of
+than chance would bring about among all features.  The field is trained on
+these tokens, with weights for the features of toxic tokens and for the
+``KNOWN_FEATURES`` commonest others.  Of the sequences without a toxic token,
+every ``CLEAN_STRIDE``-th takes part and counts as that many.
+
+The field reads a text in sequences of ``SEQUENCE`` tokens, and forward-backward gives each token's probability of
 being toxic.  The largest one is the document's score, and runs of likely
 tokens are the offending spans.
 """
@@ -28,6 +32,7 @@ SAMPLE_OF_EACH = 3_000
 TOXIC_SHARE = 0.01
 TOXIC_ODDS = 30
 KNOWN_FEATURES = 20_000
+CLEAN_STRIDE = 8
 STEPS = 60
 
 
@@ -50,10 +55,11 @@ def _to_sequences(tokens: int, first_of_piece: np.ndarray) -> tuple[np.ndarray,
     return within % SEQUENCE * width + column, width
 
 
-def _messages(evidence: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _messages(evidence: np.ndarray, links: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward log odds of the toxic tag along the rows of the grid.
 
-    ``links[a, b]`` is the score of tag b following tag a.
+    ``links[a, b]`` is the score of tag b following tag a.  ``real`` marks the
+    cells that hold a token; those after a sequence's last one say nothing.
     """
     weight = np.exp(links)
     forward, backward = evidence.copy(), np.zeros_like(evidence)
@@ -62,7 +68,7 @@ def _messages(evidence: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.n
         forward[t] += np.log((weight[0, 1] + weight[1, 1] * odds) / (weight[0, 0] + weight[1, 0] * odds))
     for t in range(len(evidence) - 2, -1, -1):
         odds = np.exp(np.minimum(evidence[t + 1] + backward[t + 1], 50))
-        backward[t] = np.log((weight[1, 0] + weight[1, 1] * odds) / (weight[0, 0] + weight[0, 1] * odds))
+        backward[t] = np.where(real[t + 1], np.log((weight[1, 0] + weight[1, 1] * odds) / (weight[0, 0] + weight[0, 1] * odds)), 0)
     return forward, backward
 
 
@@ -90,9 +96,9 @@ class ToxicityModel:
             return np.zeros(0), starts, ends
         first = np.unique(np.searchsorted(starts, part.bounds[:-1]))
         cells, width = _to_sequences(len(starts), first[first < len(starts)])
-        grid = np.full(SEQUENCE * width, self.constant)
-        grid[cells] = self.evidence(features)
-        forward, backward = _messages(grid.reshape(SEQUENCE, width), self.links)
+        grid, real = np.zeros(SEQUENCE * width), np.zeros(SEQUENCE * width, bool)
+        grid[cells], real[cells] = self.evidence(features), True
+        forward, backward = _messages(grid.reshape(SEQUENCE, width), self.links, real.reshape(SEQUENCE, width))
         return 1 / (1 + np.exp(-(forward + backward).reshape(-1)[cells])), starts, ends
 
     def scan(self, texts: list[str | None], likely: float = 0.5) -> tuple[np.ndarray, list[str]]:
@@ -157,7 +163,7 @@ def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     common = clean[np.argsort(-in_clean, kind="stable")[:KNOWN_FEATURES]]
     known = np.unique(np.concatenate((strong, common)))
 
-    columns, answers, width = [], [], 0
+    columns, answers, counts, width = [], [], [], 0
     for labels_of_piece, part, features, starts in parts:
         owners = np.searchsorted(part.bounds, starts, side="right") - 1
         first = np.unique(np.searchsorted(starts, part.bounds[:-1]))
@@ -165,7 +171,8 @@ def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
         answer = np.isin(features, strong).any(axis=1) & labels_of_piece[owners]
         column = cells % wide
         wanted = np.unique(column[answer])
-        chosen = np.union1d(wanted, np.arange(0, wide, 8))
+        chosen = np.union1d(wanted, np.arange(0, wide, CLEAN_STRIDE))
+        counts.append(np.where(np.isin(chosen, wanted), 1, CLEAN_STRIDE))
         keep = np.isin(column, chosen)
         place = cells[keep] // wide, width + np.searchsorted(chosen, column[keep])
         at = np.minimum(np.searchsorted(known, features[keep]), len(known) - 1)
@@ -174,30 +181,31 @@ def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
         width += len(chosen)
     row, column = (np.concatenate([c[i] for c in columns]) for i in (0, 1))
     ids, answer = np.concatenate([c[2] for c in columns]), np.concatenate(answers)
-    return _descend(known, ids, row, column, answer, width)
+    return _descend(known, ids, row, column, answer, np.concatenate(counts))
 
 
 def _descend(known: np.ndarray, ids: np.ndarray, row: np.ndarray, column: np.ndarray, answer: np.ndarray,
-             width: int) -> ToxicityModel:
-    """Maximize the tags' likelihood by adaptive gradient steps over all sequences."""
+             counts: np.ndarray) -> ToxicityModel:
+    """Maximize the tags' likelihood by adaptive gradient steps; a sequence counts as often as ``counts`` says."""
+    width = len(counts)
     truth = np.zeros((SEQUENCE, width), bool)
     truth[row, column] = answer
     real = np.zeros((SEQUENCE, width), bool)
     real[row, column] = True
     pairs = real[1:] & real[:-1]
-    seen_pairs = np.array([[(pairs & (truth[:-1] == a) & (truth[1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    seen_pairs = np.array([[((pairs & (truth[:-1] == a) & (truth[1:] == b)) * counts).sum() for b in (0, 1)] for a in (0, 1)])
     weights, links, constant = np.zeros(len(known) + 1), np.zeros((2, 2)), -3.0
     squares = [np.full(len(known) + 1, 1e-6), np.full((2, 2), 1e-6), 1e-6]
     for _ in range(STEPS):
         evidence = np.full((SEQUENCE, width), constant)
         evidence[row, column] += weights[ids].sum(axis=1)
-        forward, backward = _messages(evidence, links)
-        error = 1 / (1 + np.exp(-(forward + backward)[row, column])) - answer
+        forward, backward = _messages(evidence, links, real)
+        error = (1 / (1 + np.exp(-(forward + backward)[row, column])) - answer) * counts[column]
         after = np.exp(np.clip((evidence + backward)[1:], -50, 50))
         before = np.exp(np.clip(forward[:-1], -50, 50))
         joint = np.stack([np.exp(links[0, 0]) + 0 * after, np.exp(links[0, 1]) * after,
                           np.exp(links[1, 0]) * before, np.exp(links[1, 1]) * before * after])
-        expected = (joint / joint.sum(axis=0) * pairs).sum(axis=(1, 2)).reshape(2, 2)
+        expected = (joint / joint.sum(axis=0) * (pairs * counts)).sum(axis=(1, 2)).reshape(2, 2)
         slopes = [np.bincount(ids.reshape(-1), np.repeat(error, ids.shape[1]), len(known) + 1) + 0.01 * weights,
                   expected - seen_pairs + 0.01 * links, error.sum()]
         slopes[0][-1] = 0
