@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from tideline.llm import exact_copies, licenses, mixture, near_copies, neighbours, personal_data, segmentation, shards
 from tideline.llm.shingles import shingle_sets, super_minhash
 
@@ -146,16 +145,28 @@ def test_sources_reach_their_targets(spark):
     assert out.where("taken > 3 * size").count() == 0
 
 
+def test_drawn_documents_reach_the_targets(spark):
+    random = np.random.default_rng(8)
+    rows = [(i if i % 5 else None, " ".join(["w"] * int(n)), f"s{i % 4}", i, "x") for i, n in enumerate(random.integers(0, 30, 2000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, document string")
+    drawn = mixture.draw_mixture(docs)
+    words = drawn.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w"))).alias("words"))
+    targets = mixture.mix_sources(docs.withColumn("doc_id", F.col("row"))).join(docs.select(F.col("row").alias("doc_id"), "source"), "doc_id")
+    targets = {r.source: r.target for r in targets.select("source", "target").distinct().collect()}
+    assert drawn.columns == docs.columns and all(abs(r.words - targets[r.source]) < 1 for r in words.collect())
+    assert drawn.groupBy("row").count().agg(F.max("count")).first()[0] <= 3
+
+
 def test_pipeline_stages_tell_rows_with_missing_or_repeated_ids_apart(spark):
     ids = [None] * 20 + [7] * 20 + list(range(100, 120))
     rows = [(i, f"made up text {n}", "a") for n, i in enumerate(ids)]
-    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    mixed = mixture.draw_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
 
     base = [f"w{i}" for i in range(200)]
     near = [" ".join(base), " ".join([*base[:-1], "edited"]), " ".join([*base[:-1], "changed"])]
     docs = [(5, near[0]), (9, near[1]), (None, near[2]), (9, "a unique text"), (None, "another unique text"), (None, None)]
-    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    kept = near_copies.drop_near_copies(spark.createDataFrame(docs, "doc_id long, text string"))
     assert kept.columns == ["doc_id", "text"] and {tuple(r) for r in kept.collect()} == {docs[0], *docs[3:]}
 
 

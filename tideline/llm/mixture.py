@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.ranks import add_rank, unit
-from tideline.llm.tables import materialize, stratum
+from tideline.llm.tables import count_rows, materialize, stratum
 from tideline.session import ship_package
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 KNAPSACK_WORDS = 60_000
+BROADCAST_LIMITS = 500_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -100,25 +101,20 @@ def _quotas(pdf):
                          "source_size": size, "target": pdf["target"], "passes": passes, "extra": extra})
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None, row_key: str | None = None) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken.
+def _rows(seed: int, drawn: list[Column], words: Column | None = None) -> list[Column]:
+    """What the mix needs to know of a document: its size in words, its source and its place in the draw."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) if words is None else words
+    return [words.cast("long").alias("size"), F.col("source"), stratum(F.col("source")).alias("stratum"),
+            F.xxhash64(F.lit(seed), *drawn).alias("draw")]
 
-    ``size`` counts the words of the text (null: 0) and ``taken`` the words
-    that the mix takes of it, its repeats counted.  Documents without words
-    take no part and get 0.  Rows that repeat an id are separate documents.
-    The same rows and seed give the same choice.
 
-    ``row_key`` names a column that differs in every row.  It is returned as
-    well, so that the choice can be joined back where ids are missing or
-    repeated; rows that share an id are then drawn by their texts too.
+def _choose(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add to each row its source's ``source_size`` and ``target``, and how often it is taken.
+
+    That is ``passes`` times, and once more if its ``rank`` is below
+    ``extra``.  Ranks follow ``draw`` and then ``order``.
     """
-    keys, drawn = ([row_key], ["doc_id", "text"]) if row_key else ([], ["doc_id"])
-    spark = docs.sparkSession
-    ship_package(spark)
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) if words is None else words
-    rows = materialize(docs.select(
-        *keys, "doc_id", words.cast("long").alias("size"), "source", stratum(F.col("source")).alias("stratum"),
-        F.xxhash64(F.lit(seed), *drawn).alias("draw")), "mixture-rows")
+    ship_package(rows.sparkSession)
     lengths = materialize(rows.groupBy("stratum", "source", "size").agg(F.count(F.lit(1)).alias("documents")), "lengths")
     sources = lengths.groupBy("stratum", "source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = materialize(source_targets(sources), "targets")
@@ -129,9 +125,40 @@ def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None, row
     placed = materialize(rows.drop("source").join(quotas, ["stratum", "size"], "left"), "mixture-places")
     # As many runs as rows in a run: neither ranking a run nor adding up the runs meets more than the root of a group.
     split = F.col("extra").between(1, F.col("documents") - 1)
-    ranked = add_rank(placed.where(split), ["stratum", "size"], unit(F.col("draw")), [F.col(c) for c in ("draw", "doc_id", *keys)],
+    ranked = add_rank(placed.where(split), ["stratum", "size"], unit(F.col("draw")), [F.col(c) for c in ("draw", *order)],
                       F.ceil(F.sqrt("documents")))
     settled = placed.where(~F.coalesce(split, F.lit(False))).withColumn("rank", F.lit(0).cast("long"))
+    return ranked.unionByName(settled).join(targets, "stratum")
+
+
+def mix_sources(docs: DataFrame, seed: int = 0, words: Column | None = None) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken.
+
+    ``size`` counts the words of the text (null: 0) and ``taken`` the words
+    that the mix takes of it, its repeats counted.  Documents without words
+    take no part and get 0.  Rows that repeat an id are separate documents.
+    The same rows and seed give the same choice.
+    """
+    rows = materialize(docs.select("doc_id", *_rows(seed, [F.col("doc_id")], words)), "mixture-rows")
     times = F.coalesce(F.col("passes") + F.when(F.col("rank") < F.col("extra"), 1).otherwise(0), F.lit(0))
-    return (ranked.unionByName(settled).join(targets, "stratum")
-            .select(*keys, "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")))
+    return _choose(rows, ["doc_id"]).select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
+
+
+def draw_mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents that the mix takes, each as often as it is taken, with all their columns.
+
+    Texts stay where they lie: of every source and length, the mix takes the
+    documents up to some place in the draw, and only the table of these places
+    goes to the texts.  Ids may be missing or repeated, and columns may have
+    any names.
+    """
+    numbered = materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"),
+                                       *_rows(seed, [F.col("doc_id"), F.col("text")])), "numbered")
+    chosen = _choose(numbered.drop("document"), ["row"])
+    place = F.struct("draw", "row")
+    limits = materialize(chosen.where("size > 0").groupBy("stratum", "size").agg(
+        F.first("passes").alias("passes"), F.max(F.when(F.col("rank") < F.col("extra"), place)).alias("last")), "limits")
+    limits = F.broadcast(limits) if count_rows(limits) <= BROADCAST_LIMITS else limits
+    times = F.col("passes") + F.coalesce((place <= F.col("last")).cast("long"), F.lit(0))
+    return (numbered.join(limits, ["stratum", "size"])
+            .select("document", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("document.*"))

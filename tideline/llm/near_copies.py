@@ -7,9 +7,10 @@ steps that together miss no link between documents sharing a band:
 1. Each bucket's smallest document is compared with the rest of the bucket.
    The links found join most groups at once.
 2. In buckets that still hold documents of several groups, documents of
-   different groups are compared in blocks of bounded size, first by their
-   parity sketches and then, where these leave a link possible, in full.  Only
-   links leave a block, never its pairs.
+   different groups are compared in blocks that hold about ``BLOCK_ROWS``
+   documents and ``BLOCK_SHINGLES`` shingles at most, first by their parity
+   sketches and then, where these leave a link possible, in full.  Only links
+   leave a block, never its pairs.
 
 A parity sketch deals a set's shingles into cells and holds whether each cell
 has an odd number of them.  Every cell in which two sketches differ proves a
@@ -25,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.bloom import KeyFilter
+from tideline.llm.bloom import KeyFilter, drop_ids
 from tideline.llm.components import connected_components
 from tideline.llm.hashing import mix, scatter
 from tideline.llm.shingles import shingle_sets, super_minhash
@@ -35,6 +36,7 @@ SLOTS = 127
 BAND_SLOTS = 5
 BANDS = SLOTS // BAND_SLOTS
 BLOCK_ROWS = 512
+BLOCK_SHINGLES = 200_000
 PARITY_CELLS = 2048
 DOCS_PER_STEP = 256
 
@@ -162,7 +164,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = materialize(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print", "n_shingles").agg(
         F.min("doc_id").alias("node")), "shingle-sets")
     single = sets.join(nodes, [sets["doc_id"] == nodes["node"], sets["print"] == nodes["print"]], "left_semi")
-    banded = single.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
+    banded = single.select(F.col("doc_id").alias("node"), "n_shingles", F.posexplode("bands").alias("band", "key"))
     buckets = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("root"))
     members = materialize(banded.join(materialize(buckets.where("rows > 1"), "buckets"), ["band", "key"]), "members")
 
@@ -175,11 +177,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = materialize(map_columns(stars.join(texts, "node").join(others, "root"), _confirm(percent), "node long, root long"), "links")
     groups = connected_components(links).withColumnRenamed("root", "group")
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
     mixed = materialize(grouped.groupBy("band", "key").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"), F.min("group").alias("a"), F.max("group").alias("b"))
+        blocks.alias("blocks"), F.min("group").alias("a"), F.max("group").alias("b"))
         .where("a < b").select("band", "key", "blocks"), "mixed-buckets")
     rows = (grouped.join(mixed, ["band", "key"])
-            .join(single.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
+            .join(single.select(F.col("doc_id").alias("node"), "sketch"), "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
@@ -197,3 +200,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             .join(materialize(placed, "set-components"), ["print", "n_shingles"], "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents with all their columns, one of each group of near copies: the one with the smallest id, null last.
+
+    Documents without words are kept.  Ids may be missing or repeated: every
+    row is a document of its own.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = near_copy_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), percent)
+    members = materialize(groups.select(F.col("doc_id").alias("id"), "component_id").join(
+        rows.select(F.col("row").alias("id"), "document.doc_id"), "id"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
+    dropped = members.select("id").join(first.select(F.col("first.id").alias("id")), "id", "left_anti")
+    return drop_ids(rows, materialize(dropped, "dropped"), "row").select("document.*")

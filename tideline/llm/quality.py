@@ -10,6 +10,7 @@ the layer's answer to its vector.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.hashing import RangeHasher, Stretch, stretches, word_ranges
 from tideline.llm.labelled import labelled_sample
-from tideline.llm.tables import map_columns, slices
+from tideline.llm.tables import map_columns, release_memory, slices
 from tideline.session import ship_package
 
 BUCKET_BITS = 18
@@ -123,8 +124,10 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(text: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.to_pylist()) for part in slices(text))]))
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in texts:
+            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.to_pylist()) for part in slices(text))]))
+        release_memory()
 
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return packed.where(score("text") >= threshold).select("row.*")

@@ -42,11 +42,27 @@ def slices(data) -> Iterator:
     return (data.slice(at, rows) for at in range(0, len(data), rows))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and the C library keep for reuse back to the system.
+
+    Python workers outlive their tasks, and Spark counts on no more than what
+    the running ones need.
+    """
+    import ctypes
+
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Apply a function to column lists, a slice of about SLICE_BYTES after another.
 
-    Only one slice at a time is held as Python objects, and memory that Arrow
-    keeps for reuse is given back when a task ends.
+    Only one slice at a time is held as Python objects, and memory is given
+    back when a task ends.
     """
     ship_package(df.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -57,7 +73,7 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(function(part.to_pydict()), schema=columns)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
