@@ -3,9 +3,6 @@
 Low-quality documents go first, then exact copies and near copies.  The rest
 is mixed to target weights per source, and every chosen document is cut into
 subword pieces.  Each stage reads what the one before it has written.
-
-Ids may be missing or repeated: stages that join a choice back to the
-documents number the rows first and join by that number.
 """
 
 from __future__ import annotations
@@ -13,23 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.bloom import drop_ids
 from tideline.llm.exact_copies import drop_copies
-from tideline.llm.mixture import mix_sources
-from tideline.llm.near_copies import near_copy_groups
+from tideline.llm.mixture import draw_mixture
+from tideline.llm.near_copies import drop_near_copies
 from tideline.llm.quality import fit_quality, keep_good
 from tideline.llm.segmentation import sample_segmentations
 from tideline.llm.tables import materialize
 
 
-ROW = "_row_number"
-
-
-def number_rows(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a number of its own for every row."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the labelled documents among these."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -41,24 +29,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_copies(docs)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% shingle similarity: the one with the smallest id, null last."""
-    rows = number_rows(docs)
-    groups = near_copy_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), percent=80)
-    members = materialize(groups.select(F.col("doc_id").alias("id"), "component_id").join(
-        rows.select(F.col(ROW).alias("id"), "doc_id"), "id"), "near-copies")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
-    dropped = members.select("id").join(first.select(F.col("first.id").alias("id")), "id", "left_anti")
-    return drop_ids(rows, materialize(dropped, "dropped"), ROW).drop(ROW)
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group linked by 80% shingle similarity."""
+    return drop_near_copies(docs, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each source at its target share of words: a document comes as often as the mix takes it."""
-    rows = number_rows(docs)
-    taken = mix_sources(rows, row_key=ROW).where("taken > 0").select(ROW, (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    packed = rows.select(F.struct("*").alias("row"), ROW)
-    repeated = packed.join(taken, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select("row.*").drop(ROW)
+    return draw_mixture(docs)
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +47,7 @@ def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality", keep_quality),
     ("exact copies", drop_exact_copies),
-    ("near copies", drop_near_copies),
+    ("near copies", keep_one_of_near_copies),
     ("mixture", mix_to_weights),
     ("segmentation", segment),
 ]
