@@ -60,7 +60,7 @@ def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Only rows that the filter cannot clear are shuffled with their texts.
     """
-    packed = docs.select(F.struct("*").alias("row"), key)
-    flagged = KeyFilter(ids, "id").flag(packed, key, "listed")
-    unsure = flagged.where("listed").join(ids, F.col(key) == F.col("id"), "left_anti")
+    packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    flagged = KeyFilter(ids, "id").flag(packed, "key", "listed")
+    unsure = flagged.where("listed").join(ids, F.col("key") == F.col("id"), "left_anti")
     return flagged.where(~F.col("listed")).select("row").unionByName(unsure.select("row")).select("row.*")
