@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.plans import alerts, bus, deletions, extensions, feed, labels, pairs, readings, summaries, terms, words
+from tideline.plans import alerts, bus, cooccurrence, deletions, extensions, feed, forecast, labels, pairs, readings, summaries, terms, words
 from tideline.session import new_work_dir
 from tideline.sinks import logs
 from tideline.sinks.keyed import VersionedTable
@@ -541,3 +541,20 @@ def daily_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the feed's posts in a new table, without those that its deletion notices withdraw."""
     return deletions.StoredPosts(spark, new_work_dir(spark, "stored_posts")).merge(_posts(spark, base_dir))
+
+
+# Trends -------------------------------------------------------------
+
+def trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every noun's expected mentions in the coming hour, with a backtest over the last day."""
+    return forecast.trend_forecast(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def hourly_top_noun_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, the pairs of nouns that most English posts mention together."""
+    return cooccurrence.hourly_top_noun_pairs(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def noun_cooccurrence_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected clusters of nouns that are often mentioned together."""
+    return cooccurrence.noun_cooccurrence_components(_posts(spark, base_dir), _lexicon(spark, base_dir))

@@ -160,3 +160,12 @@ def noun_occurrences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Noun occurrences of English posts after dropping '#' and 'http...'."""
     return (term_occurrences(posts, lexicon).filter(F.col("kind") == F.lit("noun"))
             .select("message_id", "publish_time", "author_id", "position", F.col("term").alias("noun")))
+
+
+def post_nouns(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per English post: message_id, publish_time, author_id and its countable
+    nouns in text order, repeats kept (an empty array when it has none)."""
+    from tideline.functions.text import is_noise_noun
+
+    return post_analysis(posts, lexicon).select(
+        "message_id", "publish_time", "author_id", F.filter("nouns", lambda noun: ~is_noise_noun(noun)).alias("nouns"))
