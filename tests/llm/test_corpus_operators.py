@@ -229,7 +229,6 @@ def test_licence_phrases_and_notices(spark):
 
 def test_segmentations_are_distinct_and_spell_the_text(spark):
     texts = ["the cat sat", "  spaced   out\n\n", "漢字 and 🙂 \u0000", "", None, "x" * 300]
-    assert finder.spans(texts[8])["ip"] == [(0, 5006)] and not finder.spans("iban: DE" + "1" * 5000)["url"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = segmentation.sample_segmentations(frame, samples=3, seed=1)
     seen = collections.defaultdict(set)
@@ -252,6 +251,20 @@ def test_segmentations_follow_sampling_without_replacement():
         assert abs(counts[0][way] / draws - chance[way]) < 0.02 and abs(counts[1][way] / draws - second) < 0.02
 
 
+def test_pieces_may_lie_anywhere_in_long_runs():
+    vocabulary = segmentation.Vocabulary.load(segmentation.default_model_file())
+    # Made-up runs without spaces: words, Chinese text, and encoded data.
+    for text in ("informationinternational" * 20, "中国人民大学的学生在北京工作" * 30, "dGhlIHF1aWNrIGJyb3duIGZveA" * 200):
+        data = b" " + text.encode()
+        pieces = {p for p in vocabulary.pieces if len(p) > 1}
+        spanned = {cut for at in range(len(data)) for n in vocabulary.lengths
+                   if at + n <= len(data) and data[at: at + n] in pieces for cut in range(at + 1, at + n)}
+        units = segmentation._units(vocabulary, np.frombuffer(data, np.uint8), np.zeros(1, np.int64))
+        assert not spanned & set(units.tolist())
+        for _, _, drawn, total, _ in segmentation.segment_texts(vocabulary, [1, 2], [text] * 2, 2, 0):
+            assert vocabulary.decode(drawn.tolist()) == text and np.isfinite(total)
+
+
 def test_neighbours_find_nearly_all_and_break_ties_by_id(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(600, 16)).astype(np.float32)

@@ -33,6 +33,7 @@ UNIT_BYTES = 48
 SLOT_BITS = 20
 SAMPLES = 2
 NEGLIGIBLE = -20.0
+TEXT_BYTES = 1_000_000
 
 
 class PieceIndex:
@@ -111,18 +112,23 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def _units(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where units start: at texts, at white space after a word, and in longer units every UNIT_BYTES or so."""
+def _units(vocabulary: Vocabulary, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where units start: at texts, at white space after a word, and in long units wherever no piece could span."""
     starts = np.zeros(len(data) + 1, bool)
     starts[text_starts] = True
     starts[1:-1] |= (data[1:] == 32) & (data[:-1] != 32)
     starts[-1] = True
     edges = np.flatnonzero(starts)
-    while len(long := np.flatnonzero(np.diff(edges) > UNIT_BYTES)):
-        cuts = edges[long] + UNIT_BYTES
-        for _ in range(3):
-            cuts = cuts - ((data[cuts] & 0xC0) == 0x80)
-        edges = np.union1d(edges, cuts)
+    sizes = np.diff(edges)
+    long = np.flatnonzero(sizes > UNIT_BYTES)
+    if len(long):
+        sizes = sizes[long]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = np.repeat(edges[long], sizes) + within
+        source, target, _ = Lattice.edges(vocabulary, data[place], np.repeat(sizes, sizes) - within)
+        turns = np.bincount(source + 1, minlength=len(place) + 1) - np.bincount(target, minlength=len(place) + 1)
+        free = (np.cumsum(turns)[: len(place)] == 0) & ((data[place] & 0xC0) != 0x80)
+        edges = np.union1d(edges, place[free])
     return edges
 
 
@@ -135,13 +141,13 @@ class Lattice:
         within = np.arange(sizes.sum()) - np.repeat(first, sizes)
         data = data[np.repeat(starts, sizes) + within]
         left = np.repeat(sizes, sizes) - within
-        source, target, piece = self._edges(vocabulary, data, left)
+        source, target, piece = self.edges(vocabulary, data, left)
         self.first, self.last = first, first + sizes
         self.edge_source, self.edge_target, self.edge_piece = (x.astype(np.int32) for x in (source, target, piece))
         self._weigh(vocabulary.weights[piece], left, len(data))
 
     @staticmethod
-    def _edges(vocabulary: Vocabulary, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def edges(vocabulary: Vocabulary, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Edges of all pieces, and byte by byte through characters that the vocabulary lacks, in order of their source."""
         hasher = RangeHasher(data)
         starts = np.flatnonzero((data & 0xC0) != 0x80)
@@ -165,25 +171,28 @@ class Lattice:
     def _weigh(self, weights: np.ndarray, left: np.ndarray, states: int) -> None:
         """Give each edge its share of the segmentations from its source on.
 
-        ``mass`` sums over all ways from a state to its unit's end.  States
-        are solved by their distance from there, all units at once.
+        ``mass`` is the log of the sum over all ways from a state to its
+        unit's end.  States are solved by their distance from there, all units
+        at once.
         """
         mass = np.zeros(states + 1)
-        weight = np.exp(weights)
-        remaining = left[self.edge_source].astype(np.uint8)
+        remaining = left[self.edge_source]
+        remaining = remaining.astype(np.uint16 if len(left) and left.max() < 1 << 16 else np.int64)
         at_end = self.edge_target - self.edge_source == remaining
         order = np.argsort(remaining, kind="stable")
         bounds = np.searchsorted(remaining[order], np.arange(1, int(remaining.max(initial=0)) + 2))
-        flow = np.empty(len(weight))
+        flow = np.empty(len(weights))
         for low, high in zip(bounds[:-1], bounds[1:]):
             if low == high:
                 continue
             edges = order[low:high]
-            flow[edges] = weight[edges] * np.where(at_end[edges], 1.0, mass[self.edge_target[edges]])
+            flow[edges] = weights[edges] + np.where(at_end[edges], 0.0, mass[self.edge_target[edges]])
             sources = self.edge_source[edges]
             opens = np.flatnonzero(np.diff(sources, prepend=-1))
-            mass[sources[opens]] = np.add.reduceat(flow[edges], opens)
-        share = np.divide(flow, mass[self.edge_source], out=np.zeros_like(flow), where=mass[self.edge_source] > 0)
+            most = np.maximum.reduceat(flow[edges], opens)
+            parts = np.exp(flow[edges] - np.repeat(most, np.diff(np.append(opens, len(edges)))))
+            mass[sources[opens]] = most + np.log(np.add.reduceat(parts, opens))
+        share = np.exp(flow - mass[self.edge_source])
         running = np.cumsum(share)
         self.offsets = np.searchsorted(self.edge_source, np.arange(states + 1))
         before = np.concatenate(([0.0], running))[self.offsets[self.edge_source]]
@@ -317,7 +326,7 @@ def segment_texts(vocabulary: Vocabulary, keys: list[int], texts: list[str], sam
     data = [b" " + text.encode("utf-8", "surrogatepass") for text in texts]
     text_starts = np.concatenate(([0], np.cumsum([len(d) for d in data])))
     joined = np.frombuffer(b"".join(data), np.uint8)
-    edges = _units(joined, text_starts[:-1])
+    edges = _units(vocabulary, joined, text_starts[:-1])
     hashes = RangeHasher(joined).hash(edges[:-1], edges[1:])
     _, where, unit = np.unique(hashes, return_index=True, return_inverse=True)
     lattice = Lattice(vocabulary, joined, edges[:-1][where], edges[1:][where])
@@ -347,7 +356,9 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, samples
     log of the chance that the segmentation would be among the chosen ones,
     given the threshold that the search ended at.  Null and empty texts have
     one segmentation, the lone space put before every text.  Rows that repeat
-    an id and text repeat their segmentations.
+    an id and text repeat their segmentations.  Past a point where a way's own
+    chance falls below e^-20, the search opens no branch: segmentations that
+    leave a likelier way only there are never drawn.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file or default_model_file()))
 
@@ -363,7 +374,7 @@ def sample_segmentations(docs: DataFrame, model_file: str | None = None, samples
                 "log_prob": list(total), "log_inclusion": list(inclusion)}
 
     return map_columns(docs.select("doc_id", "text"), segment,
-                       "doc_id long, sample int, pieces array<int>, log_prob double, log_inclusion double")
+                       "doc_id long, sample int, pieces array<int>, log_prob double, log_inclusion double", TEXT_BYTES)
 
 
 def decode_segmentations(segmentations: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -36,9 +36,9 @@ def stratum(column: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
 
 
-def slices(data) -> Iterator:
-    """An Arrow batch or array in consecutive slices of about SLICE_BYTES; none for an empty one."""
-    rows = max(1, len(data) * SLICE_BYTES // max(1, data.nbytes))
+def slices(data, slice_bytes: int = SLICE_BYTES) -> Iterator:
+    """An Arrow batch or array in consecutive slices of about so many bytes; none for an empty one."""
+    rows = max(1, len(data) * slice_bytes // max(1, data.nbytes))
     return (data.slice(at, rows) for at in range(0, len(data), rows))
 
 
@@ -58,8 +58,9 @@ def release_memory() -> None:
         trim(0)
 
 
-def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
-    """Apply a function to column lists, a slice of about SLICE_BYTES after another.
+def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str,
+                slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Apply a function to column lists, a slice of about ``slice_bytes`` after another.
 
     Only one slice at a time is held as Python objects, and memory is given
     back when a task ends.
@@ -71,7 +72,7 @@ def map_columns(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
         import pyarrow as pa
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(function(part.to_pydict()), schema=columns)
         release_memory()
 
