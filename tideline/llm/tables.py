@@ -22,7 +22,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     executor costs its own tasks only, and Spark knows the table's size.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
