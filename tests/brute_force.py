@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import itertools
 import json
 
 import pyarrow.parquet as pq
@@ -339,3 +340,44 @@ def apply_deletions(f):
                 out.append((m, f.time(m), f.messages[m]["author_id"], post, o["text"],
                             o["lang"] if isinstance(o.get("lang"), str) else None))
     return out
+
+
+def _nouns_of_posts(feed):
+    return {mid: sorted({term for kind, term in feed.terms(mid) if kind == "noun"}) for mid in feed.english}
+
+
+def hourly_top_noun_pairs(feed, k=20):
+    counts = collections.defaultdict(collections.Counter)
+    for mid, nouns in _nouns_of_posts(feed).items():
+        counts[window(feed.time(mid), 3600)].update(itertools.combinations(nouns, 2))
+    for start, pairs in counts.items():
+        best = sorted(pairs.items(), key=lambda pair: (-pair[1], pair[0]))[:k]
+        yield from ((start, rank, a, b, n) for rank, ((a, b), n) in enumerate(best, 1))
+
+
+def noun_cooccurrence_components(feed, min_posts=20):
+    pairs = collections.Counter(pair for nouns in _nouns_of_posts(feed).values() for pair in itertools.combinations(nouns, 2))
+    group = {}
+    for (a, b), n in pairs.items():
+        if n >= min_posts:
+            joined = group.get(a, {a}) | group.get(b, {b})
+            group.update(dict.fromkeys(joined, joined))
+    return [(noun, min(members), len(members)) for noun, members in group.items()]
+
+
+def trending_phrases(base):
+    rows = [(naive(r["publish_time"]), regex.findall(r"[\p{L}\p{N}]+", r["text"].lower())) for r in load(base, "headlines") if r["text"] is not None]
+    for _ in range(2):
+        single = collections.Counter(unit for _, units in rows for unit in units)
+        both = collections.Counter(pair for _, units in rows for pair in zip(units, units[1:]))
+        total, after = sum(single.values()), []
+        for time, units in rows:
+            read = []
+            while units:
+                joins = len(units) > 1 and (n := both[units[0], units[1]]) >= 10 and n * total >= 20 * single[units[0]] * single[units[1]]
+                read.append(" ".join(units[: 1 + joins]))
+                units = units[1 + joins:]
+            after.append((time, read))
+        rows = after
+    found = collections.Counter((window(time, 3600), unit) for time, units in rows for unit in units if " " in unit)
+    return [(*key, n) for key, n in found.items()]

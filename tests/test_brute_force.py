@@ -10,7 +10,8 @@ FEED_CASES = ["english_post_texts", "post_rejects", "reject_counts_per_window",
               "payload_shape_counts", "hashtag_counts", "tag_tokens", "analyze_text", "sentiment_polarity",
               "noun_occurrences", "unknown_word_counts", "top_terms_per_window", "hourly_term_counts",
               "sliding_term_counts", "window_sentiment", "author_sentiment", "sentiment_by_hashtag",
-              "term_bursts", "new_terms", "sliding_term_counts_batch", "daily_trend_report", "apply_deletions"]
+              "term_bursts", "new_terms", "sliding_term_counts_batch", "daily_trend_report", "apply_deletions",
+              "hourly_top_noun_pairs", "noun_cooccurrence_components"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def feed(sf001):
 @pytest.mark.parametrize("name", FEED_CASES)
 def test_feed_job_matches_brute_force(spark, sf001, feed, name):
     got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
-    want = getattr(ref, name)(feed)
+    want = list(getattr(ref, name)(feed))
     ok, diff = same_rows(got, want)
     assert ok, f"{name}: {diff}"
 
@@ -33,7 +34,7 @@ def test_trending_matches_brute_force(spark, sf001, feed, job):
     assert ok, diff
 
 
-@pytest.mark.parametrize("name", ["payload_counts", "word_count"])
+@pytest.mark.parametrize("name", ["payload_counts", "word_count", "trending_phrases"])
 def test_value_counts_match_brute_force(spark, sf001, name):
     got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
     ok, diff = same_rows(got, getattr(ref, name)(sf001))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.plans import alerts, bus, cooccurrence, deletions, extensions, feed, forecast, labels, pairs, readings, summaries, terms, words
+from tideline.plans import alerts, bus, cooccurrence, deletions, extensions, feed, forecast, gauges, headlines, labels, pairs, readings, summaries, tagging, terms, topics, words
 from tideline.session import new_work_dir
 from tideline.sinks import logs
 from tideline.sinks.keyed import VersionedTable
@@ -558,3 +558,25 @@ def hourly_top_noun_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def noun_cooccurrence_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected clusters of nouns that are often mentioned together."""
     return cooccurrence.noun_cooccurrence_components(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def post_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic of every English post, with the words that describe it."""
+    return topics.post_topics(_posts(spark, base_dir))
+
+
+# Headlines and gauges -------------------------------------------------------------
+
+def trending_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names and fixed phrases of several words in headlines, counted per hour."""
+    return headlines.trending_phrases(read_table(spark, base_dir, "headlines"))
+
+
+def context_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Part-of-speech tags of all headline words, each in its context."""
+    return tagging.context_tagger(read_table(spark, base_dir, "headlines"))
+
+
+def reading_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which each gauge kept its level."""
+    return gauges.reading_level_shifts(read_table(spark, base_dir, "gauge_lines"))
