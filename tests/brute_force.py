@@ -10,6 +10,7 @@ import collections
 import datetime as dt
 import itertools
 import json
+import math
 
 import pyarrow.parquet as pq
 import regex
@@ -381,3 +382,42 @@ def trending_phrases(base):
         rows = after
     found = collections.Counter((window(time, 3600), unit) for time, units in rows for unit in units if " " in unit)
     return [(*key, n) for key, n in found.items()]
+
+
+def trend_starters(feed):
+    counts, early, nouns = noun_window_counts(feed, 3600), collections.defaultdict(set), collections.defaultdict(set)
+    for mid in feed.english:
+        author, start = feed.messages[mid]["author_id"], window(feed.time(mid), 3600)
+        for kind, term in feed.terms(mid):
+            if kind == "noun" and author is not None:
+                early[start, term].add(author)
+                nouns[author].add(term)
+    started = collections.Counter()
+    for (start, noun), n in counts.items():
+        before = [(start - dt.timedelta(hours=h), noun) for h in range(1, 7)]
+        if n >= 20 and n >= 3 * sum(counts.get(w, 0) for w in before) / 6:
+            started.update(set().union(*(early.get(w, ()) for w in before)))
+    return [(author, n, len(nouns[author])) for author, n in started.items()]
+
+
+def trend_digest(feed, k=20):
+    """(day, noun) -> number of vectors, and every post's mean product with all of them."""
+    days, found = collections.defaultdict(dict), {}
+    for mid in feed.english:
+        days[(feed.time(mid) + SEOUL).date()][mid] = collections.Counter(t for kind, t in feed.terms(mid) if kind == "noun")
+    for day, posts in days.items():
+        holding = collections.Counter(noun for nouns in posts.values() for noun in nouns)
+        mentions = sum(posts.values(), collections.Counter())
+        for trend, _ in sorted(mentions.items(), key=lambda item: (-item[1], item[0]))[:k]:
+            vectors = {}
+            for mid, nouns in posts.items():
+                vector = {n: w for n in nouns if n != trend and (w := math.log(len(posts) / holding[n]))} if trend in nouns else {}
+                length = math.sqrt(sum(w * w for w in vector.values()))
+                if length:
+                    vectors[mid] = {n: w / length for n, w in vector.items()}
+            total = collections.Counter()
+            for vector in vectors.values():
+                total.update(vector)
+            if vectors:
+                found[day, trend] = len(vectors), {m: sum(w * total[n] for n, w in v.items()) / len(vectors) for m, v in vectors.items()}
+    return found

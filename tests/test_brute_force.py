@@ -11,7 +11,7 @@ FEED_CASES = ["english_post_texts", "post_rejects", "reject_counts_per_window",
               "noun_occurrences", "unknown_word_counts", "top_terms_per_window", "hourly_term_counts",
               "sliding_term_counts", "window_sentiment", "author_sentiment", "sentiment_by_hashtag",
               "term_bursts", "new_terms", "sliding_term_counts_batch", "daily_trend_report", "apply_deletions",
-              "hourly_top_noun_pairs", "noun_cooccurrence_components"]
+              "hourly_top_noun_pairs", "noun_cooccurrence_components", "trend_starters"]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as ref
 from tideline import jobs
 from tideline.operators.graph import connected_groups
-from tideline.plans import forecast, gauges, tagging
+from tideline.plans import forecast, gauges, tagging, topics
 from tideline.plans.cooccurrence import hourly_top_noun_pairs
 
 POSTS = "message_id long, publish_time timestamp, author_id long, payload string"
@@ -109,3 +109,32 @@ def test_periods_of_a_gauge(spark):
     got = gauges.reading_level_shifts(spark.createDataFrame(rows, "line_no long, event_time timestamp, line string")).orderBy("period").collect()
     minutes = [START + dt.timedelta(minutes=m) for m in (0, 9, 10, 19)]
     assert [tuple(r) for r in got] == [(4, 1, minutes[0], minutes[1], 20, 1.0), (4, 2, minutes[2], minutes[3], 20, 9.0)]
+
+
+def test_digest_posts_are_closest_to_all(spark, sf001):
+    feed = ref.Feed(sf001)
+    want, got = ref.trend_digest(feed), {(r.day, r.noun): r for r in jobs.trend_digest(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, (posts, closeness) in want.items():
+        row = got[key]
+        assert row.posts == posts and row.text == feed.english[row.message_id]
+        assert np.isclose(row.closeness, max(closeness.values())) and np.isclose(closeness[row.message_id], row.closeness)
+
+
+def test_topics_explain_unseen_posts_better_than_one_for_all(spark):
+    # Made-up posts: by turns, an hour is about tea or about rain.
+    random, rows = np.random.default_rng(5), []
+    themes = [["tea", "cup", "milk", "sugar"], ["rain", "cloud", "storm", "wind"]]
+    for i in range(3000):
+        hour = i % 24
+        words = [*random.choice(themes[hour // 4 % 2], 3), *random.choice(["we", "like", "it", "now", "very"], 4)]
+        rows.append((i, START + dt.timedelta(hours=hour), 1, json.dumps({"text": " ".join(words), "lang": "en"})))
+    posts = spark.createDataFrame([*rows, (9000, START, 1, json.dumps({"text": "#", "lang": "en"}))], POSTS)
+    words = topics.post_words(posts)
+    model = topics.fit_topics(words.where("message_id % 5 > 0"), topics=2)
+    unseen = words.where("message_id % 5 = 0").join(model.words, "word").join(model.hours, "hour")
+    mixed = F.aggregate(F.zip_with("log_chance", "log_share", lambda a, b: F.exp(a + b)), F.lit(0.0), lambda a, b: a + b)
+    gain = unseen.agg(F.avg(F.log(mixed) - F.log("share"))).first()[0]
+    assigned = topics.post_topics(posts, topics=2).collect()
+    by_theme = [{r.topic for r in assigned if r.message_id < 9000 and r.message_id % 24 // 4 % 2 == theme} for theme in (0, 1)]
+    assert gain > 0.01 and len(assigned) == 3001 and len(by_theme[0]) == len(by_theme[1]) == 1 and by_theme[0] != by_theme[1]

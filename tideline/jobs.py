@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.plans import alerts, bus, cooccurrence, deletions, extensions, feed, forecast, gauges, headlines, labels, pairs, readings, summaries, tagging, terms, topics, words
+from tideline.plans import (alerts, bus, cooccurrence, deletions, digest, extensions, feed, forecast, gauges, headlines, labels, pairs,
+                            readings, summaries, tagging, terms, topics, words)
 from tideline.session import new_work_dir
 from tideline.sinks import logs
 from tideline.sinks.keyed import VersionedTable
@@ -565,6 +566,16 @@ def post_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.post_topics(_posts(spark, base_dir))
 
 
+def trend_starters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that mention nouns shortly before these break out."""
+    return digest.trend_starters(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
+def trend_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day's leading nouns, the one post that best stands for all that mention them."""
+    return digest.trend_digest(_posts(spark, base_dir), _lexicon(spark, base_dir))
+
+
 # Headlines and gauges -------------------------------------------------------------
 
 def trending_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -580,3 +591,21 @@ def context_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
 def reading_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The periods in which each gauge kept its level."""
     return gauges.reading_level_shifts(read_table(spark, base_dir, "gauge_lines"))
+
+
+# Watching streams -------------------------------------------------------------
+
+def publisher_silence_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic; return an alarm for every silence of a service beyond its usual rhythm."""
+    from tideline.streaming import watch
+
+    return watch.run_silence_alarms(spark, base_dir, new_work_dir(spark, "silence_alarms"))
+
+
+def deletion_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed; return how long the posts that deletion notices withdraw stayed up."""
+    from tideline.streaming import watch
+
+    out = new_work_dir(spark, "deletion_delays")
+    watch.run_deletion_matches(spark, base_dir, out)
+    return watch.deletion_delay_table(spark, out)
