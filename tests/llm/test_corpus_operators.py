@@ -304,3 +304,13 @@ def test_graph_finds_neighbours_when_upper_levels_take_several_batches():
     found, _ = graph.search(asked, neighbours.SEARCH_BEAM)
     nearest = np.argsort(-(asked @ vectors.T), axis=1)[:, :20]
     assert np.mean([len(np.intersect1d(f, n)) / 20 for f, n in zip(found, nearest)]) >= 0.9
+
+
+def test_recall_in_the_largest_shard():
+    vectors = np.random.default_rng(9).standard_normal((neighbours.SHARD_VECTORS, 64)).astype(np.float32)
+    graph = neighbours.Graph(vectors).build()
+    found, _ = graph.search(vectors[:200], neighbours.SEARCH_BEAM)
+    scores = vectors[:200] @ vectors.T
+    scores[np.arange(200), np.arange(200)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([np.isin(want, got).mean() for want, got in zip(best, found)]) >= 0.9

@@ -6,6 +6,11 @@ vectors share a node that lists their smallest ids.  The index is a table with
 a row per node: its vector, its ids, and its neighbours on all levels as one
 flat array.  A query runs through the graphs of all shards, and the best of
 the shards' answers are its result.
+
+A wider search finds more of the true neighbours, and a larger shard hides more
+of them.  ``SEARCH_BEAM`` finds over 0.9 of them in a shard of
+``SHARD_VECTORS`` random vectors of uneven length, which are harder to search
+than embeddings.  Such a shard takes about 25 MB in a task.
 """
 
 from __future__ import annotations
@@ -22,11 +27,11 @@ from tideline.llm.tables import count_rows, materialize
 from tideline.session import ship_package
 
 SHARDS = 12
-SHARD_VECTORS = 500_000
+SHARD_VECTORS = 6_000
 LINKS = 16
 LEVEL_FACTOR = 16
 BUILD_BEAM = 48
-SEARCH_BEAM = 96
+SEARCH_BEAM = 256
 EXPAND = 4
 BATCH = 256
 
