@@ -1,13 +1,13 @@
 """Typed appends and keyed merges: creation, reruns, splits and refusals."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tideline.plans import pairs, summaries
-from tideline.sinks.keyed import VersionedTable
 from tideline.sinks.tables import SchemaMismatch, append_rows
 
 LINES = [(1, 1, "2016-08-01 14:18:00,1,-9.3,3,0.3"), (2, 1, "2016-08-01 14:18:00,2,-2.3,1,0.3"),
@@ -39,9 +39,9 @@ def test_append_refuses_other_columns(spark):
 
 def test_upsert_is_idempotent_and_split_independent(spark):
     base = tempfile.mkdtemp(prefix="upsert-")
-    one = VersionedTable(spark, base + "/one", summaries.UPSERT_SCHEMA)
+    one = summaries.keyed_summaries(spark, base + "/one")
     summaries.merge_summaries(one, lines_df(spark))
-    split = VersionedTable(spark, base + "/split", summaries.UPSERT_SCHEMA)
+    split = summaries.keyed_summaries(spark, base + "/split")
     summaries.merge_summaries(split, lines_df(spark).filter("batch_id = 2"))
     summaries.merge_summaries(split, lines_df(spark).filter("batch_id = 1"))
     summaries.merge_summaries(split, lines_df(spark).filter("batch_id = 1"))
@@ -85,3 +85,15 @@ def test_a_merge_that_died_before_its_marker_leaves_no_trace(spark):
     assert {r.key: (r.value, r.updates) for r in table.table.read().collect()} == {"k": ("a", 1)}
     table.merge(df)
     assert {r.key: (r.value, r.updates) for r in table.table.read().collect()} == {"k": ("b", 2)}
+
+
+def test_a_small_merge_writes_only_its_buckets(spark):
+    table = summaries.keyed_summaries(spark, tempfile.mkdtemp(prefix="buckets-"))
+    days = [(i, 1, f"2016-08-01 {i // 60:02d}:{i % 60:02d}:00,1,1,1,1") for i in range(300)]
+    summaries.merge_summaries(table, lines_df(spark, days))
+    merged = summaries.merge_summaries(table, lines_df(spark, [(900, 2, "2016-08-01 00:07:00,1,5,5,1")]))
+    _, first, every = table.committed()[0]
+    _, second, touched = table.committed()[1]
+    files = [glob.glob(f"{table.base}/{folder}/rows/**/*.parquet", recursive=True) for folder in (first, second)]
+    assert len(every) == len(files[0]) > 8 and len(touched) == len(files[1]) == 1
+    assert merged.count() == 300 and merged.where("count = 5").count() == 1

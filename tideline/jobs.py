@@ -15,7 +15,6 @@ from tideline.plans import (alerts, bus, cooccurrence, deletions, digest, extens
                             readings, summaries, tagging, terms, topics, words)
 from tideline.session import new_work_dir
 from tideline.sinks import logs
-from tideline.sinks.keyed import VersionedTable
 from tideline.sinks.logs import write_log
 from tideline.sinks.tables import store_rows
 from tideline.sources import read_table
@@ -302,7 +301,7 @@ def summary_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def summary_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every batch into a new keyed summary table and return it."""
-    table = VersionedTable(spark, new_work_dir(spark, "summary_upsert"), summaries.UPSERT_SCHEMA)
+    table = summaries.keyed_summaries(spark, new_work_dir(spark, "summary_upsert"))
     for batch in summaries.load_batches(_summaries(spark, base_dir)):
         summaries.merge_summaries(table, batch)
     return table.read()

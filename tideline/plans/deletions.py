@@ -38,16 +38,17 @@ class StoredPosts:
     """Posts kept under ``base``, merged in increments of the feed."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.table = VersionedTable(spark, base, POSTS_SCHEMA)
+        self.table = VersionedTable(spark, base, POSTS_SCHEMA, ["post_id"])
 
     def merge(self, posts: DataFrame) -> DataFrame:
         """Add an increment's posts, drop all that any notice so far withdraws, and return the stored posts.
 
         The order of increments and repeated ones make no difference.
         """
-        notices = withdrawn_ids(posts)
+        notices, new = withdrawn_ids(posts), posts_with_ids(posts)
         withdrawn = self.table.read_parts("withdrawn", NOTICES_SCHEMA).unionByName(notices)
-        kept = (self.table.read().unionByName(posts_with_ids(posts)).join(withdrawn, "post_id", "left_anti")
+        touched = self.table.touched(new.select("post_id").unionByName(notices))
+        kept = (self.table.read(touched).unionByName(new).join(withdrawn, "post_id", "left_anti")
                 .dropDuplicates(["message_id"]))
-        self.table.write_next(kept, {"withdrawn": notices})
+        self.table.write_next(kept, touched, {"withdrawn": notices})
         return self.table.read()

@@ -80,7 +80,7 @@ def assign_windows(lines: DataFrame, seconds: int = 5) -> DataFrame:
 class LatestValueTable:
     """A keyed table of the current value per key, merged in increments.
 
-    Each merge commits the new snapshot (key, value, event_time, line_no,
+    Each merge commits the buckets of keys it touches (key, value, event_time, line_no,
     updates) together with a ledger delta: the line numbers it counted.
     Merging an increment again, or increments in another order or split,
     gives the same table, because lines already in the ledger are skipped.
@@ -101,7 +101,7 @@ class LatestValueTable:
                              StructField("event_time", TimestampType()), StructField("line_no", LongType()),
                              StructField("updates", LongType())])
         self.ledger_schema = StructType([StructField("bucket", LongType()), StructField("line_no", LongType())])
-        self.table = VersionedTable(spark, base, schema)
+        self.table = VersionedTable(spark, base, schema, ["key"])
 
     def merge(self, lines: DataFrame) -> DataFrame:
         rows = parsed_pairs(lines).dropDuplicates(["line_no"])
@@ -113,13 +113,14 @@ class LatestValueTable:
         low, high = rows.agg(F.min("bucket"), F.max("bucket")).first()
         seen = self.table.read_parts("ledger", self.ledger_schema).filter(F.col("bucket").between(F.lit(low), F.lit(high)))
         fresh = rows.join(seen, ["bucket", "line_no"], "left_anti").checkpoint(eager=True)
-        new_state = _latest_of_rows(fresh).unionByName(self.table.read())
+        touched = self.table.touched(fresh)
+        new_state = _latest_of_rows(fresh).unionByName(self.table.read(touched))
         last = F.max_by(F.struct("value", "event_time", "line_no"), F.struct("event_time", "line_no"))
         merged = (new_state.groupBy("key").agg(last.alias("_l"), F.sum("updates").alias("updates"))
                   .select("key", "_l.value", "_l.event_time", "_l.line_no", "updates"))
         ledger = (fresh.select("bucket", "line_no").repartitionByRange("bucket")
                   .sortWithinPartitions("bucket", "line_no"))
-        self.table.write_next(merged, {"ledger": ledger})
+        self.table.write_next(merged, touched, {"ledger": ledger})
         return self.table.read()
 
 

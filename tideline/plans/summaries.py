@@ -113,6 +113,11 @@ def upsert_reduce(rows: DataFrame) -> DataFrame:
         "date", "category", "_l.sum", "_l.count", "_l.avg", "_l.batch_id", "_l.line_no")
 
 
+def keyed_summaries(spark: SparkSession, base: str) -> VersionedTable:
+    """The keyed summary table at ``base``."""
+    return VersionedTable(spark, base, UPSERT_SCHEMA, ["date", "category"])
+
+
 def merge_summaries(table: VersionedTable, lines: DataFrame, one_label: str = "one",
                     other_label: str = "other") -> DataFrame:
     """Merge parsed lines into the keyed summary table; returns the new snapshot.
@@ -121,8 +126,8 @@ def merge_summaries(table: VersionedTable, lines: DataFrame, one_label: str = "o
     leaves the same table.
     """
     new_rows = summary_rows(lines, one_label, other_label).select(*[f.name for f in UPSERT_SCHEMA.fields])
-    merged = upsert_reduce(table.read().unionByName(new_rows))
-    table.write_next(merged)
+    touched = table.touched(new_rows)
+    table.write_next(upsert_reduce(table.read(touched).unionByName(new_rows)), touched)
     return table.read()
 
 
