@@ -19,10 +19,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Later steps start from files that every executor can reach, so a lost
-    executor costs its own tasks only, and Spark knows the table's size.
+    executor costs its own tasks only, and Spark knows the table's size.  The
+    shuffle files behind it are then of no use; Spark deletes them once the
+    driver's JVM has collected their plan, so that is asked for here.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
