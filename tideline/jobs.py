@@ -241,7 +241,7 @@ def window_category_stats(spark: SparkSession, base_dir: str, log_dir: str | Non
     """Count, sum and mean per category and 5-second window; rejected lines
     go to ``log_dir/rejects``, every parsed row to ``log_dir/passed`` and one
     report line per result row to ``log_dir/lines``."""
-    lines = _readings(spark, base_dir)
+    lines = store_rows(readings.parse_measurements(_readings(spark, base_dir)), new_work_dir(spark, "parsed-readings"))
     log_dir = log_dir or new_work_dir(spark, "window_category_stats-log")
     result = store_rows(readings.window_category_stats(lines), new_work_dir(spark, "window_category_stats"))
     readings.measurement_rejects(lines).write.mode("append").parquet(f"{log_dir}/rejects")

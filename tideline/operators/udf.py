@@ -63,20 +63,29 @@ def apply_per_window_group(df: DataFrame, key: str, ts: str, seconds: int,
         for (k, start), rows in frame.groupby(group_cols, sort=False, dropna=False):
             yield fn(k, start, rows["window_end"].iloc[0], rows)
 
+    def of_group(frame: pd.DataFrame, group: pd.Series) -> pd.Series:
+        return (frame[group_cols].eq(group) | (frame[group_cols].isna() & group.isna())).all(axis=1)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+        """A group's pieces are kept as they come and joined once, when the group ends."""
+        pieces: list[pd.DataFrame] = []
+        for frame in batches:
+            whole: list[pd.DataFrame] = []
+            if pieces and not frame.empty:
+                goes_on = of_group(frame, pieces[0][group_cols].iloc[0])
+                pieces.append(frame[goes_on])
+                frame = frame[~goes_on]
             if frame.empty:
                 continue
-            last = frame[group_cols].iloc[-1]
-            same = frame[group_cols].eq(last) | (frame[group_cols].isna() & last.isna())
-            tail = same.all(axis=1)
-            carry = frame[tail]
-            done = list(reduce(frame[~tail]))
+            if pieces:
+                whole.append(pd.concat(pieces, ignore_index=True))
+            tail = of_group(frame, frame[group_cols].iloc[-1])
+            pieces = [frame[tail]]
+            whole.append(frame[~tail])
+            done = [result for part in whole for result in reduce(part)]
             if done:
                 yield pd.concat(done, ignore_index=True)[out_schema.fieldNames()]
-        if carry is not None and not carry.empty:
-            yield pd.concat(list(reduce(carry)), ignore_index=True)[out_schema.fieldNames()]
+        if pieces:
+            yield pd.concat(list(reduce(pd.concat(pieces, ignore_index=True))), ignore_index=True)[out_schema.fieldNames()]
 
     return ordered.mapInPandas(run, out_schema)

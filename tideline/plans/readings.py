@@ -17,7 +17,13 @@ from tideline.operators.windows import with_window
 
 
 def parse_measurements(lines: DataFrame) -> DataFrame:
-    """Every line typed, or with the first failed check as reason."""
+    """Every line typed, or with the first failed check as reason.
+
+    A table of parsed lines passes as it is, so that jobs with several outputs
+    can parse once and store the rows.
+    """
+    if "reason" in lines.columns:
+        return lines
     pieces = split_fields(F.col("line"))
     df = lines.select("line_no", "event_time", pieces.alias("_p"))
     cat_text, point_text = piece(F.col("_p"), 0), piece(F.col("_p"), 1)

@@ -26,7 +26,7 @@ from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.plans.terms import first_windows, sliding_counts
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import file_sink, read_batches, run, write_batch_folder
+from tideline.streaming.runner import DEDUP_HORIZON, file_sink, read_batches, run, write_batch_folder
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
@@ -72,25 +72,30 @@ def _paths(base: str) -> dict[str, str]:
             "checkpoint": f"{base}/_checkpoints/feed"}
 
 
+def one_text() -> list:
+    """What a classified message needs from here on: the payload if it is refused, else the lower-cased text."""
+    refused = F.col("reason").isNotNull()
+    return ["message_id", "publish_time", "reason", F.when(refused, F.col("payload")).alias("payload"),
+            F.when(~refused, fold_lower(F.col("text"))).alias("text")]
+
+
 def run_trending_terms(spark: SparkSession, base_dir: str, out_dir: str, seconds: int = 30,
-                       watermark_delay: str | None = None, trigger: dict | None = None,
+                       watermark_delay: str | None = DEDUP_HORIZON, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> None:
     """Run the counting stream over the ``posts`` files in ``base_dir``.
 
     Each message is parsed once and deduplicated by message_id (the only
-    streaming state).  Every micro-batch then writes its refused messages
+    streaming state, kept for ``watermark_delay``; None: for ever).  Every micro-batch then writes its refused messages
     to ``out_dir/rejects`` and its noun and adjective counts per window to
     ``out_dir/noun`` and ``out_dir/adj``, one folder per batch attempt;
     ``trending_tables`` adds the batches up.  Counting needs no state, so
-    every row counts whatever its arrival order.  With ``watermark_delay``
-    the deduplication keeps message ids only that long.  Restarting with
-    the same ``out_dir`` resumes from the checkpoint.
+    rows count whatever their order within the delay.  Restarting with the
+    same ``out_dir`` resumes from the checkpoint.
     """
     paths = _paths(out_dir)
     posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
     lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
-    feed = classify_posts(posts).select("message_id", "publish_time", "payload", "reason",
-                                        fold_lower(F.col("text")).alias("text"))
+    feed = classify_posts(posts).select(*one_text())
     if watermark_delay:
         feed = feed.withWatermark("publish_time", watermark_delay).dropDuplicatesWithinWatermark(["message_id"])
     else:
