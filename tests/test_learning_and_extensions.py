@@ -71,6 +71,20 @@ def test_polarity_settles_on_a_small_graph(spark):
         learning.lexicon_polarity_propagation(spark, posts, lex, tolerance=1e-9, most_rounds=2)
 
 
+def test_a_round_of_scores_leaves_the_word_post_table_in_place(spark):
+    # Post 1 has lexicon scores 1.0 and 0.0, post 2 has none; "pier" is in both, "quay" only in post 2.
+    unscored = spark.createDataFrame([(1, "pier", 1.0, 2), (2, "pier", 0.0, 0), (2, "quay", 0.0, 0)],
+                                     "message_id long, word string, fixed_sum double, fixed_count long")
+    many = spark.range(100_000).selectExpr("concat('w', id) AS word", "0.0D AS score")
+    first = learning.spread_scores(unscored, many.limit(0))
+    assert [tuple(r) for r in first.collect()] == [("pier", 0.5, None)]
+    second = {r.word: (r.score, r.old) for r in learning.spread_scores(unscored, first).collect()}
+    assert second == {"pier": (0.5, 0.5), "quay": (0.5, None)}
+    # However small Spark takes it to be, the larger table is never broadcast.
+    plan = learning.spread_scores(unscored, many)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan and "BuildLeft" not in plan
+
+
 def test_flat_map_rows_emits_zero_one_or_many(spark):
     df = spark.createDataFrame([(1, "a b c"), (2, ""), (3, "x")], "id long, text string")
     out = flat_map_rows(df, lambda row: ((row["id"], w) for w in row["text"].split()), "id long, word string")

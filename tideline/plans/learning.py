@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.text import is_link_or_hash, rule_tag
 from tideline.operators.features import fold_of, hashed, suffix_terms, text_terms
 from tideline.operators.posts import english_posts, post_analysis, readable_posts, tag_tokens
 from tideline.plans.labels import label_consensus
+from tideline.sinks.tables import store_rows
 
 LANGUAGES = ("en", "es", "fr", "de", "ja", "ko")
 
@@ -125,37 +126,50 @@ def lexicon_polarity_propagation(spark: SparkSession, posts: DataFrame, lexicon:
     until no word moves by more than ``tolerance``; scores that have not
     settled after ``most_rounds`` are an error.
     Words meet through posts (a word-post table), so no word pairs are
-    formed.  Each round's scores are checkpointed to cut the lineage.
+    formed.  What the lexicon's words add to a post never changes and is
+    summed up once.  Each round's scores are checkpointed to cut the lineage.
 
     Returns word, score, source ('lexicon' or 'propagated'), posts.
     """
-    from tideline.session import checkpoint_root
+    from tideline.session import checkpoint_root, new_work_dir
 
     checkpoint_root(spark)
     toks = tag_tokens(english_posts(posts).select("message_id", "text"), lexicon)
-    links = (toks.filter(~is_link_or_hash(F.col("token")))
-             .select("message_id", F.col("token").alias("word")).distinct())
-    links = links.checkpoint(eager=True)
-    fixed = lexicon.filter(F.col("score").isNotNull()).select("word", F.col("score").alias("fixed"))
-    scores = fixed.select("word", F.col("fixed").alias("score"))
+    words = (toks.filter(~is_link_or_hash(F.col("token")))
+             .select("message_id", F.col("token").alias("word"), F.col("score").alias("fixed")).distinct())
+    links = store_rows(words, new_work_dir(spark, "word-posts"))
+    post = Window.partitionBy("message_id")
+    unscored = store_rows(
+        links.select("message_id", "word", "fixed", F.coalesce(F.sum("fixed").over(post), F.lit(0.0)).alias("fixed_sum"),
+                     F.count("fixed").over(post).alias("fixed_count")).filter(F.col("fixed").isNull()).drop("fixed"),
+        new_work_dir(spark, "unscored-word-posts"))
+    scores = spark.createDataFrame([], "word string, score double")
     for _ in range(most_rounds):
-        post_scores = (links.join(scores, "word")
-                       .groupBy("message_id").agg(F.avg("score").alias("post_score")))
-        learned = (links.join(post_scores, "message_id")
-                   .groupBy("word").agg(F.avg("post_score").alias("learned")))
-        new = (learned.join(fixed, "word", "full_outer")
-               .select("word", F.coalesce(F.col("fixed"), F.col("learned")).alias("score")))
-        new = new.checkpoint(eager=True)
-        moved = (new.join(scores.withColumnRenamed("score", "old"), "word", "left")
-                 .agg(F.max(F.abs(F.col("score") - F.coalesce(F.col("old"), F.lit(0.0)))).alias("m"))
-                 .first()["m"])
-        scores = new
+        scores = spread_scores(unscored, scores).checkpoint(eager=True)
+        moved = scores.agg(F.max(F.abs(F.col("score") - F.coalesce(F.col("old"), F.lit(0.0)))).alias("m")).first()["m"]
         if moved is None or moved <= tolerance:
             break
     else:
         raise RuntimeError(f"polarity scores still move by {moved} after {most_rounds} rounds")
     counts = links.groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
-    return (scores.join(fixed, "word", "left").join(counts, "word", "left")
-            .select("word", "score",
-                    F.when(F.col("fixed").isNotNull(), F.lit("lexicon")).otherwise(F.lit("propagated")).alias("source"),
-                    F.coalesce(F.col("posts"), F.lit(0)).alias("posts")))
+    fixed = lexicon.filter(F.col("score").isNotNull()).select("word", "score", F.lit("lexicon").alias("source"))
+    return (fixed.unionByName(scores.select("word", "score", F.lit("propagated").alias("source")))
+            .join(counts, "word", "left")
+            .select("word", "score", "source", F.coalesce(F.col("posts"), F.lit(0)).alias("posts")))
+
+
+def spread_scores(unscored: DataFrame, scores: DataFrame) -> DataFrame:
+    """One round: the next score of every word that shares a post with a scored word, and its old one.
+
+    ``unscored`` has a row per post and word without a lexicon score, with the
+    sum and number of the post's lexicon scores.  It is the larger table and
+    stays where it is: only ``scores``, a row per word, may be sent to all tasks.
+    """
+    post = Window.partitionBy("message_id")
+    total = F.col("fixed_sum") + F.coalesce(F.sum("score").over(post), F.lit(0.0))
+    scored = F.col("fixed_count") + F.count("score").over(post)
+    posts = unscored.join(scores.select("word", "score"), "word", "left").select(
+        "word", "score", total.alias("total"), scored.alias("scored"))
+    return (posts.filter("scored > 0").groupBy("word")
+            .agg(F.avg(F.col("total") / F.col("scored")).alias("next"), F.max("score").alias("old"))
+            .select("word", F.col("next").alias("score"), "old"))
