@@ -3,10 +3,12 @@
 import datetime as dt
 import glob
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tideline import jobs
 from tideline.plans import pairs, summaries
 from tideline.sinks.tables import SchemaMismatch, append_rows
 
@@ -97,3 +99,33 @@ def test_a_small_merge_writes_only_its_buckets(spark):
     files = [glob.glob(f"{table.base}/{folder}/rows/**/*.parquet", recursive=True) for folder in (first, second)]
     assert len(every) == len(files[0]) > 8 and len(touched) == len(files[1]) == 1
     assert merged.count() == 300 and merged.where("count = 5").count() == 1
+
+
+def jobs_of(spark, action):
+    """The number of Spark jobs that ``action`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def summary_folder(spark, batches):
+    """A folder with made-up summary lines: three a batch, one of them unreadable, the latest batch first."""
+    rows = [(3 * b + i, b, f"2016-08-01 00:{b % 60:02d}:00,{i},{b},{b},1" if i else "bad")
+            for b in reversed(range(batches)) for i in range(3)]
+    base = tempfile.mkdtemp(prefix="batches-")
+    lines_df(spark, rows).write.parquet(base + "/summary_lines.parquet")
+    return base
+
+
+def test_many_small_batches_load_in_as_many_jobs_as_few(spark):
+    few, many = summary_folder(spark, 2), summary_folder(spark, 40)
+    assert jobs_of(spark, lambda: jobs.summary_table_load(spark, many)) <= jobs_of(spark, lambda: jobs.summary_table_load(spark, few)) + 2
+    path = tempfile.mkdtemp(prefix="summary-") + "/table"
+    table = summaries.summary_table_load(spark, spark.read.parquet(many + "/summary_lines.parquet"), path)
+    assert table.count() == 80 and spark.read.parquet(path + "_rejects").count() == 40
+    stored = [r.batch_id for file in sorted(glob.glob(path + "/*.parquet")) for r in spark.read.parquet(file).collect()]
+    assert stored == sorted(stored)

@@ -17,7 +17,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 from tideline.functions.delimited import field_count, parse_double, parse_int32, piece, split_fields
 from tideline.functions.time import parse_local_datetime_utc, utc_day
 from tideline.sinks.keyed import VersionedTable
-from tideline.sinks.tables import append_rows, ensure_table
+from tideline.sinks.tables import append_rows
 
 SUMMARY_SCHEMA = StructType([
     StructField("line_no", LongType()), StructField("batch_id", LongType()),
@@ -70,9 +70,12 @@ def load_summaries(lines: DataFrame, table_path: str, one_label: str = "one",
     """Append the parsed lines to the summary table (created on first use)
     and the refused lines, with their reason, to ``<table>_rejects``.
 
+    The lines may belong to any number of load batches.  Each batch is appended
+    after those with smaller ids, all in one write, so that many small batches
+    take no longer than a few large ones.
     Loads append: loading the same lines again adds them again.
     """
-    parsed = parse_summaries(lines, one_label, other_label)
+    parsed = parse_summaries(lines, one_label, other_label).sort("batch_id", "line_no")
     good = parsed.filter(F.col("reason").isNull()).select(*[f.name for f in SUMMARY_SCHEMA.fields])
     bad = parsed.filter(F.col("reason").isNotNull()).select(*[f.name for f in REJECT_SCHEMA.fields])
     append_rows(good, table_path, SUMMARY_SCHEMA)
@@ -87,11 +90,9 @@ def load_batches(lines: DataFrame) -> list[DataFrame]:
 
 def summary_table_load(spark: SparkSession, lines: DataFrame, table_path: str,
                        one_label: str = "one", other_label: str = "other") -> DataFrame:
-    """Load ``lines`` into the table at ``table_path``, one batch after the
-    other in increasing order, and return the table."""
-    for batch in load_batches(lines):
-        load_summaries(batch, table_path, one_label, other_label)
-    ensure_table(spark, table_path, SUMMARY_SCHEMA)
+    """Load the batches of ``lines`` into the table at ``table_path``, in
+    increasing order, and return the table."""
+    load_summaries(lines, table_path, one_label, other_label)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(table_path)
 
 
