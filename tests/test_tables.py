@@ -129,3 +129,9 @@ def test_many_small_batches_load_in_as_many_jobs_as_few(spark):
     assert table.count() == 80 and spark.read.parquet(path + "_rejects").count() == 40
     stored = [r.batch_id for file in sorted(glob.glob(path + "/*.parquet")) for r in spark.read.parquet(file).collect()]
     assert stored == sorted(stored)
+
+
+def test_many_small_batches_merge_in_as_many_jobs_as_few(spark):
+    few, many = summary_folder(spark, 2), summary_folder(spark, 40)
+    assert jobs_of(spark, lambda: jobs.summary_upsert(spark, many)) <= jobs_of(spark, lambda: jobs.summary_upsert(spark, few)) + 2
+    assert jobs.summary_upsert(spark, many).count() == 80

@@ -82,12 +82,6 @@ def load_summaries(lines: DataFrame, table_path: str, one_label: str = "one",
     append_rows(bad, table_path.rstrip("/") + "_rejects", REJECT_SCHEMA)
 
 
-def load_batches(lines: DataFrame) -> list[DataFrame]:
-    """The lines of each load batch, in increasing order of ``batch_id`` (one entry per load)."""
-    ids = sorted(row.batch_id for row in lines.select("batch_id").distinct().collect())
-    return [lines.filter(F.col("batch_id") == batch) for batch in ids]
-
-
 def summary_table_load(spark: SparkSession, lines: DataFrame, table_path: str,
                        one_label: str = "one", other_label: str = "other") -> DataFrame:
     """Load the batches of ``lines`` into the table at ``table_path``, in
@@ -123,8 +117,9 @@ def merge_summaries(table: VersionedTable, lines: DataFrame, one_label: str = "o
                     other_label: str = "other") -> DataFrame:
     """Merge parsed lines into the keyed summary table; returns the new snapshot.
 
-    The merge is idempotent: merging a batch again, or in another split,
-    leaves the same table.
+    The lines may belong to any number of load batches: of each key, the last
+    line of the latest batch stays.  The merge is idempotent: merging a batch
+    again, or in another split, leaves the same table.
     """
     new_rows = summary_rows(lines, one_label, other_label).select(*[f.name for f in UPSERT_SCHEMA.fields])
     touched = table.touched(new_rows)
