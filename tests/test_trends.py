@@ -13,6 +13,7 @@ from tideline import jobs
 from tideline.operators.graph import connected_groups
 from tideline.plans import forecast, gauges, tagging, topics
 from tideline.plans.cooccurrence import hourly_top_noun_pairs
+from tideline.plans.digest import trend_digest
 
 POSTS = "message_id long, publish_time timestamp, author_id long, payload string"
 START = dt.datetime(2026, 3, 2)
@@ -121,6 +122,15 @@ def test_digest_posts_are_closest_to_all(spark, sf001):
         assert np.isclose(row.closeness, max(closeness.values())) and np.isclose(closeness[row.message_id], row.closeness)
 
 
+def test_digest_reads_texts_of_chosen_posts_only(spark):
+    posts = made_up_posts(spark, ["harbor pier", "harbor quay", "harbor pier boat", "storm"])
+    digest = trend_digest(posts, lexicon(spark), k=1)
+    assert [(r.noun, r.posts, r.text) for r in digest.collect()] == [("harbor", 3, "harbor pier boat")]
+    plan = digest._jdf.queryExecution().optimizedPlan().toString()
+    # Payloads are parsed above the join that leaves out all other posts.
+    assert 0 < plan.find("Generate") < plan.find("LeftSemi")
+
+
 def test_topics_explain_unseen_posts_better_than_one_for_all(spark):
     # Made-up posts: by turns, an hour is about tea or about rain.
     random, rows = np.random.default_rng(5), []

@@ -65,7 +65,18 @@ def trend_digest(posts: DataFrame, lexicon: DataFrame, k: int = 20, zone: str =
     products = (vectors.join(total, ["day", "trend", "noun"]).groupBy("day", "trend", "message_id")
                 .agg(F.sum(F.col("weight") * F.col("total")).alias("product")))
     best = products.groupBy("day", "trend").agg(F.max(F.struct("product", "message_id")).alias("best"))
-    chosen = best.join(sizes, ["day", "trend"]).select("day", F.col("trend").alias("noun"), "posts", "best.message_id",
-                                                       (F.col("best.product") / F.col("posts")).alias("closeness"))
-    return chosen.join(english_posts(posts).select("message_id", "text"), "message_id").select(
+    chosen = store_rows(best.join(sizes, ["day", "trend"]).select("day", F.col("trend").alias("noun"), "posts", "best.message_id",
+                                                                  (F.col("best.product") / F.col("posts")).alias("closeness")),
+                        new_work_dir(posts.sparkSession, "chosen-posts"))
+    return with_texts(chosen, posts)
+
+
+def with_texts(chosen: DataFrame, posts: DataFrame) -> DataFrame:
+    """The digest's rows with the texts of their posts.
+
+    Other posts are left out before their payloads are read: Spark takes
+    parsed texts for much smaller than they are, and would broadcast them all.
+    """
+    wanted = posts.join(chosen.select("message_id"), "message_id", "left_semi")
+    return chosen.join(english_posts(wanted).select("message_id", "text"), "message_id").select(
         "day", "noun", "posts", "message_id", "text", "closeness")
