@@ -72,6 +72,29 @@ def test_closed_trending_windows_are_written_once(spark):
     assert got.groupBy("kind", "date", "term").count().filter("count > 1").count() == 0
 
 
+def test_closed_trending_windows_keep_their_state_in_few_partitions(spark):
+    base = tempfile.mkdtemp(prefix="feed-")
+    out = tempfile.mkdtemp(prefix="closed-")
+    spark.createDataFrame([("fast", "ADJ", 1.0)], "word string, tag string, score double").write.parquet(
+        os.path.join(base, "lexicon.parquet"))
+    # Posts made up for the test.
+    spark.createDataFrame([(1, T0, 1, '{"text":"fast spark","lang":"en"}'),
+                           (2, T0 + dt.timedelta(seconds=100), 1, '{"text":"end","lang":"en"}')],
+                          "message_id long, publish_time timestamp, author_id long, payload string") \
+        .coalesce(1).write.parquet(os.path.join(base, "posts.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = trending.run_trending_terms_closed(spark, base, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r.kind, r.term): r["count"] for r in got.collect()} == {("noun", "spark"): 1, ("adj", "fast"): 1}
+    for step in ("0", "1"):
+        partitions = [name for name in os.listdir(f"{out}/_checkpoints/closed/state/{step}") if name.isdigit()]
+        assert len(partitions) == 12
+
+
 def test_tap_counts_rows_in_the_same_pass(spark):
     df, seen = tap(spark.range(10), "rows")
     assert df.filter("id % 2 = 0").count() == 5

@@ -26,7 +26,8 @@ from tideline.operators.posts import classify_posts, tag_tokens
 from tideline.plans.terms import first_windows, sliding_counts
 from tideline.sinks.tables import path_exists
 from tideline.sources import read_stream
-from tideline.streaming.runner import DEDUP_HORIZON, file_sink, read_batches, run, write_batch_folder
+from tideline.streaming.runner import (DEDUP_HORIZON, few_state_partitions, file_sink, finish, read_batches, run,
+                                       write_batch_folder)
 
 SEOUL = "Asia/Seoul"
 NOUN_SCHEMA = StructType([StructField("date", TimestampNTZType()), StructField("noun", StringType()),
@@ -152,14 +153,18 @@ def run_trending_terms_closed(spark: SparkSession, base_dir: str, out_dir: str,
     Each window is written once, when the watermark passes its end; posts
     older than the watermark are dropped.  Returns the closed-window table.
     """
-    posts = read_stream(spark, base_dir, "posts", max_files_per_trigger)
+    # One task reads a file; dealt out first, its payloads are parsed by all.
+    posts = (read_stream(spark, base_dir, "posts", max_files_per_trigger)
+             .select("message_id", "publish_time", "payload").repartition("message_id"))
     lexicon = spark.read.parquet(f"{base_dir.rstrip('/')}/lexicon.parquet")
     terms = countable_terms(posts, lexicon, watermark_delay)
     counts = terms.groupBy("kind", F.window("publish_time", interval(seconds)).alias("w"), "term").agg(
         F.count(F.lit(1)).alias("count"))
     rows = counts.select("kind", wall_time(F.col("w.start"), SEOUL).alias("date"), "term", "count")
     path, checkpoint = f"{out_dir}/closed", f"{out_dir}/_checkpoints/closed"
-    run(file_sink(rows, path, checkpoint), trigger)
+    with few_state_partitions(spark):
+        query = run(file_sink(rows, path, checkpoint), trigger, wait=False)
+    finish(query)
     if not path_exists(spark, path):
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(path)
