@@ -285,6 +285,29 @@ def test_neighbours_find_nearly_all_and_break_ties_by_id(spark):
     assert found[100] == [i for i in range(101, 121)]
 
 
+def test_neighbours_with_repeated_ids_and_equal_scores(spark):
+    """In shards that a search covers, the answer is that of comparing all rows, id by id."""
+    random = np.random.default_rng(4)
+    vectors = random.integers(-2, 3, size=(400, 6)).astype(float)
+    vectors[0] = [2, 2, 2, 2, 2, 2]
+    ids = [0 if i < 8 else i for i in range(400)]  # one id on eight rows
+    rows = [(i, v.tolist()) for i, v in zip(ids, vectors) if v.any()]
+    got = collections.defaultdict(list)
+    for r in neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"),
+                                           F.col("vec_id").isin(20, 40, 60), k=5).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for query in (20, 40, 60):
+        scores = sorted((-float(np.dot(v, vectors[query])), i) for i, v in rows if i != query)[:5]
+        assert got[query] == [(i, -s) for s, i in scores]
+
+
+def test_an_answer_passes_over_all_rows_of_the_asking_id():
+    vectors = np.array([[9, 0], [8, 0], [7, 0], [6, 0], [5, 0], [5, 1]], np.float32)
+    ids = [np.array(x) for x in ([1], [1], [1], [4], [6, 7], [2])]
+    answer = neighbours._answer(neighbours.Graph(vectors).build(), ids, [{"query_id": 1, "vector": [1.0, 0.0]}], 2)
+    assert answer == {"query_id": [1, 1], "vec_id": [4, 2], "score": [6.0, 5.0]}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_copies.copy_groups(none), exact_copies.drop_copies(none), near_copies.near_copy_groups(none),
