@@ -21,11 +21,12 @@ POSTS = "message_id long, publish_time timestamp, author_id long, payload string
 def test_reading_outliers_use_interpolated_quartiles(spark):
     points = [0.1, 0.2, 0.2, 0.35, 0.4, 5.0, -3.0]
     lines = [(i, T0, f"1,{p},a") for i, p in enumerate(points)]
-    lines += [(20, T0, "1,NaN,a"), (21, T0, "2,Infinity,a"), (22, T0, "bad"), (23, None, "1,99,a"), (24, T0, "3,7,a")]
+    lines += [(20, T0, "1,NaN,a"), (21, T0, "2,Infinity,a"), (22, T0, "bad"), (23, None, "1,99,a"), (24, T0, "3,7,a"),
+              (25, T0, None), (26, T0, ""), (27, T0, ",,2,,-Infinity,b")]
     got = {r.line_no: (r.low, r.high) for r in alerts.reading_outliers(
         spark.createDataFrame(lines, "line_no long, event_time timestamp, line string")).collect()}
     q1, q3 = np.percentile(points, [25, 75])
-    assert set(got) == {5, 6, 20, 21} and got[21] == (None, None)
+    assert set(got) == {5, 6, 20, 21, 27} and got[21] == got[27] == (None, None)
     assert np.allclose(got[5], (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
 
 

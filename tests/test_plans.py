@@ -52,3 +52,9 @@ def test_top_k_is_cut_before_the_ranking_shuffle(spark, sf001):
 
 def test_lexicon_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_of(jobs.analyze_text(spark, sf001))
+
+
+def test_each_scan_parses_a_measurement_line_once(spark, sf001):
+    plan = plan_of(jobs.reading_outliers(spark, sf001))
+    scans = len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M))
+    assert plan.count("try_cast(regexp_replace(") == scans

reading_outliers: parse each measurement line once per scan

Symptom: CPU time grew as the rows to the power 1.06, to 53.3 s for 500,000 lines.
Evidence: Spark copied the parsing of a line into every condition of the filters, so the plan parsed the decimal text in nine places; one stage took 46 of 55 task seconds to count 500,000 rows.
Fix: the parser of measurement lines evaluates a line's values once, and filters and columns read them from there. All jobs over measurement lines use it.
Effect: at 1 GB of input CPU 1001 -> 153 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 74 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4455 -> 294 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 270 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 907 -> 177 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 69 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.delimited import field_count, parse_double, parse_int32, piece, split_fields
 from tideline.functions.time import window_start
+from tideline.operators.posts import evaluate_once
 from tideline.operators.windows import with_window
 
 
@@ -20,24 +21,22 @@ def parse_measurements(lines: DataFrame) -> DataFrame:
     """Every line typed, or with the first failed check as reason.
 
     A table of parsed lines passes as it is, so that jobs with several outputs
-    can parse once and store the rows.
+    can parse once and store the rows.  Each line is parsed once, however many
+    filters and columns use its values.
     """
     if "reason" in lines.columns:
         return lines
-    pieces = split_fields(F.col("line"))
-    df = lines.select("line_no", "event_time", pieces.alias("_p"))
-    cat_text, point_text = piece(F.col("_p"), 0), piece(F.col("_p"), 1)
-    df = df.select("line_no", "event_time", "_p",
-                   parse_int32(cat_text).alias("_c"), parse_double(point_text).alias("_x"))
-    reason = (F.when(field_count(F.col("_p")) < 3, F.lit("too_few_fields"))
-              .when(F.col("_c").isNull(), F.lit("bad_category"))
-              .when(F.col("_x").isNull(), F.lit("bad_point")))
+    df = lines.select("line_no", "event_time", split_fields(F.col("line")).alias("_p"))
+    df = evaluate_once(df, "_parsed", F.struct(
+        field_count(F.col("_p")).alias("fields"), parse_int32(piece(F.col("_p"), 0)).alias("category"),
+        parse_double(piece(F.col("_p"), 1)).alias("point"), piece(F.col("_p"), 2).alias("text")))
+    reason = (F.when(F.col("_parsed.fields") < 3, F.lit("too_few_fields"))
+              .when(F.col("_parsed.category").isNull(), F.lit("bad_category"))
+              .when(F.col("_parsed.point").isNull(), F.lit("bad_point")))
     df = df.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return df.select("line_no", "event_time",
-                     F.when(ok, F.col("_c")).alias("category"),
-                     F.when(ok, F.col("_x")).alias("point"),
-                     F.when(ok, piece(F.col("_p"), 2)).alias("text"),
+                     *(F.when(ok, F.col(f"_parsed.{name}")).alias(name) for name in ("category", "point", "text")),
                      "reason")
 
 
