@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tideline import jobs
 from tideline.plans import alerts
@@ -41,6 +42,27 @@ def test_stored_posts_honour_notices_in_any_order(spark):
         assert sorted((r.message_id, r.post_id) for r in kept.collect()) == [(4, None), (6, 12)]
 
 
+def test_notices_with_escaped_letters_withdraw_posts(spark):
+    rows = [(1, T0, 1, '{"text":"a","id":10}'), (2, T0, None, r'{"d\u0065lete":{"status":{"id":10}}}'),
+            (3, T0, 2, '{"text":"delete","id":11}'), (4, T0, None, '{"delete":{"status":{"id":"11"}}}'),
+            (5, T0, None, None), (6, T0, None, ""), (3, T0, 2, '{"text":"delete","id":11}')]
+    store = StoredPosts(spark, tempfile.mkdtemp(prefix="stored-"))
+    assert [r.message_id for r in store.merge(spark.createDataFrame(rows, POSTS)).collect()] == [3]
+
+
+def test_a_first_merge_reads_the_posts_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(payload):
+        read.add(1)
+        return payload
+
+    posts = spark.createDataFrame([(i, T0, 1, '{"text":"a","id":%d}' % i) for i in range(40)], POSTS)
+    counted = posts.withColumn("payload", F.udf(count, "string").asNondeterministic()("payload"))
+    assert StoredPosts(spark, tempfile.mkdtemp(prefix="stored-")).merge(counted).count() == 40
+    assert read.value == 80
+
+
 def test_window_totals_close_once_and_restart_adds_nothing(spark):
     base, out = tempfile.mkdtemp(prefix="bus-"), tempfile.mkdtemp(prefix="totals-")
     add_batch(spark, base, [(1, "m1", 31, 40, "a"), (2, "m2", 2, 2, "A")])

@@ -101,6 +101,14 @@ def test_a_small_merge_writes_only_its_buckets(spark):
     assert merged.count() == 300 and merged.where("count = 5").count() == 1
 
 
+def test_buckets_that_a_first_merge_left_empty_fill_later(spark):
+    table = summaries.keyed_summaries(spark, tempfile.mkdtemp(prefix="buckets-"))
+    assert summaries.merge_summaries(table, lines_df(spark, [(1, 1, "bad")])).count() == 0
+    for minute in range(3):
+        merged = summaries.merge_summaries(table, lines_df(spark, [(minute, 2, f"2016-08-01 00:0{minute}:00,1,5,5,1")]))
+        assert merged.count() == minute + 1
+
+
 def jobs_of(spark, action):
     """The number of Spark jobs that ``action`` starts."""
     group = uuid.uuid4().hex

apply_deletions: read the posts twice for a first merge, not five times

Symptom: merging 800,000 posts into a new table read 4.7 million rows and took 1095 CPU seconds per GB.
Evidence: the plans scanned and parsed the posts five times: three times for the deletion notices, once to find the buckets they touch, once to store them.
Fix: the notices are stored once and read from there, and only payloads that can hold a notice are parsed for them. The first merge into a keyed table no longer reads its rows to find their buckets, as it has no older rows to spare; this also holds for summary_upsert and latest_value_per_key.
Effect: at 1 GB of input CPU 1102 -> 529 s, shuffle 2.33 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.08 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 4887 -> 1824 s, shuffle 14.18 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 24.90 -> 12.52 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1035 -> 448 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.07 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -12,7 +12,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tideline.functions import payload as P
 from tideline.operators.posts import read_payloads, readable_posts
+from tideline.session import new_work_dir
 from tideline.sinks.keyed import VersionedTable
+from tideline.sinks.tables import store_rows
 
 POSTS_SCHEMA = StructType([
     StructField("message_id", LongType()), StructField("publish_time", TimestampType()),
@@ -28,9 +30,14 @@ def posts_with_ids(posts: DataFrame) -> DataFrame:
 
 
 def withdrawn_ids(posts: DataFrame) -> DataFrame:
-    """The post ids that deletion notices name."""
+    """The post ids that deletion notices name.
+
+    Only payloads that may hold the key ``delete``, as it is or with escaped
+    letters, are parsed.
+    """
+    maybe = F.col("payload").contains("delete") | F.col("payload").contains("\\u")
     named = P.bigint_field(F.col("obj"), "$.delete.status.id")
-    return (read_payloads(posts).filter(F.col("readable")).select(named.alias("post_id"))
+    return (read_payloads(posts.filter(maybe)).filter(F.col("readable")).select(named.alias("post_id"))
             .filter(F.col("post_id").isNotNull()).distinct())
 
 
@@ -45,7 +52,8 @@ class StoredPosts:
 
         The order of increments and repeated ones make no difference.
         """
-        notices, new = withdrawn_ids(posts), posts_with_ids(posts)
+        notices = store_rows(withdrawn_ids(posts), new_work_dir(self.table.spark, "withdrawn"))
+        new = posts_with_ids(posts)
         withdrawn = self.table.read_parts("withdrawn", NOTICES_SCHEMA).unionByName(notices)
         touched = self.table.touched(new.select("post_id").unionByName(notices))
         kept = (self.table.read(touched).unionByName(new).join(withdrawn, "post_id", "left_anti")

@@ -35,6 +35,7 @@ class VersionedTable:
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self.buckets = buckets
         self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
     def _markers(self) -> str:
@@ -53,7 +54,9 @@ class VersionedTable:
         return done[-1][0] if done else 0
 
     def touched(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the keys of ``rows``."""
+        """The buckets that hold the keys of ``rows``; all buckets for the first merge, which has no stored rows to spare."""
+        if not path_exists(self.spark, self._markers()):
+            return list(range(self.buckets))
         return sorted(row["bucket"] for row in rows.select(self.bucket.alias("bucket")).distinct().collect())
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
